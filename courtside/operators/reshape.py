@@ -9,6 +9,8 @@ rather than scanning twice and taking a union.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +21,11 @@ GAME_KEYS = ["season", "gamecode", "round", "phase", "game_date"]
 SIDE_COLUMNS = ["team", "team_code", "pts", "opp", "opp_code", "opp_pts", "venue"]
 
 
-def normalize_reports(reports: DataFrame) -> DataFrame:
+def normalize_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keep and rename the eleven fields of a nested report; scores become INT.
 
     NaN and NULL scores become NULL. ``game_date`` is still the landed text.
+    Columns named in ``keep`` (such as ``competition``) are carried along.
     """
     return reports.select(
         F.col("Season").alias("season"),
@@ -36,10 +39,11 @@ def normalize_reports(reports: DataFrame) -> DataFrame:
         F.col("road.club.code").alias("away_code"),
         F.col("road.club.name").alias("away_name"),
         score_int("road.score").alias("away_score"),
+        *keep,
     )
 
 
-def normalize_flat_reports(reports: DataFrame) -> DataFrame:
+def normalize_flat_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """As :func:`normalize_reports` for flat reports (``local_club_code`` ...)."""
     return reports.select(
         F.col("Season").alias("season"),
@@ -53,6 +57,7 @@ def normalize_flat_reports(reports: DataFrame) -> DataFrame:
         F.col("road_club_code").alias("away_code"),
         F.col("road_club_name").alias("away_name"),
         score_int("road_score").alias("away_score"),
+        *keep,
     )
 
 
@@ -68,10 +73,11 @@ def _side(own: str, other: str, venue: str):
     )
 
 
-def unpivot_sides(games: DataFrame) -> DataFrame:
+def unpivot_sides(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """A home row and an away row per game, own and opponent fields swapped."""
     return games.select(
         *GAME_KEYS,
+        *keep,
         F.inline(F.array(_side("home", "away", "home"), _side("away", "home", "away"))),
     )
 
@@ -110,14 +116,14 @@ def date_rejects(rows: DataFrame) -> DataFrame:
     )
 
 
-def played_sides(games: DataFrame) -> DataFrame:
+def played_sides(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Normalised games to played team rows with outcome; dates still text."""
-    return with_outcome(drop_unplayed(unpivot_sides(games)))
+    return with_outcome(drop_unplayed(unpivot_sides(games, keep)))
 
 
-def fact_from_games(games: DataFrame) -> DataFrame:
-    """Normalised games to fact rows, in fact column order."""
-    return parse_game_dates(played_sides(games)).select(*FACT_COLUMNS)
+def fact_from_games(games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Normalised games to fact rows, in fact column order, then ``keep``."""
+    return parse_game_dates(played_sides(games, keep)).select(*FACT_COLUMNS, *keep)
 
 
 def quarantine_from_games(games: DataFrame) -> DataFrame:
@@ -125,9 +131,9 @@ def quarantine_from_games(games: DataFrame) -> DataFrame:
     return date_rejects(played_sides(games))
 
 
-def fact_from_reports(reports: DataFrame) -> DataFrame:
+def fact_from_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Nested landed reports to fact rows (every landed row counts)."""
-    return fact_from_games(normalize_reports(reports))
+    return fact_from_games(normalize_reports(reports, keep), keep)
 
 
 def fact_from_flat_reports(reports: DataFrame) -> DataFrame:
