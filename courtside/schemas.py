@@ -103,3 +103,36 @@ CHECK_RESULT_SCHEMA = StructType(
         StructField("passed", BooleanType()),
     ]
 )
+
+# Latest landed report of a game, flattened; scores keep DOUBLE with NaN as NULL.
+LATEST_REPORT_SCHEMA = StructType(
+    [
+        StructField("competition", StringType()),
+        StructField("season", IntegerType()),
+        StructField("gamecode", LongType()),
+        StructField("round", IntegerType()),
+        StructField("phase", StringType()),
+        StructField("date_text", StringType()),
+        StructField("home_code", StringType()),
+        StructField("home_name", StringType()),
+        StructField("home_score", DoubleType()),
+        StructField("away_code", StringType()),
+        StructField("away_name", StringType()),
+        StructField("away_score", DoubleType()),
+        StructField("pulled_at", TimestampType()),
+    ]
+)
+
+# League standings per competition, season and club.
+STANDINGS_SCHEMA = StructType(
+    [
+        StructField("competition", StringType()),
+        StructField("season", IntegerType()),
+        StructField("team_code", StringType()),
+        StructField("games", LongType()),
+        StructField("wins", LongType()),
+        StructField("losses", LongType()),
+        StructField("points_for", LongType()),
+        StructField("points_against", LongType()),
+    ]
+)
