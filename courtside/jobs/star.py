@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtside.operators import dims, latest, reshape
-from courtside.operators.checks import foreign_key_violations, grain_violations, primary_key_violations
 from courtside.plans import dashboard, seasons, sequences
 from courtside.plans.star import integrity_checks, read_written_fact, write_star
 from courtside.schemas import CHECK_RESULT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
@@ -76,20 +75,6 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.load_summary(read_fact(spark, tables_dir))
 
 
-def primary_key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return primary_key_violations(read_dim_team(spark, tables_dir), read_dim_season(spark, tables_dir))
-
-
-def foreign_key_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return foreign_key_violations(
-        read_fact(spark, tables_dir), read_dim_team(spark, tables_dir), read_dim_season(spark, tables_dir)
-    )
-
-
-def grain_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return grain_violations(read_fact(spark, tables_dir))
-
-
 def _loaded_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {
         "fact_team_game": read_fact(spark, tables_dir),
@@ -122,8 +107,10 @@ def export_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact and both dimensions as CSV folders with a header, replacing
     earlier output; one row per table with the rows written."""
     star = _loaded_star(spark, tables_dir)
-    sinks.write_star_csv(star, job_dir(spark, "export_star_csv", tables_dir))
-    return _counts(spark, [(n, star[n].count()) for n in sinks.STAR_TABLES], "table_name", "rows_written")
+    observed = {name: sinks.counted(df) for name, df in star.items()}
+    sinks.write_star_csv({name: pair[0] for name, pair in observed.items()}, job_dir(spark, "export_star_csv", tables_dir))
+    written = [(n, sinks.rows_of(observed[n][1])) for n in sinks.STAR_TABLES]
+    return _counts(spark, written, "table_name", "rows_written")
 
 
 def derby_url(spark: SparkSession, tables_dir: str) -> str:
@@ -179,9 +166,9 @@ def run_analysis_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     suite = analysis_suite(read_fact(spark, tables_dir), read_dim_team(spark, tables_dir))
     counts = []
     for name, df in suite.items():
-        path = f"{folder}/{name}"
-        sinks.write_csv(df, path)
-        counts.append((name, sinks.read_csv(spark, path, df.schema).count()))
+        observed, obs = sinks.counted(df)
+        sinks.write_csv(observed, f"{folder}/{name}")
+        counts.append((name, sinks.rows_of(obs)))
     return _counts(spark, counts, "query_name", "rows")
 
 
@@ -198,8 +185,9 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     counts = []
     for name, df in datasets.items():
-        sinks.save_table(df, name, f"{folder}/{name}")
-        counts.append((name, spark.table(name).count()))
+        observed, obs = sinks.counted(df)
+        sinks.save_table(observed, name, f"{folder}/{name}")
+        counts.append((name, sinks.rows_of(obs)))
     return _counts(spark, counts, "dataset", "rows")
 
 

@@ -60,3 +60,26 @@ def grain_violations(fact: DataFrame) -> DataFrame:
     """Games (season, gamecode) without exactly two fact rows, with the count."""
     counts = fact.groupBy("season", "gamecode").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
     return counts.where(F.col("n_rows") != 2)
+
+
+PRIMARY_KEY_VIOLATIONS_SQL = """
+SELECT 'dim_team' AS table_name, team_code AS key_value, COUNT(*) AS n_rows FROM dim_team
+GROUP BY team_code HAVING team_code IS NULL OR COUNT(*) > 1
+UNION ALL
+SELECT 'dim_season', CAST(season AS VARCHAR), COUNT(*) FROM dim_season
+GROUP BY season HAVING season IS NULL OR COUNT(*) > 1
+"""
+
+FOREIGN_KEY_VIOLATIONS_SQL = """
+SELECT 'team_code' AS fk, team_code AS key_value, COUNT(*) AS n_rows FROM team_games f
+WHERE team_code IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_team d WHERE d.team_code = f.team_code)
+GROUP BY team_code
+UNION ALL
+SELECT 'season', CAST(season AS VARCHAR), COUNT(*) FROM team_games f
+WHERE season IS NOT NULL AND NOT EXISTS (SELECT 1 FROM dim_season d WHERE d.season = f.season)
+GROUP BY season
+"""
+
+GRAIN_VIOLATIONS_SQL = """
+SELECT season, gamecode, COUNT(*) AS n_rows FROM team_games GROUP BY season, gamecode HAVING COUNT(*) <> 2
+"""

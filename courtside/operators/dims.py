@@ -49,3 +49,20 @@ def load_summary(fact: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("team_code", "team")).cast("long").alias("team_rows"),
         F.count_distinct(F.struct("season")).cast("long").alias("season_rows"),
     )
+
+
+TEAM_ALIASES_SQL = "SELECT DISTINCT team_code, team AS team_name FROM team_games"
+
+TEAM_DIMENSION_SQL = "SELECT team_code, MAX(team) AS team_name FROM team_games GROUP BY team_code"
+
+SEASON_DIMENSION_SQL = """
+SELECT DISTINCT season, CAST(season AS VARCHAR) || '-' || lpad(CAST((season + 1) % 100 AS VARCHAR), 2, '0') AS season_label
+FROM team_games WHERE season IS NOT NULL
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT COUNT(*) AS fact_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT team_code, team FROM team_games)) AS team_rows,
+       (SELECT COUNT(*) FROM (SELECT DISTINCT season FROM team_games)) AS season_rows
+FROM team_games
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 STAR_TABLES = ("fact_team_game", "dim_team", "dim_season")
@@ -37,6 +37,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count gathered while it is written (no second pass).
+
+    Read the count with ``rows_of(observation)`` after the write.
+    """
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def rows_of(obs: Observation) -> int:
+    return int(obs.get["rows"])
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
