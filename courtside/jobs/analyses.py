@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import dashboard, league, seasons, sequences
+from courtside.plans import dashboard, league, models, ratings, seasons, sequences
 from courtside.sources.tables import read_dim_team, read_fact
 
 
@@ -171,3 +171,23 @@ def approx_margin_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_median_points_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league.approx_median_points_by_team(read_fact(spark, tables_dir))
+
+
+def schedule_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.schedule_components(read_fact(spark, tables_dir))
+
+
+def team_ratings_least_squares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.team_ratings_least_squares(read_fact(spark, tables_dir))
+
+
+def home_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.home_win_model(read_fact(spark, tables_dir))
+
+
+def next_season_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.next_season_win_model(read_fact(spark, tables_dir))
+
+
+def regression_risk_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.regression_risk_flags(read_fact(spark, tables_dir))
