@@ -268,30 +268,30 @@ def with_own_baseline(ts: DataFrame) -> DataFrame:
     """
     dec = "decimal(38,0)"
     club = Window.partitionBy("team_code")
-    seasons = F.collect_list(
+    seasons_of_club = F.collect_list(
         F.struct(F.col("wins").cast(dec).alias("w"), F.col("games").cast(dec).alias("n"))
     ).over(club)
     start = F.struct(F.lit(0).cast(dec).alias("p"), F.lit(1).cast(dec).alias("q"))
-    total = F.aggregate(
-        seasons,
+    fold = F.aggregate(
+        F.col("_seasons"),
         start,
         lambda acc, s: F.struct(
             (acc["p"] * s["n"] + s["w"] * acc["q"]).cast(dec).alias("p"),
             (acc["q"] * s["n"]).cast(dec).alias("q"),
         ),
     )
-    k = F.size(seasons).cast(dec)
-    p, q = total["p"], total["q"]
+    # Each step is its own projection so the window and the fold run once per row.
+    with_list = ts.withColumn("_seasons", seasons_of_club)
+    with_sum = with_list.withColumns({"_sum": fold, "_k": F.size("_seasons").cast(dec)})
+    p, q, k = F.col("_sum.p"), F.col("_sum.q"), F.col("_k")
     w, n = F.col("wins").cast(dec), F.col("games").cast(dec)
     hundred = F.lit(100).cast(dec)
-    return ts.withColumns(
+    return with_sum.withColumns(
         {
             "career_avg_win_pct": round_decimal_ratio(hundred * p, k * q),
-            "diff_from_own_avg": round_decimal_ratio(
-                hundred * (w * k * q - p * n), n * k * q
-            ),
+            "diff_from_own_avg": round_decimal_ratio(hundred * (w * k * q - p * n), n * k * q),
         }
-    )
+    ).drop("_seasons", "_sum", "_k")
 
 
 def season_vs_baseline(fact: DataFrame) -> DataFrame:

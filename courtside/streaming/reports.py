@@ -28,8 +28,12 @@ from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA, LATEST_REPORT_SCHEMA, R
 from courtside.sources import sinks
 
 
+# The landed report table of a table folder.
+REPORT_FILE = "game_reports.parquet"
+
+
 def report_stream(
-    spark: SparkSession, folder: str, pattern: str | None = "game_reports.parquet", files_per_trigger: int = 1
+    spark: SparkSession, folder: str, pattern: str | None = REPORT_FILE, files_per_trigger: int = 1
 ) -> DataFrame:
     """Landed report files of ``folder`` matching ``pattern`` (every file when
     None, as in a landing folder) as a stream, oldest file first, with the
@@ -49,19 +53,19 @@ def _drain(writer, checkpoint: str) -> None:
 # --- fact rows --------------------------------------------------------------------------
 
 
-def stream_reports_to_fact(spark: SparkSession, source: str, out: str) -> DataFrame:
+def stream_reports_to_fact(spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE) -> DataFrame:
     """Append fact rows of streamed reports to ``<out>/fact`` (partitioned by
     season) and rows with unparseable dates to ``<out>/quarantine``.
 
     Every landed row counts. Returns the fact as written so far.
     """
-    reports = report_stream(spark, source)
+    reports = report_stream(spark, source, pattern)
     fact = fact_from_reports(reports)
     _drain(
         fact.writeStream.format("parquet").option("path", f"{out}/fact").partitionBy("season").outputMode("append"),
         f"{out}/_checkpoints/fact",
     )
-    rejects = quarantine_from_games(normalize_reports(report_stream(spark, source)))
+    rejects = quarantine_from_games(normalize_reports(report_stream(spark, source, pattern)))
     _drain(
         rejects.writeStream.format("parquet").option("path", f"{out}/quarantine").outputMode("append"),
         f"{out}/_checkpoints/quarantine",
@@ -99,7 +103,9 @@ def _latest_table(spark: SparkSession, out: str, name: str) -> str:
     return name
 
 
-def stream_latest_reports(spark: SparkSession, source: str, out: str, table: str) -> DataFrame:
+def stream_latest_reports(
+    spark: SparkSession, source: str, out: str, table: str, pattern: str | None = REPORT_FILE
+) -> DataFrame:
     """Keep ``table`` (stored at ``<out>/latest``) merged with the newest report
     of each game as reports stream in; an older pull arriving late never
     replaces a newer one. Returns the table."""
@@ -108,7 +114,7 @@ def stream_latest_reports(spark: SparkSession, source: str, out: str, table: str
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, flat_report_fields(batch), table, f"{out}/_stage")
 
-    _drain(report_stream(spark, source).writeStream.foreachBatch(merge), f"{out}/_checkpoints/latest")
+    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/latest")
     spark.catalog.refreshTable(table)
     return spark.table(table).select(*LATEST_COLUMNS)
 
@@ -117,7 +123,12 @@ STANDINGS_COLUMNS = [f.name for f in STANDINGS_SCHEMA.fields]
 
 
 def stream_running_standings(
-    spark: SparkSession, source: str, out: str, latest_table: str, standings_table: str
+    spark: SparkSession,
+    source: str,
+    out: str,
+    latest_table: str,
+    standings_table: str,
+    pattern: str | None = REPORT_FILE,
 ) -> DataFrame:
     """Live standings per competition and season as reports and corrections stream in.
 
@@ -140,7 +151,7 @@ def stream_running_standings(
         staged = session.read.schema(STANDINGS_SCHEMA).parquet(f"{out}/_stage_standings")
         sinks.replace_partitions(session, staged, standings_table, "season", touched)
 
-    _drain(report_stream(spark, source).writeStream.foreachBatch(merge), f"{out}/_checkpoints/standings")
+    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/standings")
     spark.catalog.refreshTable(standings_table)
     return spark.table(standings_table).select(*STANDINGS_COLUMNS)
 
@@ -148,7 +159,7 @@ def stream_running_standings(
 # --- feed monitoring -------------------------------------------------------------------------
 
 
-def stream_landing_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
+def stream_landing_counts(spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE) -> DataFrame:
     """Landed rows and distinct games per competition and landing hour (UTC).
 
     Each micro-batch writes its rows counted per (competition, hour, game)
@@ -165,7 +176,7 @@ def stream_landing_counts(spark: SparkSession, source: str, out: str) -> DataFra
         )
         sinks.write_parquet(counts, f"{ledger}/batch={batch_id}")
 
-    _drain(report_stream(spark, source).writeStream.foreachBatch(record), f"{out}/_checkpoints/landing")
+    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(record), f"{out}/_checkpoints/landing")
     entries = spark.read.parquet(ledger)
     per_game = entries.groupBy("competition", "hour", "Season", "Gamecode").agg(F.sum("rows").alias("rows"))
     return per_game.groupBy("competition", "hour").agg(
@@ -180,7 +191,9 @@ def _on_time(reports: DataFrame, days: int) -> DataFrame:
     )
 
 
-def stream_daily_results(spark: SparkSession, source: str, out: str, table: str, days: int = 7) -> DataFrame:
+def stream_daily_results(
+    spark: SparkSession, source: str, out: str, table: str, days: int = 7, pattern: str | None = REPORT_FILE
+) -> DataFrame:
     """Daily results per competition by game day, from reports landing within
     ``days`` days of kick-off (both read as UTC); later rows are dropped.
 
@@ -192,7 +205,7 @@ def stream_daily_results(spark: SparkSession, source: str, out: str, table: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, flat_report_fields(_on_time(batch, days)), table, f"{out}/_stage")
 
-    _drain(report_stream(spark, source).writeStream.foreachBatch(merge), f"{out}/_checkpoints/daily")
+    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/daily")
     spark.catalog.refreshTable(table)
     latest = spark.table(table).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     day = F.to_date(kickoff_utc("date_text"))
@@ -218,14 +231,16 @@ def late_report_alerts(reports: DataFrame, hours: float = 72.0) -> DataFrame:
     )
 
 
-def stream_late_report_alerts(spark: SparkSession, source: str, out: str) -> DataFrame:
+def stream_late_report_alerts(
+    spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE
+) -> DataFrame:
     """Flag scored reports landing over 72 hours after kick-off as they arrive.
 
     Repeats of an alert are dropped by streaming de-duplication (its state
     holds alert keys only), and the file sink writes each alert exactly once
     across restarts.
     """
-    alerts = late_report_alerts(report_stream(spark, source)).dropDuplicates(
+    alerts = late_report_alerts(report_stream(spark, source, pattern)).dropDuplicates(
         ["competition", "season", "gamecode", "pulled_at"]
     )
     _drain(
