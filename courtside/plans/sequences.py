@@ -206,10 +206,14 @@ def _runs(fact: DataFrame) -> DataFrame:
 
 
 def _run_lengths(fact: DataFrame) -> DataFrame:
+    """One row per run: its value, length and the round of its last row.
+
+    ``max_by`` over whole-number columns keeps this a hash aggregate.
+    """
     return _runs(fact).groupBy(*TEAM_SEASON, "_run").agg(
         F.first("win").alias("win"),
         F.count(F.lit(1)).alias("length"),
-        F.max(F.struct("_pos", "round")).alias("_last"),
+        F.max_by("round", "_pos").alias("last_round"),
     )
 
 
@@ -232,13 +236,15 @@ def current_streak(fact: DataFrame) -> DataFrame:
     """Each club's streak at the end of its season by round: 'W' or 'L' and length."""
     runs = _run_lengths(fact)
     last = runs.groupBy(*TEAM_SEASON).agg(
-        F.max(F.struct("_run", "win", "length", F.col("_last.round").alias("round"))).alias("_end")
+        F.max_by("last_round", "_run").alias("last_round"),
+        F.max_by("win", "_run").alias("win"),
+        F.max_by("length", "_run").alias("length"),
     )
     return last.select(
         *TEAM_SEASON,
-        F.col("_end.round").alias("last_round"),
-        F.when(F.col("_end.win") == 1, "W").otherwise("L").alias("streak_type"),
-        F.col("_end.length").cast("long").alias("streak_length"),
+        "last_round",
+        F.when(F.col("win") == 1, "W").otherwise("L").alias("streak_type"),
+        F.col("length").cast("long").alias("streak_length"),
     )
 
 
