@@ -256,12 +256,12 @@ def approx_top_competitions(reports: DataFrame, min_share: float = 0.01) -> Data
 
     Rows are counted per competition with a map-side combine, so the hot
     competition costs one partial count per task; the counts are exact,
-    which is within any tolerance. The total is a one-row aggregate of that
-    small table, joined as a broadcast of exactly one row.
+    which is within any tolerance. The total is a scalar subquery over that
+    small table.
     """
     per = reports.groupBy("competition").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = per.agg(F.sum("approx_rows").alias("_n"))
-    out = per.join(F.broadcast(total), how="cross")
+    total = per.agg(F.sum("approx_rows").alias("_n")).scalar()
+    out = per.withColumn("_n", total)
     return out.where(F.col("approx_rows") >= F.col("_n") * min_share).select(
         "competition", "approx_rows", (F.col("approx_rows") / F.col("_n")).alias("share")
     )
