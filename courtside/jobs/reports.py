@@ -95,3 +95,7 @@ def approx_top_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_reports_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.reconcile_reports_to_fact(read_landed_reports(spark, tables_dir))
+
+
+def competition_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.competition_balance(read_landed_reports(spark, tables_dir))

@@ -198,7 +198,8 @@ def league_tables(reports: DataFrame) -> DataFrame:
     return table.withColumn("position", F.rank().over(w).cast("long"))
 
 
-LEAGUE_TABLES_SQL = LATEST_SQL + """
+# Club totals per competition and season from the latest counted reports.
+LEAGUE_TOTALS_SQL = LATEST_SQL + """
 , c AS (SELECT * FROM latest WHERE home_score IS NOT NULL AND away_score IS NOT NULL),
 s AS (SELECT competition, season, home_code AS team_code, CAST(home_score AS INTEGER) AS pf, CAST(away_score AS INTEGER) AS pa FROM c
       UNION ALL
@@ -207,6 +208,9 @@ t AS (SELECT competition, season, team_code, COUNT(*) AS games, COUNT(*) FILTER
              COUNT(*) - COUNT(*) FILTER (WHERE pf > pa) AS losses,
              CAST(SUM(pf) AS BIGINT) AS points_for, CAST(SUM(pa) AS BIGINT) AS points_against
       FROM s WHERE team_code IS NOT NULL GROUP BY competition, season, team_code)
+"""
+
+LEAGUE_TABLES_SQL = LEAGUE_TOTALS_SQL + """
 SELECT *, CAST(RANK() OVER (PARTITION BY competition, season ORDER BY wins DESC, points_for - points_against DESC) AS BIGINT) AS position
 FROM t
 """
@@ -304,3 +308,44 @@ FROM v GROUP BY season
 """
 
 LATEST_REPORT_PER_GAME_SQL = LATEST_SQL + "SELECT * FROM latest"
+
+
+def competition_balance(reports: DataFrame) -> DataFrame:
+    """How even each competition-season is, from its final league table.
+
+    Per (competition, season): clubs, mean games per club, the spread of win
+    rates (population standard deviation), best and worst win %, and the
+    Noll-Scully ratio: the spread divided by the spread a league of equal
+    clubs would show by chance, 0.5 / sqrt(mean games). Near 1 is a lottery;
+    larger values mean a less even league. Built from club totals, so the
+    work after the latest-report step is over one row per club.
+    """
+    table = standings_from_latest(latest_report_per_game(reports))
+    rate = F.col("wins") / F.col("games")
+    per = table.groupBy("competition", "season").agg(
+        F.count(F.lit(1)).alias("clubs"),
+        F.avg("games").alias("mean_games"),
+        F.stddev_pop(rate).alias("win_rate_spread"),
+        F.max(rate).alias("_best"),
+        F.min(rate).alias("_worst"),
+    )
+    chance = F.lit(0.5) / F.sqrt(F.col("mean_games"))
+    return per.select(
+        "competition",
+        "season",
+        "clubs",
+        "mean_games",
+        "win_rate_spread",
+        (100.0 * F.col("_best")).alias("best_win_pct"),
+        (100.0 * F.col("_worst")).alias("worst_win_pct"),
+        (F.col("win_rate_spread") / chance).alias("noll_scully"),
+    )
+
+
+COMPETITION_BALANCE_SQL = LEAGUE_TOTALS_SQL + """
+SELECT competition, season, COUNT(*) AS clubs, AVG(games) AS mean_games,
+       STDDEV_POP(wins * 1.0 / games) AS win_rate_spread,
+       100.0 * MAX(wins * 1.0 / games) AS best_win_pct, 100.0 * MIN(wins * 1.0 / games) AS worst_win_pct,
+       STDDEV_POP(wins * 1.0 / games) / (0.5 / SQRT(AVG(games))) AS noll_scully
+FROM t GROUP BY competition, season
+"""

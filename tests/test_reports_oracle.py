@@ -21,6 +21,7 @@ CASES = [
     (reports.league_tables, report_plans.LEAGUE_TABLES_SQL),
     (reports.report_landing_lag, report_plans.REPORT_LANDING_LAG_SQL),
     (reports.reconcile_reports_to_fact, report_plans.RECONCILE_REPORTS_TO_FACT_SQL),
+    (reports.competition_balance, report_plans.COMPETITION_BALANCE_SQL),
     (star.team_aliases, dims.TEAM_ALIASES_SQL),
     (star.team_dimension, dims.TEAM_DIMENSION_SQL),
     (star.season_dimension, dims.SEASON_DIMENSION_SQL),
