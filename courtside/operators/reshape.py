@@ -139,3 +139,79 @@ def fact_from_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def fact_from_flat_reports(reports: DataFrame) -> DataFrame:
     """Flat landed reports to fact rows (every landed row counts)."""
     return fact_from_games(normalize_flat_reports(reports))
+
+
+def games_sql(source: str, flat: bool) -> str:
+    """DuckDB statement normalising one report table into games."""
+    if flat:
+        fields = {
+            "phase": "phase_type_name",
+            "home_code": "local_club_code",
+            "home_name": "local_club_name",
+            "home_score": "local_score",
+            "away_code": "road_club_code",
+            "away_name": "road_club_name",
+            "away_score": "road_score",
+        }
+    else:
+        fields = {
+            "phase": "phaseType.name",
+            "home_code": "local.club.code",
+            "home_name": "local.club.name",
+            "home_score": "local.score",
+            "away_code": "road.club.code",
+            "away_name": "road.club.name",
+            "away_score": "road.score",
+        }
+
+    def score(c):
+        return f"CAST(CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL ELSE {c} END AS INTEGER)"
+
+    return f"""SELECT Season AS season, Gamecode AS gamecode, Round AS round, {fields['phase']} AS phase,
+       date AS game_date, {fields['home_code']} AS home_code, {fields['home_name']} AS home_name,
+       {score(fields['home_score'])} AS home_score, {fields['away_code']} AS away_code,
+       {fields['away_name']} AS away_name, {score(fields['away_score'])} AS away_score
+FROM {source}"""
+
+
+def _sides_sql(games: str) -> str:
+    return f"""SELECT season, gamecode, round, phase, game_date, home_name AS team, home_code AS team_code,
+       home_score AS pts, away_name AS opp, away_code AS opp_code, away_score AS opp_pts, 'home' AS venue FROM {games}
+UNION ALL
+SELECT season, gamecode, round, phase, game_date, away_name, away_code, away_score, home_name, home_code,
+       home_score, 'away' FROM {games}"""
+
+
+_OUTCOME_SQL = """SELECT *, CASE WHEN opp_pts IS NOT NULL AND pts > opp_pts THEN 1 ELSE 0 END AS win,
+       pts - opp_pts AS margin FROM played"""
+
+_FACT_SQL = """SELECT season, gamecode, round, phase,
+       CAST(strptime(game_date, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS game_date,
+       team, team_code, pts, opp, opp_code, opp_pts, venue, win, margin
+FROM outcome
+WHERE regexp_full_match(game_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(game_date, '%Y-%m-%dT%H:%M:%S') IS NOT NULL"""
+
+
+def _chain_sql(games: str, last: str, prefix: str = "WITH ") -> str:
+    return f"""{prefix}games AS ({games}),
+sides AS ({_sides_sql('games')}),
+played AS (SELECT * FROM sides WHERE pts IS NOT NULL),
+outcome AS ({_OUTCOME_SQL})
+{last}"""
+
+
+def fact_sql_over(games: str) -> str:
+    """DuckDB tail turning a games statement into fact rows; continues a WITH list."""
+    return _chain_sql(games, _FACT_SQL, prefix=", ")
+
+
+NORMALIZE_REPORTS_SQL = games_sql("game_reports", flat=False)
+UNPIVOT_SIDES_SQL = f"WITH games AS ({NORMALIZE_REPORTS_SQL})\n{_sides_sql('games')}"
+DROP_UNPLAYED_SQL = _chain_sql(NORMALIZE_REPORTS_SQL, "SELECT * FROM played")
+WITH_OUTCOME_SQL = _chain_sql(NORMALIZE_REPORTS_SQL, "SELECT * FROM outcome")
+FACT_FROM_REPORTS_SQL = _chain_sql(NORMALIZE_REPORTS_SQL, _FACT_SQL)
+FACT_FROM_FLAT_REPORTS_SQL = _chain_sql(games_sql("game_reports_flat", flat=True), _FACT_SQL)
+FACT_FROM_ALL_REPORTS_SQL = _chain_sql(
+    games_sql("game_reports", flat=False) + "\nUNION ALL\n" + games_sql("game_reports_flat", flat=True), _FACT_SQL
+)

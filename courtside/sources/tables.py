@@ -118,3 +118,14 @@ def union_seasons(frames: Iterable[DataFrame]) -> DataFrame:
     for other in frames[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
     return out
+
+
+READ_REPORTS_SQL = "SELECT * FROM game_reports WHERE Season IN (2022, 2023, 2024)"
+
+UNION_SEASONS_SQL = """
+SELECT * FROM game_reports_flat
+UNION ALL
+SELECT Season, Gamecode, Round, phaseType.name, date, local.club.name, local.club.code, local.score,
+       road.club.name, road.club.code, road.score, competition, pulled_at
+FROM game_reports
+"""
