@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from courtside.operators import checks as check_ops
 from courtside.operators import dims, latest, reshape
 from courtside.plans import dashboard, seasons, sequences
 from courtside.plans.star import integrity_checks, read_written_fact, write_star
@@ -256,3 +257,70 @@ def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     touched = sinks.distinct_values(staged.select("season").union(current.select("season")), "season")
     sinks.replace_partitions(spark, staged, table, "season", touched)
     return spark.table(table).select(*FACT_COLUMNS)
+
+
+# DuckDB statements of the row counts the writing jobs return.
+
+
+def _count_rows_sql(label_col: str, rows_col: str, statements: dict[str, str]) -> str:
+    parts = [
+        f"SELECT '{name}' AS {label_col}, (SELECT COUNT(*) FROM ({sql.strip()})) AS {rows_col}"
+        for name, sql in statements.items()
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+_STAR_TABLE_SQL = {
+    "fact_team_game": "SELECT * FROM team_games",
+    "dim_team": "SELECT * FROM dim_team",
+    "dim_season": "SELECT * FROM dim_season",
+}
+
+EXPORT_STAR_CSV_SQL = _count_rows_sql("table_name", "rows_written", _STAR_TABLE_SQL)
+LOAD_STAR_DATABASE_SQL = _count_rows_sql("table_name", "rows_loaded", _STAR_TABLE_SQL)
+SAVE_STAR_TABLES_SQL = "SELECT season, COUNT(*) AS rows FROM team_games GROUP BY season"
+
+RUN_ANALYSIS_SUITE_SQL = _count_rows_sql(
+    "query_name",
+    "rows",
+    {
+        "win_pct_by_season": seasons.WIN_PCT_BY_SEASON_SQL,
+        "points_for_against": seasons.POINTS_FOR_AGAINST_SQL,
+        "venue_splits": seasons.VENUE_SPLITS_SQL,
+        "season_standings": seasons.SEASON_STANDINGS_SQL,
+        "rolling_form": sequences.ROLLING_FORM_SQL,
+        "running_record": sequences.RUNNING_RECORD_SQL,
+        "margin_swings": sequences.MARGIN_SWINGS_SQL,
+        "season_vs_baseline": seasons.SEASON_VS_BASELINE_SQL,
+        "home_edge": seasons.HOME_EDGE_SQL,
+        "clutch_performance": seasons.CLUTCH_PERFORMANCE_SQL,
+    },
+)
+
+PUBLISH_DASHBOARD_TABLES_SQL = _count_rows_sql(
+    "dataset",
+    "rows",
+    {
+        "leaderboard": dashboard.LEADERBOARD_SQL,
+        "home_vs_away": dashboard.HOME_VS_AWAY_SQL,
+        "form_over_time": sequences.FORM_OVER_TIME_SQL,
+        "strength_vs_luck": dashboard.STRENGTH_VS_LUCK_SQL,
+    },
+)
+
+STAR_INTEGRITY_GATE_SQL = "SELECT check_name, violations, violations = 0 AS passed FROM (\n" + _count_rows_sql(
+    "check_name",
+    "violations",
+    {
+        "primary_key_violations": check_ops.PRIMARY_KEY_VIOLATIONS_SQL,
+        "foreign_key_violations": check_ops.FOREIGN_KEY_VIOLATIONS_SQL,
+        "grain_violations": check_ops.GRAIN_VIOLATIONS_SQL,
+    },
+) + "\n)"
+
+RELOAD_SEASONS_SQL = f"""
+SELECT s.season, COUNT(f.season) AS rows_written
+FROM (VALUES (2023), (2024)) AS s(season)
+LEFT JOIN ({reshape.FACT_FROM_REPORTS_SQL.strip()}) AS f ON f.season = s.season
+GROUP BY s.season
+"""

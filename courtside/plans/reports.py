@@ -349,3 +349,14 @@ SELECT competition, season, COUNT(*) AS clubs, AVG(games) AS mean_games,
        STDDEV_POP(wins * 1.0 / games) / (0.5 / SQRT(AVG(games))) AS noll_scully
 FROM t GROUP BY competition, season
 """
+
+
+APPROX_TOP_COMPETITIONS_SQL = """
+SELECT competition, COUNT(*) AS approx_rows, COUNT(*) / (SELECT COUNT(*) FROM game_reports) AS share
+FROM game_reports GROUP BY competition
+HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM game_reports)
+"""
+
+STREAM_RUNNING_STANDINGS_SQL = LEAGUE_TOTALS_SQL + """
+SELECT competition, season, team_code, games, wins, losses, points_for, points_against FROM t
+"""

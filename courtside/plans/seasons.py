@@ -407,3 +407,25 @@ SELECT team_code, team_name, season, win_pct,
        win_pct - LAG(win_pct) OVER (PARTITION BY team_code ORDER BY season) AS change
 FROM p
 """
+
+
+TEAM_SEASON_REPORT_SQL = """
+WITH ts AS (
+  SELECT team_code, season, MAX(team) AS team_name, COUNT(*) AS games, SUM(win) AS wins,
+         COUNT(*) FILTER (WHERE venue = 'home') AS hg, COUNT(*) FILTER (WHERE venue = 'home' AND win = 1) AS hw,
+         COUNT(*) FILTER (WHERE venue = 'away') AS ag, COUNT(*) FILTER (WHERE venue = 'away' AND win = 1) AS aw,
+         COUNT(*) FILTER (WHERE margin IS NOT NULL AND ABS(margin) <= 5) AS cg,
+         COUNT(*) FILTER (WHERE margin IS NOT NULL AND ABS(margin) <= 5 AND win = 1) AS cw,
+         AVG(margin) AS avg_margin
+  FROM team_games GROUP BY team_code, season),
+b AS (SELECT *, AVG(wins * 1.0 / games) OVER (PARTITION BY team_code) AS base FROM ts)
+SELECT team_code, team_name, season, games, CAST(wins AS BIGINT) AS wins,
+       CAST(((2000 * wins + games) // (2 * games)) / 10.0 AS DOUBLE) AS win_pct,
+       CAST(CASE WHEN hg > 0 THEN (200 * hw + hg) // (2 * hg) END AS BIGINT) AS home_win_pct,
+       CAST(CASE WHEN ag > 0 THEN (200 * aw + ag) // (2 * ag) END AS BIGINT) AS away_win_pct,
+       cg AS clutch_games,
+       CAST(CASE WHEN cg > 0 THEN (200 * cw + cg) // (2 * cg) END AS BIGINT) AS clutch_win_pct,
+       avg_margin,
+       CAST(ROUND(ROUND((wins * 1.0 / games - base) * 100, 9)) AS BIGINT) AS diff_from_own_avg
+FROM b
+"""

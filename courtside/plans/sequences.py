@@ -349,3 +349,32 @@ SELECT season, round, team_code, games, wins,
        CAST(RANK() OVER (PARTITION BY season, round ORDER BY wins DESC) AS BIGINT) AS position
 FROM t
 """
+
+
+# Runs of equal win values in round order, for the streak statements.
+_RUNS_SQL = """
+WITH o AS (
+  SELECT team_code, season, round, win,
+         ROW_NUMBER() OVER (PARTITION BY team_code, season ORDER BY round NULLS LAST, gamecode, venue NULLS LAST,
+                            pts NULLS LAST, opp_pts NULLS LAST, margin NULLS LAST, win NULLS LAST, team NULLS LAST,
+                            game_date NULLS LAST) AS pos
+  FROM team_games),
+g AS (SELECT *, pos - ROW_NUMBER() OVER (PARTITION BY team_code, season, win ORDER BY pos) AS grp FROM o),
+runs AS (SELECT team_code, season, win, grp, COUNT(*) AS len, MAX(pos) AS last_pos,
+                arg_max_null(round, pos) AS last_round
+         FROM g GROUP BY team_code, season, win, grp)
+"""
+
+LONGEST_WIN_STREAK_SQL = _RUNS_SQL + """
+SELECT team_code, season, CAST(SUM(len) AS BIGINT) AS games,
+       CAST(COALESCE(MAX(len) FILTER (WHERE win = 1), 0) AS BIGINT) AS longest_win_streak,
+       CAST(COALESCE(MAX(len) FILTER (WHERE win <> 1), 0) AS BIGINT) AS longest_losing_streak
+FROM runs GROUP BY team_code, season
+"""
+
+CURRENT_STREAK_SQL = _RUNS_SQL + """
+SELECT team_code, season, arg_max_null(last_round, last_pos) AS last_round,
+       CASE WHEN arg_max(win, last_pos) = 1 THEN 'W' ELSE 'L' END AS streak_type,
+       CAST(arg_max(len, last_pos) AS BIGINT) AS streak_length
+FROM runs GROUP BY team_code, season
+"""

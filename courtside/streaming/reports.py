@@ -248,3 +248,41 @@ def stream_late_report_alerts(
         f"{out}/_checkpoints/alerts",
     )
     return spark.read.parquet(f"{out}/alerts").select("competition", "season", "gamecode", "pulled_at", "lag_hours")
+
+
+# DuckDB statements of what each stream holds once the whole table has been read.
+
+STREAM_LANDING_COUNTS_SQL = """
+SELECT competition, date_trunc('hour', pulled_at) AS hour, COUNT(*) AS landed_rows,
+       COUNT(DISTINCT (Season, Gamecode)) AS games
+FROM game_reports GROUP BY competition, date_trunc('hour', pulled_at)
+"""
+
+_VALID = (
+    "regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')"
+    " AND try_strptime(date, '%Y-%m-%dT%H:%M:%S') IS NOT NULL"
+)
+_KICKOFF = "CAST(strptime(date, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP)"
+_LAG_HOURS = f"(epoch_us(pulled_at) - epoch_us({_KICKOFF})) / 3.6e9"
+_BOTH_SCORED = (
+    "local.score IS NOT NULL AND NOT isnan(local.score) AND road.score IS NOT NULL AND NOT isnan(road.score)"
+)
+
+STREAM_LATE_REPORT_ALERTS_SQL = f"""
+SELECT DISTINCT competition, Season AS season, Gamecode AS gamecode, pulled_at, {_LAG_HOURS} AS lag_hours
+FROM game_reports
+WHERE {_VALID} AND {_BOTH_SCORED} AND {_LAG_HOURS} > 72
+"""
+
+STREAM_DAILY_RESULTS_SQL = f"""
+WITH on_time AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY competition, Season, Gamecode ORDER BY pulled_at DESC) AS rn
+  FROM game_reports
+  WHERE {_VALID} AND epoch_us(pulled_at) - epoch_us({_KICKOFF}) <= CAST(7 AS BIGINT) * 86400 * 1000000)
+SELECT competition, CAST({_KICKOFF} AS DATE) AS game_day, COUNT(*) AS games,
+       COUNT(*) FILTER (WHERE local.score > road.score) AS home_wins,
+       CAST(SUM(CAST(CASE WHEN isnan(local.score) THEN NULL ELSE local.score END AS INTEGER)
+                + CAST(CASE WHEN isnan(road.score) THEN NULL ELSE road.score END AS INTEGER)) AS BIGINT) AS total_points
+FROM on_time WHERE rn = 1 AND {_BOTH_SCORED}
+GROUP BY competition, CAST({_KICKOFF} AS DATE)
+"""
