@@ -97,21 +97,26 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: str | None = N
 
 
 def save_star_tables(
-    star: Mapping[str, DataFrame], folder: str, buckets: int = 16, prefix: str = ""
+    star: Mapping[str, DataFrame], folder: str, buckets: int = 64, prefix: str = ""
 ) -> dict[str, str]:
     """Save the fact laid out for lookups by season, team and venue, and the dimensions.
 
     The fact is partitioned by season (season filters prune folders), bucketed
-    by team_code (team filters prune files and joins on team_code need no
-    shuffle) and sorted by team_code then venue inside each file (venue
-    filters skip row groups). Repartitioning by the bucket key first gives one
-    file per bucket and season instead of one per task and bucket.
-    Returns the table names.
+    by team_code (joins and aggregates on team_code read buckets in place,
+    with no shuffle) and sorted by team_code then venue inside each file
+    (team and venue filters skip row groups). Choose ``buckets`` so that a
+    season's rows divided by it is about one file's worth (around 1 GB).
+
+    Rows are first shuffled on (season, bucket id) over the session's
+    shuffle partitions, the bucket id being Spark's own for bucketing, so
+    every (season, bucket) is written by exactly one task as one file while
+    the write stays spread over many tasks. Returns the table names.
     """
     names = {t: f"{prefix}{t}" for t in STAR_TABLES}
     fact = star["fact_team_game"]
+    bucket_id = F.pmod(F.hash(F.col("team_code")), F.lit(buckets))
     (
-        fact.repartition(buckets, "team_code")
+        fact.repartition(F.col("season"), bucket_id)
         .write.mode("overwrite")
         .format("parquet")
         .option("path", f"{folder.rstrip('/')}/fact_team_game")

@@ -237,3 +237,12 @@ def test_upsert_is_the_fact_of_latest_reports_and_reruns(spark):
     reps = read_landed_reports(spark, folder)
     expected = fact_from_reports(latest_as_reports(latest_report_per_game(reps)))
     assert first == bag(expected)
+
+
+def test_saved_fact_has_one_file_per_season_and_bucket(spark, loaded, scratch):
+    names = sinks.save_star_tables(loaded, scratch, buckets=4, prefix="files_")
+    files = spark.table(names["fact_team_game"]).inputFiles()
+    per_season = Counter(f.split("season=")[1].split("/")[0] for f in files)
+    seasons = loaded["fact_team_game"].select("season").distinct().count()
+    assert len(per_season) == seasons
+    assert all(n <= 4 for n in per_season.values())
