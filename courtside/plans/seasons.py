@@ -47,8 +47,9 @@ def _sql_pct1(a: str, b: str) -> str:
 
 
 def win_pct_by_season(fact: DataFrame, by: str = "name") -> DataFrame:
-    """Win % to one decimal per display name and season (``by="name"``), as the
-    original question groups; ``by="code"`` groups by club code instead.
+    """Win % to one decimal per display name and season (``by="name"``): a
+    renamed club splits into one row per name and clubs sharing a name merge;
+    ``by="code"`` groups by club code instead.
 
     Every row counts, repeated loads included. Sorted by season, then
     win_percentage descending.
@@ -161,7 +162,8 @@ FROM ts
 def home_edge(fact: DataFrame, more_than: int = 10) -> DataFrame:
     """Home minus away win % for club-seasons with more than ``more_than`` games.
 
-    The difference is taken after rounding each side, as the original does.
+    The difference is taken after rounding each side, so it is the difference
+    of the two percentages as shown.
     """
     ts = tally(fact, TEAM_SEASON).where(F.col("games") > more_than)
     out = ts.select(
