@@ -246,3 +246,19 @@ def test_saved_fact_has_one_file_per_season_and_bucket(spark, loaded, scratch):
     seasons = loaded["fact_team_game"].select("season").distinct().count()
     assert len(per_season) == seasons
     assert all(n <= 4 for n in per_season.values())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_median_points_within_bound(spark, scale):
+    folder = tables(scale)
+    points = defaultdict(list)
+    for r in read_fact(spark, folder).select("team_code", "pts").collect():
+        points[r.team_code].append(r.pts)
+    got = {r.team_code: r.median_pts for r in analyses.approx_median_points_by_team(spark, folder).collect()}
+    assert set(got) == set(points)
+    for code, values in points.items():
+        values.sort()
+        n = len(values)
+        lo = np.searchsorted(values, got[code], side="left") + 1
+        hi = np.searchsorted(values, got[code], side="right")
+        assert lo - (0.01 * n + 1) <= n / 2 <= hi + 0.01 * n + 1
