@@ -194,19 +194,22 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- partial reloads and merges -----------------------------------------------------------
 
-def reload_seasons(spark: SparkSession, tables_dir: str, seasons_to_load=(2023, 2024)) -> DataFrame:
+def reload_seasons(
+    spark: SparkSession, tables_dir: str, seasons_to_load=(2023, 2024), folder: str | None = None
+) -> DataFrame:
     """Rebuild the fact for the chosen seasons from landed reports and replace only
     those season partitions of the fact table (which starts as ``team_games``).
 
     The rebuilt rows are staged to files first, then each chosen season's
     partition is overwritten from the stage; other seasons are untouched. A
     rerun, or a restart after a stop, repeats the same steps and gives the
-    same table.
+    same table. ``folder`` holds the fact table (the job's own folder by
+    default).
     """
-    folder = job_dir(spark, "reload_seasons", tables_dir)
+    folder = folder or job_dir(spark, "reload_seasons", tables_dir)
     chosen = [int(s) for s in seasons_to_load]
     table_path = f"{folder}/table"
-    table = f"reload_fact_{source_key(tables_dir)}"
+    table = f"reload_fact_{source_key(folder)}"
     if not spark.catalog.tableExists(table) and not _has_files(spark, table_path):
         sinks.write_parquet(read_fact(spark, tables_dir), table_path, partition_by="season")
     sinks.ensure_partitioned_table(spark, table, table_path, FACT_SCHEMA, "season")

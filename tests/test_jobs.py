@@ -215,14 +215,14 @@ def test_saved_tables_prune_by_season_and_team(spark, loaded, scratch):
     assert bag(per_club) == bag(loaded["fact_team_game"].groupBy("team_code").count())
 
 
-def test_reload_seasons_replaces_only_chosen_seasons(spark):
+def test_reload_seasons_replaces_only_chosen_seasons(spark, scratch):
     folder = tables("sf0.001")
-    first = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, seasons_to_load=(2023,)).collect()}
-    again = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, seasons_to_load=(2023,)).collect()}
+    first = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023,), scratch).collect()}
+    again = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023,), scratch).collect()}
     assert first == again
     rebuilt = fact_from_reports(read_landed_reports(spark, folder, seasons=[2023]))
     assert first[2023] == rebuilt.count()
-    table = spark.table(f"reload_fact_{source_key(folder)}")
+    table = spark.table(f"reload_fact_{source_key(scratch)}")
     original = read_fact(spark, folder)
     cols = original.columns
     assert bag(table.where("season = 2023").select(*cols)) == bag(rebuilt)
