@@ -219,7 +219,7 @@ def reload_seasons(
     sinks.write_parquet(reshape.fact_from_games(games), stage, partition_by="season")
     sinks.write_parquet(reshape.quarantine_from_games(games), f"{folder}/quarantine")
     staged = read_written_fact(spark, stage)
-    sinks.replace_partitions(spark, staged, table, "season", chosen)
+    sinks.replace_partitions(spark, staged, table, table_path, "season", chosen)
     counts = spark.table(table).where(F.col("season").isin(chosen)).groupBy("season").count().collect()
     found = {int(r["season"]): int(r["count"]) for r in counts}
     rows = [(s, found.get(s, 0)) for s in chosen]
@@ -247,7 +247,8 @@ def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = job_dir(spark, "upsert_fact_from_reports", tables_dir)
     keyed_schema = StructType(FACT_SCHEMA.fields + [StructField("competition", StringType())])
     table = f"upsert_fact_{source_key(tables_dir)}"
-    sinks.ensure_partitioned_table(spark, table, f"{folder}/table", keyed_schema, "season")
+    table_path = f"{folder}/table"
+    sinks.ensure_partitioned_table(spark, table, table_path, keyed_schema, "season")
     newest = latest.latest_report_per_game(read_landed_reports(spark, tables_dir))
     fresh = reshape.fact_from_reports(latest.latest_as_reports(newest), keep=["competition"])
     keys = newest.select("competition", "season", "gamecode").distinct()
@@ -258,7 +259,7 @@ def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     sinks.write_parquet(merged, stage, partition_by="season")
     staged = spark.read.schema(keyed_schema).parquet(stage)
     touched = sinks.distinct_values(staged.select("season").union(current.select("season")), "season")
-    sinks.replace_partitions(spark, staged, table, "season", touched)
+    sinks.replace_partitions(spark, staged, table, table_path, "season", touched)
     return spark.table(table).select(*FACT_COLUMNS)
 
 

@@ -41,6 +41,10 @@ def _edges(rows: DataFrame, groups: Sequence[str], a: str, b: str) -> DataFrame:
     return both.distinct()
 
 
+# Rounds of label propagation between reliable checkpoints.
+CHECKPOINT_EVERY = 4
+
+
 def connected_components(
     rows: DataFrame, groups: Sequence[str], a: str, b: str, max_rounds: int = 1000
 ) -> DataFrame:
@@ -52,7 +56,7 @@ def connected_components(
     groups = list(groups)
     edges = cut_lineage(_edges(rows, groups, a, b))
     labels = cut_lineage(edges.select(*groups, "node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         offered = (
             edges.join(labels.withColumnRenamed("node", "other").withColumnRenamed("label", "offer"), groups + ["other"])
             .groupBy(*groups, "node")
@@ -64,11 +68,14 @@ def connected_components(
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.col("label").alias("_old"),
         )
-        updated = cut_lineage(updated)
-        if updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0:
-            labels = updated.drop("_old")
-            break
+        # Persist every round; checkpoint every few rounds so lineage stays short
+        # and a lost executor recomputes at most a few rounds.
+        updated = cut_lineage(updated) if step % CHECKPOINT_EVERY == 0 else updated.persist()
+        done = updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0
+        labels.unpersist()
         labels = updated.drop("_old")
+        if done:
+            break
     sizes = labels.groupBy(*groups, "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, groups + ["label"]).select(
         *groups, "node", F.col("label").alias("component"), "component_size"

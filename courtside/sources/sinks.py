@@ -148,29 +148,46 @@ def replace_partitions(
     spark: SparkSession,
     staged: DataFrame,
     table: str,
+    path: str,
     partition_col: str,
     values: Iterable,
 ) -> None:
-    """Replace partitions ``values`` of ``table`` with the matching staged rows.
+    """Replace partitions ``values`` of ``table`` (stored at ``path``) with the
+    matching staged rows.
 
-    Each partition is overwritten with a static partition spec, so a value
-    with no staged rows is emptied and every other partition is untouched.
+    Partitions that have staged rows are replaced in one write to the table's
+    folder with dynamic partition overwrite (set on the write itself, so the
+    session's mode does not matter); a value with no staged rows is emptied
+    with a static partition overwrite. Every other partition is untouched.
     ``staged`` should be materialised (read from files) so that it does not
     read the table being replaced.
     """
+    wanted = list(values)
     cols = [c for c in spark.table(table).columns if c != partition_col]
-    view = f"_staged_{table}"
-    staged.createOrReplaceTempView(view)
-    try:
-        for v in values:
-            lit = int(v) if isinstance(v, (int,)) else f"'{v}'"
-            select = ", ".join(f"`{c}`" for c in cols)
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {lit}) "
-                f"SELECT {select} FROM {view} WHERE `{partition_col}` = {lit}"
-            )
-    finally:
-        spark.catalog.dropTempView(view)
+    present = set(distinct_values(staged.where(F.col(partition_col).isin(wanted)), partition_col))
+    if present:
+        rows = staged.where(F.col(partition_col).isin(sorted(present))).select(*cols, partition_col)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    empty = [v for v in wanted if v not in present]
+    if empty:
+        view = f"_staged_{table}"
+        staged.createOrReplaceTempView(view)
+        select = ", ".join(f"`{c}`" for c in cols)
+        try:
+            for v in empty:
+                lit = int(v) if isinstance(v, int) else f"'{v}'"
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_col}` = {lit}) "
+                    f"SELECT {select} FROM {view} WHERE `{partition_col}` = {lit}"
+                )
+        finally:
+            spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
 
 

@@ -78,7 +78,7 @@ def stream_reports_to_fact(spark: SparkSession, source: str, out: str, pattern:
 
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table: str, stage: str) -> list:
+def merge_latest(spark: SparkSession, batch: DataFrame, table: str, path: str, stage: str) -> list:
     """Merge latest-report rows of ``batch`` into ``table``; returns touched seasons.
 
     Only the season partitions the batch touches are rewritten, from the
@@ -94,7 +94,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table: str, stage: str)
     merged = latest_of(current.unionByName(candidates))
     sinks.write_parquet(merged, stage, partition_by="season")
     staged = spark.read.schema(LATEST_REPORT_SCHEMA).parquet(stage)
-    sinks.replace_partitions(spark, staged, table, "season", touched)
+    sinks.replace_partitions(spark, staged, table, path, "season", touched)
     return touched
 
 
@@ -112,7 +112,7 @@ def stream_latest_reports(
     _latest_table(spark, out, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, flat_report_fields(batch), table, f"{out}/_stage")
+        merge_latest(batch.sparkSession, flat_report_fields(batch), table, f"{out}/latest", f"{out}/_stage")
 
     _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/latest")
     spark.catalog.refreshTable(table)
@@ -142,14 +142,14 @@ def stream_running_standings(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        touched = merge_latest(session, flat_report_fields(batch), latest_table, f"{out}/_stage")
+        touched = merge_latest(session, flat_report_fields(batch), latest_table, f"{out}/latest", f"{out}/_stage")
         if not touched:
             return
         latest = session.table(latest_table).where(F.col("season").isin(touched))
         table = standings_from_latest(latest).select(*STANDINGS_COLUMNS)
         sinks.write_parquet(table, f"{out}/_stage_standings", partition_by="season")
         staged = session.read.schema(STANDINGS_SCHEMA).parquet(f"{out}/_stage_standings")
-        sinks.replace_partitions(session, staged, standings_table, "season", touched)
+        sinks.replace_partitions(session, staged, standings_table, f"{out}/standings", "season", touched)
 
     _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/standings")
     spark.catalog.refreshTable(standings_table)
@@ -203,7 +203,9 @@ def stream_daily_results(
     _latest_table(spark, out, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, flat_report_fields(_on_time(batch, days)), table, f"{out}/_stage")
+        merge_latest(
+            batch.sparkSession, flat_report_fields(_on_time(batch, days)), table, f"{out}/latest", f"{out}/_stage"
+        )
 
     _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/daily")
     spark.catalog.refreshTable(table)

@@ -262,3 +262,17 @@ def test_approx_median_points_within_bound(spark, scale):
         lo = np.searchsorted(values, got[code], side="left") + 1
         hi = np.searchsorted(values, got[code], side="right")
         assert lo - (0.01 * n + 1) <= n / 2 <= hi + 0.01 * n + 1
+
+
+def test_replace_partitions_touches_only_named_values(spark, scratch):
+    path = f"{scratch}/t"
+    schema = "id BIGINT, season INT"
+    spark.createDataFrame([(i, 2020 + i % 4) for i in range(40)], schema).write.partitionBy("season").parquet(path)
+    sinks.ensure_partitioned_table(spark, "replace_probe", path, spark.createDataFrame([], schema).schema, "season")
+    staged_path = f"{scratch}/staged"
+    spark.createDataFrame([(1000, 2021), (1001, 2021)], schema).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    sinks.replace_partitions(spark, staged, "replace_probe", path, "season", [2021, 2022])
+    counts = dict(spark.table("replace_probe").groupBy("season").count().collect())
+    assert counts == {2020: 10, 2021: 2, 2023: 10}
+    spark.sql("DROP TABLE replace_probe")
