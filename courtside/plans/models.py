@@ -98,6 +98,9 @@ def home_win_features(fact: DataFrame) -> DataFrame:
 
 HOME_WIN_FEATURES = ["rate_gap", "venue_gap", "margin_gap"]
 
+# Solver iterations for the home-win fit; three features converge quickly.
+MAX_ITER = 50
+
 
 def home_win_model(fact: DataFrame, train_seasons=(2020, 2021, 2022, 2023), score_season: int = 2024) -> DataFrame:
     """Chance that the home club wins, learned on earlier seasons and scored
@@ -110,7 +113,7 @@ def home_win_model(fact: DataFrame, train_seasons=(2020, 2021, 2022, 2023), scor
     feats = home_win_features(fact)
     assembler = VectorAssembler(inputCols=HOME_WIN_FEATURES, outputCol="features")
     train = assembler.transform(feats.where(F.col("season").isin(list(train_seasons))))
-    model = LogisticRegression(maxIter=50, regParam=0.001).fit(train)
+    model = LogisticRegression(maxIter=MAX_ITER, regParam=0.001).fit(train)
     scored = model.transform(assembler.transform(feats.where(F.col("season") == score_season)))
     p = vector_to_array("probability")[1]
     per_game = scored.groupBy("season", "gamecode").agg(
