@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions import hours_between, kickoff_utc, score_int, score_present
+from courtside.functions import hours_between, kickoff_local, kickoff_utc, score_int, score_present
 from courtside.operators.latest import LATEST_COLUMNS, flat_report_fields, latest_of
 from courtside.operators.reshape import fact_from_reports, normalize_reports, quarantine_from_games
 from courtside.plans.reports import standings_from_latest
@@ -33,11 +33,12 @@ REPORT_FILE = "game_reports.parquet"
 
 
 def report_stream(
-    spark: SparkSession, folder: str, pattern: str | None = REPORT_FILE, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, pattern: str | None = REPORT_FILE, files_per_trigger: int = 64
 ) -> DataFrame:
     """Landed report files of ``folder`` matching ``pattern`` (every file when
     None, as in a landing folder) as a stream, oldest file first, with the
-    fixed report schema."""
+    fixed report schema. A micro-batch takes up to ``files_per_trigger``
+    files, so a backlog is worked off in a few large batches."""
     reader = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -210,7 +211,9 @@ def stream_daily_results(
     _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/daily")
     spark.catalog.refreshTable(table)
     latest = spark.table(table).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
-    day = F.to_date(kickoff_utc("date_text"))
+    # The kick-off text is UTC wall-clock time, so its own date is the game day,
+    # whatever the session time zone.
+    day = F.to_date(kickoff_local("date_text"))
     hs, as_ = score_int("home_score"), score_int("away_score")
     return latest.groupBy("competition", day.alias("game_day")).agg(
         F.count(F.lit(1)).alias("games"),

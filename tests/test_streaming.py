@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.functions import kickoff_utc
+from courtside.functions import kickoff_local, kickoff_utc
 from courtside.operators.latest import flat_report_fields, latest_of, latest_report_per_game
 from courtside.operators.reshape import fact_from_reports
 from courtside.plans.reports import standings_from_latest
@@ -85,7 +85,7 @@ def test_stream_jobs_resume_to_batch_results(spark, landing, tmp_path):
     newest = latest_of(flat_report_fields(on_time)).where(
         F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     )
-    expected_daily = newest.groupBy("competition", F.to_date(kickoff_utc("date_text")).alias("game_day")).agg(
+    expected_daily = newest.groupBy("competition", F.to_date(kickoff_local("date_text")).alias("game_day")).agg(
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col("home_score") > F.col("away_score")).alias("home_wins"),
         F.sum((F.col("home_score") + F.col("away_score")).cast("int")).cast("long").alias("total_points"),
