@@ -62,17 +62,20 @@ def read_reports(
     format: str = "parquet",
     seasons: Iterable[int] | None = None,
     flat: bool = False,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read landed reports of the chosen seasons (all when ``seasons`` is None).
 
     ``path`` is a file or folder of landed reports in ``format`` (Parquet,
-    JSON or CSV for flat reports). Rows and values are returned unchanged,
-    NaN scores and text included. The season filter reaches the scan.
+    JSON or CSV for flat reports), read with reader ``options`` such as the
+    feed's ``timestampFormat``. Rows and values are returned unchanged, NaN
+    scores and text included. The season filter reaches the scan.
     """
     schema = FLAT_REPORT_SCHEMA if flat else REPORT_SCHEMA
     reader = spark.read.schema(schema).format(format)
     if format == "csv":
         reader = reader.option("header", True)
+    reader = reader.options(**(options or {}))
     return _only_seasons(reader.load(path), seasons)
 
 
