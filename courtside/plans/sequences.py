@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import pct
 from courtside.operators.ranking import with_rank
+from courtside.operators.scan import split_running
 
 TEAM_SEASON = ["team_code", "season"]
 
@@ -123,11 +124,31 @@ FROM f
 """
 
 
-def running_record(fact: DataFrame, ordered: bool = False) -> DataFrame:
+def running_record(fact: DataFrame, ordered: bool = False, split_groups: bool = False) -> DataFrame:
     """Cumulative wins and losses through each club's season in round order.
 
     Any non-win is a loss, ties included. ``team_name`` is the row's own name.
+    With ``split_groups`` a club-season is not kept in one task: rows are
+    range-partitioned along the order and chunk totals carried forward
+    (``operators.scan``); the result is the same.
     """
+    if split_groups:
+        out = split_running(
+            fact,
+            TEAM_SEASON,
+            by_round(),
+            {"cumulative_wins": F.col("win").cast("long"), "_rows": F.lit(1).cast("long")},
+        ).select(
+            "team_code",
+            F.col("team").alias("team_name"),
+            "season",
+            "round",
+            "gamecode",
+            "win",
+            F.col("cumulative_wins").cast("long"),
+            (F.col("_rows") - F.col("cumulative_wins")).cast("long").alias("cumulative_losses"),
+        )
+        return out.orderBy("team_code", "season", *by_round()) if ordered else out
     w = _running(by_round())
     wins = F.sum("win").over(w).cast("long")
     rows = F.count(F.lit(1)).over(w)
@@ -156,9 +177,32 @@ WINDOW w AS (PARTITION BY team_code, season ORDER BY round NULLS LAST, gamecode,
 """
 
 
-def margin_swings(fact: DataFrame, ordered: bool = False) -> DataFrame:
+def margin_swings(fact: DataFrame, ordered: bool = False, split_groups: bool = False) -> DataFrame:
     """Previous game's margin, the change from it and the running point
-    differential through each club's season, in round order."""
+    differential through each club's season, in round order.
+
+    ``split_groups`` spreads a club-season over several tasks, as for
+    :func:`running_record`.
+    """
+    if split_groups:
+        scanned = split_running(
+            fact,
+            TEAM_SEASON,
+            by_round(),
+            {"cumulative_margin": F.col("margin").cast("long")},
+            previous={"prev_margin": "margin"},
+        )
+        out = scanned.select(
+            "team_code",
+            "season",
+            "round",
+            "gamecode",
+            "margin",
+            "prev_margin",
+            (F.col("margin") - F.col("prev_margin")).cast("int").alias("margin_change"),
+            "cumulative_margin",
+        )
+        return out.orderBy("team_code", "season", *by_round()) if ordered else out
     prev = F.lag("margin").over(_team_season(by_round()))
     out = fact.select(
         "team_code",
