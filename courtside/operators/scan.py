@@ -93,3 +93,70 @@ def split_running(
     )
     return out
 
+
+
+def split_trailing(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    value: Column,
+    n: int,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Add ``_trail_sum`` and ``_trail_rows``: the sum of ``value`` and the row
+    count over each row and up to ``n - 1`` rows before it in its group,
+    with a large group split across tasks.
+
+    Every chunk of a group holds at least one of its rows, so the ``n - 1``
+    rows before a chunk lie within the ``n - 1`` chunks before it: each chunk
+    passes on its last ``n - 1`` values, and a chunk's first rows complete
+    their window from those, newest first.
+    """
+    groups = list(groups)
+    size = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_order = [F.col(g).asc_nulls_first() for g in groups]
+    with_value = df.select("*", value.cast("long").alias("_val"))
+    chunked = cut_lineage(
+        with_value.repartitionByRange(size, *group_order, *order).withColumn("_chunk", F.spark_partition_id())
+    )
+    in_chunk = Window.partitionBy(*groups, "_chunk").orderBy(*order)
+    trailing = in_chunk.rowsBetween(1 - n, Window.currentRow)
+    local = chunked.select(
+        "*",
+        F.sum("_val").over(trailing).alias("_l_sum"),
+        F.count(F.lit(1)).over(trailing).alias("_l_rows"),
+        F.row_number().over(in_chunk).alias("_row"),
+    )
+    # Last n - 1 values of each chunk, oldest first.
+    newest = Window.partitionBy(*groups, "_chunk").orderBy(F.col("_row").desc())
+    tails = (
+        local.select(*groups, "_chunk", "_row", "_val", F.row_number().over(newest).alias("_back"))
+        .where(F.col("_back") < n)
+        .groupBy(*groups, "_chunk")
+        .agg(F.sort_array(F.collect_list(F.struct("_row", "_val"))).alias("_tail"))
+        .select(*groups, "_chunk", F.transform("_tail", lambda t: t["_val"]).alias("_tail"))
+    )
+    previous_chunks = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(1 - n, -1)
+    carry = tails.select(
+        *groups,
+        "_chunk",
+        F.flatten(F.collect_list("_tail").over(previous_chunks)).alias("_carry"),
+    ).select(
+        *groups,
+        "_chunk",
+        F.slice("_carry", F.greatest(F.size("_carry") - (n - 1) + 1, F.lit(1)), n - 1).alias("_carry"),
+    )
+    joined = _null_safe_join(local, carry, groups + ["_chunk"])
+    # Rows at local position i < n take the last n - i carried values.
+    need = F.greatest(F.lit(n) - F.col("_row"), F.lit(0))
+    carried = F.coalesce(F.col("_carry"), F.array().cast("array<bigint>"))
+    take = F.least(need, F.size(carried))
+    extra = F.slice(carried, F.size(carried) - take + 1, take)
+    extra_sum = F.aggregate(extra, F.lit(0).cast("long"), lambda acc, v: acc + F.coalesce(v, F.lit(0).cast("long")))
+    return joined.select(
+        *df.columns,
+        F.when(take > 0, F.coalesce(F.col("_l_sum"), F.lit(0)) + extra_sum).otherwise(F.col("_l_sum")).alias(
+            "_trail_sum"
+        ),
+        (F.col("_l_rows") + take).alias("_trail_rows"),
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import pct
 from courtside.operators.ranking import with_rank
-from courtside.operators.scan import split_running
+from courtside.operators.scan import split_running, split_trailing
 
 TEAM_SEASON = ["team_code", "season"]
 
@@ -57,11 +57,26 @@ def _form(n: int):
     return pct(F.sum("win").over(w), games), games
 
 
-def rolling_form(fact: DataFrame, n: int = 5, season: int | None = 2024, ordered: bool = False) -> DataFrame:
+def _split_form(rows: DataFrame, n: int):
+    """Rows with ``_trail_sum`` and ``_trail_rows`` of the last ``n`` games,
+    computed with club-seasons split across tasks."""
+    return split_trailing(rows, TEAM_SEASON, by_date(), F.col("win"), n)
+
+
+def rolling_form(
+    fact: DataFrame, n: int = 5, season: int | None = 2024, ordered: bool = False, split_groups: bool = False
+) -> DataFrame:
     """Win % over each game and the previous ``n - 1`` of the same club-season,
     by date. Early rows use the shorter window, never NULL. The season filter
-    is applied before the window and reaches the Parquet scan."""
+    is applied before the window and reaches the Parquet scan.
+    ``split_groups`` spreads a club-season over several tasks."""
     rows = fact if season is None else fact.where(F.col("season") == season)
+    if split_groups:
+        out = _split_form(rows, n).select(
+            "team_code", "season", "gamecode", "game_date", "round", "win",
+            pct("_trail_sum", "_trail_rows").alias("rolling_5_form"),
+        )
+        return out.orderBy("team_code", *by_date()) if ordered else out
     form, _ = _form(n)
     out = rows.select(
         "team_code", "season", "gamecode", "game_date", "round", "win", form.alias("rolling_5_form")
@@ -81,20 +96,26 @@ WINDOW w AS (PARTITION BY team_code, season ORDER BY game_date NULLS LAST, gamec
 
 
 def form_over_time(
-    fact: DataFrame, n: int = 5, hot: int = 80, cold: int = 20, ordered: bool = False
+    fact: DataFrame, n: int = 5, hot: int = 80, cold: int = 20, ordered: bool = False, split_groups: bool = False
 ) -> DataFrame:
     """Rolling ``n``-game form for every season, tagged 'hot', 'cold' or 'neutral'.
 
-    A window shorter than ``n`` games is always 'neutral'.
+    A window shorter than ``n`` games is always 'neutral'. ``split_groups``
+    spreads a club-season over several tasks.
     """
-    form, games = _form(n)
+    if split_groups:
+        rows = _split_form(fact, n)
+        form, games = pct("_trail_sum", "_trail_rows"), F.col("_trail_rows")
+    else:
+        rows = fact
+        form, games = _form(n)
     state = (
         F.when(games < n, "neutral")
         .when(form >= hot, "hot")
         .when(form <= cold, "cold")
         .otherwise("neutral")
     )
-    out = fact.select(
+    out = rows.select(
         "team_code",
         "season",
         "gamecode",

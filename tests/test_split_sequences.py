@@ -22,6 +22,19 @@ def test_split_equals_window(spark, scale):
     fact = read_fact(spark, tables(scale))
     assert bag(sequences.running_record(fact, split_groups=True)) == bag(sequences.running_record(fact))
     assert bag(sequences.margin_swings(fact, split_groups=True)) == bag(sequences.margin_swings(fact))
+    assert bag(sequences.rolling_form(fact, split_groups=True)) == bag(sequences.rolling_form(fact))
+    assert bag(sequences.form_over_time(fact, split_groups=True)) == bag(sequences.form_over_time(fact))
+
+
+def test_split_form_with_many_small_chunks(spark):
+    # About one row per chunk, so a window reaches back over several chunks.
+    fact = read_fact(spark, tables("sf0.001")).where("season = 2024")
+    spark.conf.set("spark.sql.shuffle.partitions", str(fact.count()))
+    try:
+        split = sequences.form_over_time(fact, n=5, split_groups=True)
+        assert bag(split) == bag(sequences.form_over_time(fact, n=5))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
 def test_one_hot_club_season_is_spread_over_tasks(spark):
@@ -29,6 +42,7 @@ def test_one_hot_club_season_is_spread_over_tasks(spark):
     fact = read_fact(spark, tables("sf0.01")).withColumn("team_code", F.lit("HOT")).withColumn("season", F.lit(2024))
     split = sequences.running_record(fact, split_groups=True)
     assert bag(split) == bag(sequences.running_record(fact))
+    assert bag(sequences.form_over_time(fact, split_groups=True)) == bag(sequences.form_over_time(fact))
     chunks = (
         fact.repartitionByRange(8, "team_code", "season", *sequences.by_round())
         .select(F.spark_partition_id().alias("p"))
