@@ -160,3 +160,106 @@ def split_trailing(
         ),
         (F.col("_l_rows") + take).alias("_trail_rows"),
     )
+
+
+def split_runs(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    label: str,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Runs of equal ``value`` per group in ``order``, with large groups split
+    across tasks. One row per group: rows, longest run of ``value == 1``,
+    longest run of other values, and the final run's value, length and
+    ``label`` (of the group's last row).
+
+    Each chunk is summarised by its first run, last run and longest runs;
+    the summaries of a group, one per chunk it spans (so at most one per
+    partition), are merged in chunk order, joining a chunk's first run to the
+    previous chunk's last run when their values match.
+    """
+    groups = list(groups)
+    size = chunks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group_order = [F.col(g).asc_nulls_first() for g in groups]
+    chunked = cut_lineage(
+        df.select(*groups, *[c for c in df.columns if c not in groups])
+        .repartitionByRange(size, *group_order, *order)
+        .withColumn("_chunk", F.spark_partition_id())
+    )
+    in_chunk = Window.partitionBy(*groups, "_chunk").orderBy(*order)
+    changed = F.when(F.lag(value).over(in_chunk).eqNullSafe(F.col(value)), 0).otherwise(1)
+    marked = chunked.select(
+        *groups, "_chunk", value, label, changed.alias("_new"), F.row_number().over(in_chunk).alias("_pos")
+    )
+    by_pos = Window.partitionBy(*groups, "_chunk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        marked.select(*groups, "_chunk", value, label, "_pos", F.sum("_new").over(by_pos).alias("_run"))
+        .groupBy(*groups, "_chunk", "_run")
+        .agg(
+            F.first(value).alias("v"),
+            F.count(F.lit(1)).alias("n"),
+            F.max_by(label, "_pos").alias("last_label"),
+        )
+    )
+    win = F.col("v") == 1
+    summary = runs.groupBy(*groups, "_chunk").agg(
+        F.sum("n").alias("rows"),
+        F.min_by(F.struct("v", "n"), "_run").alias("head"),
+        F.max_by(F.struct("v", "n", "last_label"), "_run").alias("tail"),
+        F.count(F.lit(1)).alias("runs"),
+        F.coalesce(F.max(F.when(win, F.col("n"))), F.lit(0)).alias("best_w"),
+        F.coalesce(F.max(F.when(~win | F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("best_l"),
+    )
+    parts = summary.groupBy(*groups).agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(
+                    "_chunk",
+                    "rows",
+                    "runs",
+                    "best_w",
+                    "best_l",
+                    F.col("head.v").alias("hv"),
+                    F.col("head.n").alias("hn"),
+                    F.col("tail.v").alias("tv"),
+                    F.col("tail.n").alias("tn"),
+                    F.col("tail.last_label").alias("tl"),
+                )
+            )
+        ).alias("_parts")
+    )
+    start = F.struct(
+        F.lit(0).cast("long").alias("rows"),
+        F.lit(0).cast("long").alias("best_w"),
+        F.lit(0).cast("long").alias("best_l"),
+        F.lit(None).cast("int").alias("tv"),
+        F.lit(0).cast("long").alias("tn"),
+        F.lit(None).cast(df.schema[label].dataType).alias("tl"),
+    )
+
+    def merge(acc, p):
+        joins = (acc["rows"] > 0) & acc["tv"].eqNullSafe(p["hv"])
+        joined_len = acc["tn"] + p["hn"]
+        is_win = p["hv"] == 1
+        tail_len = F.when(joins & (p["runs"] == 1), joined_len).otherwise(p["tn"].cast("long"))
+        return F.struct(
+            (acc["rows"] + p["rows"]).alias("rows"),
+            F.greatest(acc["best_w"], p["best_w"], F.when(joins & is_win, joined_len).otherwise(0)).alias("best_w"),
+            F.greatest(acc["best_l"], p["best_l"], F.when(joins & ~is_win, joined_len).otherwise(0)).alias("best_l"),
+            p["tv"].alias("tv"),
+            tail_len.alias("tn"),
+            p["tl"].alias("tl"),
+        )
+
+    total = F.aggregate("_parts", start, merge)
+    return parts.select(
+        *groups,
+        total["rows"].alias("rows"),
+        total["best_w"].alias("longest_win"),
+        total["best_l"].alias("longest_other"),
+        total["tv"].alias("final_value"),
+        total["tn"].alias("final_length"),
+        total["tl"].alias("final_label"),
+    )

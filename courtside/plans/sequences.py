@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import pct
 from courtside.operators.ranking import with_rank
-from courtside.operators.scan import split_running, split_trailing
+from courtside.operators.scan import split_running, split_runs, split_trailing
 
 TEAM_SEASON = ["team_code", "season"]
 
@@ -282,9 +282,22 @@ def _run_lengths(fact: DataFrame) -> DataFrame:
     )
 
 
-def longest_win_streak(fact: DataFrame) -> DataFrame:
+def _split_streaks(fact: DataFrame) -> DataFrame:
+    ordered_rows = fact.select(*TEAM_SEASON, "round", "gamecode", "game_date", *TIE_BREAK)
+    return split_runs(ordered_rows, TEAM_SEASON, by_round(), "win", "round")
+
+
+def longest_win_streak(fact: DataFrame, split_groups: bool = False) -> DataFrame:
     """Longest run of consecutive wins and of consecutive non-wins per club-season,
-    in round order; 0 when a club-season has no such row."""
+    in round order; 0 when a club-season has no such row. ``split_groups``
+    spreads a club-season over several tasks."""
+    if split_groups:
+        return _split_streaks(fact).select(
+            *TEAM_SEASON,
+            F.col("rows").cast("long").alias("games"),
+            F.col("longest_win").cast("long").alias("longest_win_streak"),
+            F.col("longest_other").cast("long").alias("longest_losing_streak"),
+        )
     runs = _run_lengths(fact)
     return runs.groupBy(*TEAM_SEASON).agg(
         F.sum("length").cast("long").alias("games"),
@@ -297,8 +310,16 @@ def longest_win_streak(fact: DataFrame) -> DataFrame:
     )
 
 
-def current_streak(fact: DataFrame) -> DataFrame:
-    """Each club's streak at the end of its season by round: 'W' or 'L' and length."""
+def current_streak(fact: DataFrame, split_groups: bool = False) -> DataFrame:
+    """Each club's streak at the end of its season by round: 'W' or 'L' and
+    length. ``split_groups`` spreads a club-season over several tasks."""
+    if split_groups:
+        return _split_streaks(fact).select(
+            *TEAM_SEASON,
+            F.col("final_label").alias("last_round"),
+            F.when(F.col("final_value") == 1, "W").otherwise("L").alias("streak_type"),
+            F.col("final_length").cast("long").alias("streak_length"),
+        )
     runs = _run_lengths(fact)
     last = runs.groupBy(*TEAM_SEASON).agg(
         F.max_by("last_round", "_run").alias("last_round"),

@@ -24,6 +24,8 @@ def test_split_equals_window(spark, scale):
     assert bag(sequences.margin_swings(fact, split_groups=True)) == bag(sequences.margin_swings(fact))
     assert bag(sequences.rolling_form(fact, split_groups=True)) == bag(sequences.rolling_form(fact))
     assert bag(sequences.form_over_time(fact, split_groups=True)) == bag(sequences.form_over_time(fact))
+    assert bag(sequences.longest_win_streak(fact, split_groups=True)) == bag(sequences.longest_win_streak(fact))
+    assert bag(sequences.current_streak(fact, split_groups=True)) == bag(sequences.current_streak(fact))
 
 
 def test_split_form_with_many_small_chunks(spark):
@@ -33,6 +35,8 @@ def test_split_form_with_many_small_chunks(spark):
     try:
         split = sequences.form_over_time(fact, n=5, split_groups=True)
         assert bag(split) == bag(sequences.form_over_time(fact, n=5))
+        for streaks in (sequences.longest_win_streak, sequences.current_streak):
+            assert bag(streaks(fact, split_groups=True)) == bag(streaks(fact))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
@@ -43,6 +47,8 @@ def test_one_hot_club_season_is_spread_over_tasks(spark):
     split = sequences.running_record(fact, split_groups=True)
     assert bag(split) == bag(sequences.running_record(fact))
     assert bag(sequences.form_over_time(fact, split_groups=True)) == bag(sequences.form_over_time(fact))
+    assert bag(sequences.current_streak(fact, split_groups=True)) == bag(sequences.current_streak(fact))
+    assert bag(sequences.longest_win_streak(fact, split_groups=True)) == bag(sequences.longest_win_streak(fact))
     chunks = (
         fact.repartitionByRange(8, "team_code", "season", *sequences.by_round())
         .select(F.spark_partition_id().alias("p"))
