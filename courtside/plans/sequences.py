@@ -337,15 +337,29 @@ def current_streak(fact: DataFrame, split_groups: bool = False) -> DataFrame:
 # --- postponed games ------------------------------------------------------------
 
 
-def postponed_games(fact: DataFrame) -> DataFrame:
+def postponed_games(fact: DataFrame, split_groups: bool = False) -> DataFrame:
     """Team games whose position by date differs from their position by round.
 
     Rows equal in season, gamecode, team_code and venue count once. Both
-    positions come from one pass over each club-season.
+    positions come from one pass over each club-season; with
+    ``split_groups`` each position is a running count split across tasks.
     """
     games = fact.groupBy("season", "gamecode", "team_code", "venue").agg(
         F.min("round").alias("round"), F.min("game_date").alias("game_date")
     )
+    if split_groups:
+        gc, venue = F.col("gamecode").asc_nulls_last(), F.col("venue").asc_nulls_last()
+        one = {"round_position": F.lit(1).cast("long")}
+        by_r = split_running(games, TEAM_SEASON, [F.col("round").asc_nulls_last(), gc, venue], one)
+        by_d = split_running(
+            games, TEAM_SEASON, [F.col("game_date").asc_nulls_last(), gc, venue], {"date_position": F.lit(1).cast("long")}
+        )
+        keys = ["season", "gamecode", "team_code", "venue"]
+        pos = by_r.join(
+            by_d.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "date_position"),
+            [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys],
+        ).select("team_code", "season", "gamecode", "round", "game_date", "round_position", "date_position")
+        return pos.where(F.col("round_position") != F.col("date_position"))
     gc, venue = F.col("gamecode").asc_nulls_last(), F.col("venue").asc_nulls_last()
     round_pos = F.row_number().over(_team_season([F.col("round").asc_nulls_last(), gc, venue]))
     date_pos = F.row_number().over(_team_season([F.col("game_date").asc_nulls_last(), gc, venue]))

@@ -26,6 +26,7 @@ def test_split_equals_window(spark, scale):
     assert bag(sequences.form_over_time(fact, split_groups=True)) == bag(sequences.form_over_time(fact))
     assert bag(sequences.longest_win_streak(fact, split_groups=True)) == bag(sequences.longest_win_streak(fact))
     assert bag(sequences.current_streak(fact, split_groups=True)) == bag(sequences.current_streak(fact))
+    assert bag(sequences.postponed_games(fact, split_groups=True)) == bag(sequences.postponed_games(fact))
 
 
 def test_split_form_with_many_small_chunks(spark):
