@@ -57,3 +57,16 @@ def test_one_hot_club_season_is_spread_over_tasks(spark):
         .count()
     )
     assert chunks > 1
+
+
+def test_session_setting_switches_the_jobs(spark):
+    from courtside.jobs import analyses
+
+    folder = tables("sf0.001")
+    plain = bag(analyses.running_record(spark, folder))
+    spark.conf.set(analyses.SPLIT_GROUPS, "true")
+    try:
+        assert analyses.split_groups(spark)
+        assert bag(analyses.running_record(spark, folder)) == plain
+    finally:
+        spark.conf.unset(analyses.SPLIT_GROUPS)
