@@ -68,16 +68,28 @@ def write_star_jdbc(
     star: Mapping[str, DataFrame],
     url: str,
     properties: Mapping[str, str] | None = None,
+    connections: int = 16,
+    batch_rows: int = 10000,
 ) -> None:
     """Replace dim_team, then dim_season, then fact_team_game in a database.
 
     Tables are dropped and recreated without keys or constraints, so a rerun
     succeeds. Column types are the database dialect's own, which also bind
-    NULL text correctly. Not atomic across the three tables.
+    NULL text correctly. At most ``connections`` tasks write at once (Spark
+    coalesces to that many), each inserting ``batch_rows`` rows per batch, so
+    a large fact does not open one connection per partition. Not atomic
+    across the three tables.
     """
     props = dict(properties or {})
     for name in ("dim_team", "dim_season", "fact_team_game"):
-        star[name].write.mode("overwrite").option("truncate", "false").jdbc(url, name, properties=props)
+        (
+            star[name]
+            .write.mode("overwrite")
+            .option("truncate", "false")
+            .option("numPartitions", connections)
+            .option("batchsize", batch_rows)
+            .jdbc(url, name, properties=props)
+        )
 
 
 def jdbc_count(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> int:
