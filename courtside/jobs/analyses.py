@@ -17,7 +17,7 @@ from courtside.sources.tables import read_dim_team, read_fact
 SPLIT_GROUPS = "spark.courtside.splitGroups"
 
 
-def split_groups(spark: SparkSession) -> bool:
+def _split_groups(spark: SparkSession) -> bool:
     return spark.conf.get(SPLIT_GROUPS, "false").lower() == "true"
 
 
@@ -70,31 +70,31 @@ def season_over_season_change(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.rolling_form(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.rolling_form(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def form_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.form_over_time(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.form_over_time(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def running_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.running_record(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.running_record(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def margin_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.margin_swings(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.margin_swings(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def longest_win_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.longest_win_streak(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.longest_win_streak(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def current_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.current_streak(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.current_streak(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def postponed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sequences.postponed_games(read_fact(spark, tables_dir), split_groups=split_groups(spark))
+    return sequences.postponed_games(read_fact(spark, tables_dir), split_groups=_split_groups(spark))
 
 
 def standings_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
