@@ -240,25 +240,27 @@ def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     A game is keyed by competition, season and gamecode, and each of its rows
     by that key and the venue. Rows of every game present in the reports are
     replaced by the game's latest version, and removed when the latest is
-    unplayed; other rows stay. The merged seasons are staged to files, then
-    their partitions overwritten, so a rerun gives the same table. Returns the
-    fact columns of the merged table.
+    unplayed; other rows stay. Only the seasons the reports cover are
+    merged: their rows are staged to files, then those partitions are
+    overwritten, so other seasons are not rewritten and a rerun gives the
+    same table. Returns the fact columns of the merged table.
     """
     folder = job_dir(spark, "upsert_fact_from_reports", tables_dir)
     keyed_schema = StructType(FACT_SCHEMA.fields + [StructField("competition", StringType())])
     table = f"upsert_fact_{source_key(tables_dir)}"
     table_path = f"{folder}/table"
     sinks.ensure_partitioned_table(spark, table, table_path, keyed_schema, "season")
-    newest = latest.latest_report_per_game(read_landed_reports(spark, tables_dir))
+    reports = read_landed_reports(spark, tables_dir)
+    touched = sinks.distinct_values(reports.select(F.col("Season").alias("season")), "season")
+    newest = latest.latest_report_per_game(reports)
     fresh = reshape.fact_from_reports(latest.latest_as_reports(newest), keep=["competition"])
     keys = newest.select("competition", "season", "gamecode").distinct()
-    current = spark.table(table)
+    current = spark.table(table).where(F.col("season").isin(touched))
     kept = current.join(keys, ["competition", "season", "gamecode"], "left_anti")
     merged = kept.select(*FACT_COLUMNS, "competition").unionByName(fresh)
     stage = f"{folder}/stage"
     sinks.write_parquet(merged, stage, partition_by="season")
     staged = spark.read.schema(keyed_schema).parquet(stage)
-    touched = sinks.distinct_values(staged.select("season").union(current.select("season")), "season")
     sinks.replace_partitions(spark, staged, table, table_path, "season", touched)
     return spark.table(table).select(*FACT_COLUMNS)
 
