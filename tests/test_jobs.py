@@ -276,3 +276,28 @@ def test_replace_partitions_touches_only_named_values(spark, scratch):
     counts = dict(spark.table("replace_probe").groupBy("season").count().collect())
     assert counts == {2020: 10, 2021: 2, 2023: 10}
     spark.sql("DROP TABLE replace_probe")
+
+
+def test_upsert_merges_a_later_feed_into_an_earlier_one(spark, scratch):
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    source = pq.read_table(os.path.join(tables("sf0.001"), "game_reports.parquet"))
+    cut = pc.quantile(source["pulled_at"].cast("int64"), q=0.5)[0].as_py()
+    early = source.filter(pc.less_equal(source["pulled_at"].cast("int64"), cut))
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    pq.write_table(early, os.path.join(feed, "game_reports.parquet"))
+    first = bag(star.upsert_fact_from_reports(spark, feed))
+    reps_early = read_landed_reports(spark, feed)
+    assert first == bag(fact_from_reports(latest_as_reports(latest_report_per_game(reps_early))))
+
+    # The second feed holds only the later pulls; earlier games must survive.
+    late = source.filter(pc.greater(source["pulled_at"].cast("int64"), cut))
+    pq.write_table(late, os.path.join(feed, "game_reports.parquet"))
+    spark.catalog.clearCache()
+    merged = bag(star.upsert_fact_from_reports(spark, feed))
+    reps_all = read_landed_reports(spark, tables("sf0.001"))
+    assert merged == bag(fact_from_reports(latest_as_reports(latest_report_per_game(reps_all))))
