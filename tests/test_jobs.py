@@ -301,3 +301,38 @@ def test_upsert_merges_a_later_feed_into_an_earlier_one(spark, scratch):
     merged = bag(star.upsert_fact_from_reports(spark, feed))
     reps_all = read_landed_reports(spark, tables("sf0.001"))
     assert merged == bag(fact_from_reports(latest_as_reports(latest_report_per_game(reps_all))))
+
+
+def test_integrity_gate_publishes_only_clean_stars(spark, scratch):
+    import os
+
+    from courtside.operators.dims import season_dimension, team_dimension
+    from courtside.sources.storage import job_dir
+
+    fact = read_fact(spark, tables("sf0.001")).where("team_code IS NOT NULL").dropDuplicates()
+    pairs = fact.groupBy("season", "gamecode").count().where("count = 2").drop("count")
+    clean = fact.join(pairs, ["season", "gamecode"])
+    folder = os.path.join(scratch, "clean")
+    clean.write.parquet(f"{folder}/team_games.parquet")
+    team_dimension(clean).write.parquet(f"{folder}/dim_team.parquet")
+    season_dimension(clean).write.parquet(f"{folder}/dim_season.parquet")
+
+    result = {r.check_name: (r.violations, r.passed) for r in star.star_integrity_gate(spark, folder).collect()}
+    assert all(passed for _, passed in result.values())
+    published = job_dir(spark, "star_integrity_gate", folder) + "/published"
+    assert spark.read.parquet(f"{published}/fact_team_game").count() == clean.count()
+
+    # A repeated dimension key makes the next run fail; the published star stays.
+    spark.read.parquet(f"{folder}/dim_season.parquet").limit(1).write.mode("append").parquet(f"{folder}/dim_season.parquet")
+    result = {r.check_name: r.passed for r in star.star_integrity_gate(spark, folder).collect()}
+    assert result["primary_key_violations"] is False
+    assert spark.read.parquet(f"{published}/fact_team_game").count() == clean.count()
+
+
+def test_regression_risk_flags_follow_their_rule(spark):
+    rows = analyses.regression_risk_flags(spark, tables("sf0.01")).collect()
+    flagged = [r for r in rows if r.risk_flag]
+    assert flagged
+    for r in flagged:
+        assert r.win_pct > 50 and r.luck > 0.05
+        assert r.avg_margin <= 1.0 or r.close_win_pct > 60
