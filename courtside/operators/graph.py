@@ -3,11 +3,12 @@ opponent-adjusted ratings solved per component.
 
 Games are first reduced to distinct club pairs per season, so the graph has
 one edge per pair that met, however many games they played. Components are
-found by min-label propagation: every club starts labelled by its own code
-and repeatedly takes the least label among itself and its neighbours, until
-no label changes (as many rounds as the longest shortest path). Each round is
-a join and a grouped minimum; the labels are checkpointed every round so the
-plan does not grow with the rounds.
+found by min-label propagation with pointer jumping: every club starts
+labelled by its own code, and each round takes the least label among itself
+and its neighbours, then the label of that label, until no label changes
+(about log of the longest shortest path in rounds). Each round is two joins
+and a grouped minimum; labels are persisted every round and checkpointed
+every few rounds, so the plan does not grow with the rounds.
 
 Ratings need a linear solve per component. The rows of a component are
 totalled per ordered club pair (count and margin sum) in Spark, so the solve
@@ -62,12 +63,19 @@ def connected_components(
             .groupBy(*groups, "node")
             .agg(F.min("offer").alias("offer"))
         )
-        updated = labels.join(offered, groups + ["node"], "left").select(
+        hooked = labels.join(offered, groups + ["node"], "left").select(
             *groups,
             "node",
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.col("label").alias("_old"),
         )
+        # Pointer jumping: take the label of one's label. Labels only ever
+        # fall to a smaller node of the same component, so this is safe, and it
+        # halves long chains each round (about log(diameter) rounds in all).
+        parents = hooked.select(*groups, F.col("node").alias("label"), F.col("label").alias("_jump"))
+        updated = hooked.join(parents, groups + ["label"], "left").select(
+            *groups, "node", F.coalesce("_jump", "label").alias("label"), "_old"
+        )
         # Persist every round; checkpoint every few rounds so lineage stays short
         # and a lost executor recomputes at most a few rounds.
         updated = cut_lineage(updated) if step % CHECKPOINT_EVERY == 0 else updated.persist()

@@ -336,3 +336,16 @@ def test_regression_risk_flags_follow_their_rule(spark):
     for r in flagged:
         assert r.win_pct > 50 and r.luck > 0.05
         assert r.avg_margin <= 1.0 or r.close_win_pct > 60
+
+
+def test_components_of_a_long_chain_need_few_rounds(spark):
+    from courtside.operators.graph import connected_components
+
+    # A made-up chain of 300 clubs, each meeting the next, in one season.
+    names = [f"C{i:04d}" for i in range(300)]
+    rows = spark.createDataFrame(
+        [(2024, names[i + 1], names[i]) for i in range(299)], "season INT, a STRING, b STRING"
+    )
+    comps = connected_components(rows, ["season"], "a", "b", max_rounds=25).collect()
+    assert len(comps) == 300
+    assert {(r.component, r.component_size) for r in comps} == {("C0000", 300)}
