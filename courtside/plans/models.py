@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import pct, pct1
 from courtside.operators.tally import TEAM_SEASON, tally
+from courtside.sources.storage import cut_lineage
 
 # Pseudo-games added to every prior record (half won), so clubs with little
 # history start near an even rate instead of at 0 or 1.
@@ -110,7 +111,8 @@ def home_win_model(fact: DataFrame, train_seasons=(2020, 2021, 2022, 2023), scor
     venue, smoothed) and in prior mean margin. One row per game of the scored
     season: season, gamecode, home team_code, p_home_win.
     """
-    feats = home_win_features(fact)
+    # One row per game: checkpointed once, read by both the fit and the scoring.
+    feats = cut_lineage(home_win_features(fact))
     assembler = VectorAssembler(inputCols=HOME_WIN_FEATURES, outputCol="features")
     train = assembler.transform(feats.where(F.col("season").isin(list(train_seasons))))
     model = LogisticRegression(maxIter=MAX_ITER, regParam=0.001).fit(train)
