@@ -199,3 +199,7 @@ def next_season_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regression_risk_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.regression_risk_flags(read_fact(spark, tables_dir))
+
+
+def rating_vs_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.rating_vs_record(read_fact(spark, tables_dir))

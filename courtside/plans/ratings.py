@@ -26,3 +26,32 @@ def team_ratings_least_squares(fact: DataFrame) -> DataFrame:
     """Per season, the point margin each club is worth against an average club
     of its component, by least squares over game margins."""
     return least_squares_ratings(fact)
+
+
+def rating_vs_record(fact: DataFrame) -> DataFrame:
+    """Per club-season: least-squares rating beside the win rate it predicts.
+
+    A line win_rate = intercept + slope * rating is fitted per season over
+    clubs with both; ``luck`` is the actual rate minus the fitted one, so a
+    large positive value marks a record better than the club's point margins
+    against its schedule support. The fit is a grouped aggregate per season,
+    joined back on season (one row per season).
+    """
+    ratings = least_squares_ratings(fact)
+    rates = fact.where(F.col("team_code").isNotNull()).groupBy("team_code", "season").agg(
+        (F.sum("win") / F.count(F.lit(1))).alias("win_rate")
+    )
+    joined = ratings.join(rates, ["season", "team_code"], "inner")
+    fit = joined.groupBy("season").agg(
+        F.regr_slope("win_rate", "rating").alias("slope"),
+        F.regr_intercept("win_rate", "rating").alias("intercept"),
+    )
+    expected = F.col("intercept") + F.col("slope") * F.col("rating")
+    return joined.join(fit, "season").select(
+        "season",
+        "team_code",
+        "rating",
+        "win_rate",
+        expected.alias("expected_win_rate"),
+        (F.col("win_rate") - expected).alias("luck"),
+    )

@@ -349,3 +349,17 @@ def test_components_of_a_long_chain_need_few_rounds(spark):
     comps = connected_components(rows, ["season"], "a", "b", max_rounds=25).collect()
     assert len(comps) == 300
     assert {(r.component, r.component_size) for r in comps} == {("C0000", 300)}
+
+
+def test_rating_vs_record_fits_a_line_per_season(spark):
+    rows = analyses.rating_vs_record(spark, tables("sf0.01")).collect()
+    by_season = defaultdict(list)
+    for r in rows:
+        by_season[r.season].append(r)
+    for season, rs in by_season.items():
+        x = np.array([r.rating for r in rs])
+        y = np.array([r.win_rate for r in rs])
+        slope, intercept = np.polyfit(x, y, 1)
+        for r in rs:
+            assert r.expected_win_rate == pytest.approx(intercept + slope * r.rating, abs=1e-6)
+            assert r.luck == pytest.approx(r.win_rate - r.expected_win_rate, abs=1e-9)
