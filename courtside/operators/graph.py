@@ -135,8 +135,11 @@ def least_squares_ratings(fact: DataFrame) -> DataFrame:
     rows = fact.where(
         F.col("team_code").isNotNull() & F.col("opp_code").isNotNull() & F.col("margin").isNotNull()
     ).select(F.col("season").cast("long").alias("season"), "team_code", "opp_code", "margin")
-    pairs = rows.groupBy("season", "team_code", "opp_code").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("margin").cast("long").alias("margin_sum")
+    # One row per ordered pair that met; used by the components and the solve.
+    pairs = cut_lineage(
+        rows.groupBy("season", "team_code", "opp_code").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("margin").cast("long").alias("margin_sum")
+        )
     )
     comps = connected_components(pairs, ["season"], "team_code", "opp_code")
     keyed = pairs.join(
