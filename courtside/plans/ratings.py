@@ -55,3 +55,21 @@ def rating_vs_record(fact: DataFrame) -> DataFrame:
         expected.alias("expected_win_rate"),
         (F.col("win_rate") - expected).alias("luck"),
     )
+
+
+SCHEDULE_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT season, team_code AS a, opp_code AS b FROM team_games
+  WHERE team_code IS NOT NULL AND opp_code IS NOT NULL
+  UNION
+  SELECT DISTINCT season, opp_code, team_code FROM team_games
+  WHERE team_code IS NOT NULL AND opp_code IS NOT NULL),
+reach(season, node, other) AS (
+  SELECT DISTINCT season, a, a FROM e
+  UNION
+  SELECT r.season, r.node, e.b FROM reach r JOIN e ON e.season = r.season AND e.a = r.other),
+comp AS (SELECT season, node, MIN(other) AS component FROM reach GROUP BY season, node)
+SELECT season, node AS team_code, component,
+       COUNT(*) OVER (PARTITION BY season, component) AS component_size
+FROM comp
+"""

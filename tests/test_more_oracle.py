@@ -8,7 +8,7 @@ import pytest
 from courtside.jobs import analyses, reports, star, streams
 from courtside.jobs import star as star_jobs
 from courtside.plans import reports as report_plans
-from courtside.plans import seasons, sequences
+from courtside.plans import ratings, seasons, sequences
 from courtside.streaming import reports as stream_sql
 from tests.conftest import tables
 from tests.oracle import assert_same_rows
@@ -30,6 +30,7 @@ CASES = [
     (star.publish_dashboard_tables, star_jobs.PUBLISH_DASHBOARD_TABLES_SQL),
     (star.star_integrity_gate, star_jobs.STAR_INTEGRITY_GATE_SQL),
     (star.reload_seasons, star_jobs.RELOAD_SEASONS_SQL),
+    (analyses.schedule_components, ratings.SCHEDULE_COMPONENTS_SQL),
 ]
 
 
