@@ -7,6 +7,8 @@ the same input replaces its own earlier output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -108,9 +110,16 @@ def export_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the fact and both dimensions as CSV folders with a header, replacing
     earlier output; one row per table with the rows written."""
     star = _loaded_star(spark, tables_dir)
-    observed = {name: sinks.counted(df) for name, df in star.items()}
-    sinks.write_star_csv({name: pair[0] for name, pair in observed.items()}, job_dir(spark, "export_star_csv", tables_dir))
-    written = [(n, sinks.rows_of(observed[n][1])) for n in sinks.STAR_TABLES]
+    folder = job_dir(spark, "export_star_csv", tables_dir)
+
+    def export(name):
+        observed, obs = sinks.counted(star[name])
+        sinks.write_csv(observed, f"{folder}/{name}")
+        return name, sinks.rows_of(obs)
+
+    # The three tables are written by independent jobs submitted together.
+    with ThreadPoolExecutor(max_workers=len(sinks.STAR_TABLES)) as pool:
+        written = list(pool.map(export, sinks.STAR_TABLES))
     return _counts(spark, written, "table_name", "rows_written")
 
 
@@ -160,16 +169,25 @@ def analysis_suite(fact: DataFrame, dim_team: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def run_analysis_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_analysis_suite(spark: SparkSession, tables_dir: str, parallel: int = 4) -> DataFrame:
     """Run the ten questions, write each answer as a CSV folder with a header
-    (replacing earlier output) and return the rows of each."""
+    (replacing earlier output) and return the rows of each.
+
+    The ten writes are independent Spark jobs; up to ``parallel`` are
+    submitted at once from driver threads so small jobs do not leave the
+    executors idle between them.
+    """
     folder = job_dir(spark, "run_analysis_suite", tables_dir)
     suite = analysis_suite(read_fact(spark, tables_dir), read_dim_team(spark, tables_dir))
-    counts = []
-    for name, df in suite.items():
+
+    def write(item):
+        name, df = item
         observed, obs = sinks.counted(df)
         sinks.write_csv(observed, f"{folder}/{name}")
-        counts.append((name, sinks.rows_of(obs)))
+        return name, sinks.rows_of(obs)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        counts = list(pool.map(write, suite.items()))
     return _counts(spark, counts, "query_name", "rows")
 
 
@@ -184,11 +202,15 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         "form_over_time": sequences.form_over_time(fact),
         "strength_vs_luck": dashboard.strength_vs_luck(fact),
     }
-    counts = []
-    for name, df in datasets.items():
+    def save(item):
+        name, df = item
         observed, obs = sinks.counted(df)
         sinks.save_table(observed, name, f"{folder}/{name}")
-        counts.append((name, sinks.rows_of(obs)))
+        return name, sinks.rows_of(obs)
+
+    # Independent jobs, submitted together from driver threads.
+    with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
+        counts = list(pool.map(save, datasets.items()))
     return _counts(spark, counts, "dataset", "rows")
 
 
