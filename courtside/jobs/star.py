@@ -7,8 +7,6 @@ the same input replaces its own earlier output.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -20,6 +18,7 @@ from courtside.plans.star import integrity_checks, read_written_fact, write_star
 from courtside.schemas import CHECK_RESULT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from courtside.sources import sinks
 from courtside.sources.storage import job_dir, source_key
+from courtside.sources.workers import run_together
 from courtside.sources.tables import (
     read_dim_season,
     read_dim_team,
@@ -94,7 +93,7 @@ def star_integrity_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     star = _loaded_star(spark, tables_dir)
     checks = integrity_checks(star["fact_team_game"], star["dim_team"], star["dim_season"])
-    results = [(name, df.count()) for name, df in checks.items()]
+    results = run_together(lambda item: (item[0], item[1].count()), checks.items())
     if all(n == 0 for _, n in results):
         folder = job_dir(spark, "star_integrity_gate", tables_dir) + "/published"
         for name, df in star.items():
@@ -118,8 +117,7 @@ def export_star_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         return name, sinks.rows_of(obs)
 
     # The three tables are written by independent jobs submitted together.
-    with ThreadPoolExecutor(max_workers=len(sinks.STAR_TABLES)) as pool:
-        written = list(pool.map(export, sinks.STAR_TABLES))
+    written = run_together(export, sinks.STAR_TABLES)
     return _counts(spark, written, "table_name", "rows_written")
 
 
@@ -186,8 +184,7 @@ def run_analysis_suite(spark: SparkSession, tables_dir: str, parallel: int = 4)
         sinks.write_csv(observed, f"{folder}/{name}")
         return name, sinks.rows_of(obs)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        counts = list(pool.map(write, suite.items()))
+    counts = run_together(write, suite.items(), max(1, parallel))
     return _counts(spark, counts, "query_name", "rows")
 
 
@@ -209,8 +206,7 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         return name, sinks.rows_of(obs)
 
     # Independent jobs, submitted together from driver threads.
-    with ThreadPoolExecutor(max_workers=len(datasets)) as pool:
-        counts = list(pool.map(save, datasets.items()))
+    counts = run_together(save, datasets.items())
     return _counts(spark, counts, "dataset", "rows")
 
 

@@ -19,6 +19,7 @@ from courtside.operators.dims import load_summary, season_dimension, team_aliase
 from courtside.operators.reshape import fact_from_games, quarantine_from_games
 from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA
 from courtside.sources.sinks import write_parquet
+from courtside.sources.workers import run_together
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +74,13 @@ def write_star(spark: SparkSession, games: DataFrame, folder: str) -> DataFrame:
     write_parquet(fact_from_games(games), paths.fact, partition_by="season")
     write_parquet(quarantine_from_games(games), paths.quarantine)
     fact = read_written_fact(spark, paths.fact)
-    write_parquet(team_aliases(fact), paths.aliases)
-    write_parquet(team_dimension(fact), paths.dim_team)
-    write_parquet(season_dimension(fact), paths.dim_season)
-    write_parquet(load_summary(fact), paths.summary)
+    derived = [
+        (team_aliases(fact), paths.aliases),
+        (team_dimension(fact), paths.dim_team),
+        (season_dimension(fact), paths.dim_season),
+        (load_summary(fact), paths.summary),
+    ]
+    run_together(lambda pair: write_parquet(*pair), derived)
     summary = spark.read.parquet(paths.summary).collect()[0]
     log.info(
         "Wrote %s team-game rows, %s teams, %s seasons.",
