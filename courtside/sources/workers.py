@@ -1,4 +1,5 @@
-"""Shipping Python code that runs inside Spark tasks."""
+"""Driver-side helpers: shipping Python code that runs inside Spark tasks, and
+submitting independent Spark jobs together."""
 
 from __future__ import annotations
 
