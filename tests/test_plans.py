@@ -46,7 +46,13 @@ ANALYSES_IN_SPARK = [
     if not name.startswith("_")
     and callable(getattr(analyses, name))
     and getattr(getattr(analyses, name), "__module__", "") == analyses.__name__
-    and name not in ("team_ratings_least_squares", "schedule_components", "home_win_model", "next_season_win_model")
+    and name not in (
+        "team_ratings_least_squares",
+        "rating_vs_record",
+        "schedule_components",
+        "home_win_model",
+        "next_season_win_model",
+    )
 ]
 
 
