@@ -87,13 +87,18 @@ def merge_latest(spark: SparkSession, batch: DataFrame, table: str, path: str, s
     winning. The merged rows are staged to files before the partitions are
     overwritten, so the table is never read while it is replaced.
     """
-    candidates = latest_of(batch.select(*LATEST_COLUMNS))
-    touched = sinks.distinct_values(candidates, "season")
-    if not touched:
-        return []
-    current = spark.table(table).where(F.col("season").isin(touched)).select(*LATEST_COLUMNS)
-    merged = latest_of(current.unionByName(candidates))
-    sinks.write_parquet(merged, stage, partition_by="season")
+    # The batch's newest pulls are used twice (touched seasons, merge); keep
+    # them for the length of the batch.
+    candidates = latest_of(batch.select(*LATEST_COLUMNS)).persist()
+    try:
+        touched = sinks.distinct_values(candidates, "season")
+        if not touched:
+            return []
+        current = spark.table(table).where(F.col("season").isin(touched)).select(*LATEST_COLUMNS)
+        merged = latest_of(current.unionByName(candidates))
+        sinks.write_parquet(merged, stage, partition_by="season")
+    finally:
+        candidates.unpersist()
     staged = spark.read.schema(LATEST_REPORT_SCHEMA).parquet(stage)
     sinks.replace_partitions(spark, staged, table, path, "season", touched)
     return touched
