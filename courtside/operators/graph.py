@@ -7,13 +7,13 @@ found by min-label propagation with pointer jumping: every club starts
 labelled by its own code, and each round takes the least label among itself
 and its neighbours, then the label of that label, until no label changes
 (about log of the longest shortest path in rounds). Each round is two joins
-and a grouped minimum; labels are persisted every round and checkpointed
-every few rounds, so the plan does not grow with the rounds.
+and a grouped minimum, checkpointed, so the plan does not grow with the rounds
+and nothing stays cached.
 
 Ratings need a linear solve per component. The rows of a component are
 totalled per ordered club pair (count and margin sum) in Spark, so the solve
 sees at most one row per pair, never the games themselves; each component is
-solved in one pandas group, sized by its clubs.
+solved in one pandas group, sized by its pairs.
 """
 
 from __future__ import annotations
@@ -42,22 +42,19 @@ def _edges(rows: DataFrame, groups: Sequence[str], a: str, b: str) -> DataFrame:
     return both.distinct()
 
 
-# Rounds of label propagation between reliable checkpoints.
-CHECKPOINT_EVERY = 4
-
-
-def connected_components(
-    rows: DataFrame, groups: Sequence[str], a: str, b: str, max_rounds: int = 1000
-) -> DataFrame:
+def connected_components(rows: DataFrame, groups: Sequence[str], a: str, b: str) -> DataFrame:
     """Components of the graph with an edge (a, b) for every row, per ``groups``.
 
     Returns groups, ``node``, ``component`` (the least node of its component
-    in binary order) and ``component_size``.
+    in binary order) and ``component_size``. Rows with a null end are left
+    out; without edges the result is empty.
     """
     groups = list(groups)
     edges = cut_lineage(_edges(rows, groups, a, b))
-    labels = cut_lineage(edges.select(*groups, "node").distinct().withColumn("label", F.col("node")))
-    for step in range(1, max_rounds + 1):
+    labels = edges.groupBy(*groups, "node").agg(F.min("other").alias("least"))
+    labels = cut_lineage(labels.select(*groups, "node", F.least("node", "least").alias("label")))
+    changed = True
+    while changed:
         offered = (
             edges.join(labels.withColumnRenamed("node", "other").withColumnRenamed("label", "offer"), groups + ["other"])
             .groupBy(*groups, "node")
@@ -72,18 +69,14 @@ def connected_components(
         # Pointer jumping: take the label of one's label. Labels only ever
         # fall to a smaller node of the same component, so this is safe, and it
         # halves long chains each round (about log(diameter) rounds in all).
-        parents = hooked.select(*groups, F.col("node").alias("label"), F.col("label").alias("_jump"))
-        updated = hooked.join(parents, groups + ["label"], "left").select(
-            *groups, "node", F.coalesce("_jump", "label").alias("label"), "_old"
+        parents = labels.select(*groups, F.col("node").alias("label"), F.col("label").alias("_jump"))
+        updated = cut_lineage(
+            hooked.join(parents, groups + ["label"], "left").select(
+                *groups, "node", F.coalesce("_jump", "label").alias("label"), "_old"
+            )
         )
-        # Persist every round; checkpoint every few rounds so lineage stays short
-        # and a lost executor recomputes at most a few rounds.
-        updated = cut_lineage(updated) if step % CHECKPOINT_EVERY == 0 else updated.persist()
-        done = updated.where(F.col("label") != F.col("_old")).limit(1).count() == 0
-        labels.unpersist()
+        changed = not updated.where(F.col("label") != F.col("_old")).isEmpty()
         labels = updated.drop("_old")
-        if done:
-            break
     sizes = labels.groupBy(*groups, "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, groups + ["label"]).select(
         *groups, "node", F.col("label").alias("component"), "component_size"
@@ -103,28 +96,31 @@ def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
     """Least-squares ratings of one component from its pair totals.
 
     Minimises sum over games of (margin - (r[team] - r[opp]))^2. The normal
-    equations are L r = b with L the game-count Laplacian; the least-norm
-    solution is the unique one whose ratings sum to zero.
+    equations are L r = b with L the game-count Laplacian, solved by conjugate
+    gradients over the list of pairs, so memory follows the pairs. Starting
+    from zero keeps the ratings' sum at zero, which makes them unique.
     """
-    clubs = sorted(set(pdf["team_code"]).union(pdf["opp_code"]))
-    index = {c: i for i, c in enumerate(clubs)}
-    k = len(clubs)
-    lap = np.zeros((k, k))
-    rhs = np.zeros(k)
-    t = pdf["team_code"].map(index).to_numpy()
-    o = pdf["opp_code"].map(index).to_numpy()
+    clubs, ends = np.unique(pdf[["team_code", "opp_code"]].to_numpy(dtype=str).T.ravel(), return_inverse=True)
+    t, o = ends.reshape(2, -1)
     n = pdf["n"].to_numpy(dtype=float)
-    s = pdf["margin_sum"].to_numpy(dtype=float)
-    np.add.at(lap, (t, t), n)
-    np.add.at(lap, (o, o), n)
-    np.add.at(lap, (t, o), -n)
-    np.add.at(lap, (o, t), -n)
-    np.add.at(rhs, t, s)
-    np.add.at(rhs, o, -s)
-    ratings = np.linalg.lstsq(lap, rhs, rcond=None)[0]
-    ratings = ratings - ratings.mean()
+    k = len(clubs)
+
+    def spread(per_pair: np.ndarray) -> np.ndarray:
+        return np.bincount(t, per_pair, k) - np.bincount(o, per_pair, k)
+
+    ratings = np.zeros(k)
+    left = spread(pdf["margin_sum"].to_numpy(dtype=float))
+    step, size = left.copy(), float(left @ left)
+    enough = 1e-20 * size
+    while size > enough:
+        moved = spread(n * (step[t] - step[o]))
+        length = size / float(step @ moved)
+        ratings += length * step
+        left -= length * moved
+        size, before = float(left @ left), size
+        step = left + size / before * step
     season = int(pdf["season"].iloc[0])
-    return pd.DataFrame({"season": season, "team_code": clubs, "rating": ratings})
+    return pd.DataFrame({"season": season, "team_code": clubs, "rating": ratings - ratings.mean()})
 
 
 def least_squares_ratings(fact: DataFrame) -> DataFrame:

@@ -346,7 +346,9 @@ def test_components_of_a_long_chain_need_few_rounds(spark):
     rows = spark.createDataFrame(
         [(2024, names[i + 1], names[i]) for i in range(299)], "season INT, a STRING, b STRING"
     )
-    comps = connected_components(rows, ["season"], "a", "b", max_rounds=25).collect()
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    comps = connected_components(rows, ["season"], "a", "b").collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
     assert len(comps) == 300
     assert {(r.component, r.component_size) for r in comps} == {("C0000", 300)}
 
