@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.llm import packing, simhash, token_files
+from courtside.llm import decontamination, language, packing, quality, search, simhash, token_files, toxicity
 from courtside.llm.tokens import read_tokenizer
 from courtside.sources.storage import job_dir
 
@@ -44,3 +45,54 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 4096 ids."""
     return packing.pack(_table(spark, tables_dir, "documents"), _tokenizer(), PACKED_END_ID, 4096)
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of learning, by the checksum of its id's text
+    (a null id always is)."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the language column of four fifths."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language.learn_languages(docs.where(~_held_out(5, 0)))
+    return language.identify(docs, model).withColumn("held_out", _held_out(5, 0)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labels."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity.learn_toxicity(docs, labels.where(~_held_out(4, 2)))
+    return _predicted(toxicity.score_toxicity(docs, model), 0.3)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = quality.learn_quality(docs, labels.where(~_held_out(4, 2)))
+    return _predicted(quality.score_quality(docs, model), 0.7)
+
+
+def _predicted(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select(
+        "doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    return search.highest_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document lies in 13-word passages of benchmark items."""
+    found = decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )

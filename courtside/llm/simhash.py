@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.sizes import counted_side
 from courtside.operators.graph import connected_components
 from courtside.sources.storage import cut_lineage
 
@@ -260,20 +261,26 @@ def component_ids(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame
 def one_per_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """``docs`` with one row of each group: that with the smallest doc_id, then text key.
 
-    All columns are kept. Of rows equal in doc_id and text, one stays.
+    All columns are kept. Of rows equal in doc_id and text, one stays; a row
+    without a doc_id stays only if no row of its group has one.
     """
-    rows = near_duplicates(docs, shingle, most)
+    keys = ["doc_id", "text_key"]
+    rows = near_duplicates(docs, shingle, most).groupBy("group_bits", *keys).agg(F.count(F.lit(1)).alias("rows"))
+    rows = cut_lineage(rows)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col("text_key").isNull(), "text_key")
-    first = rows.groupBy("group_bits").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("rows"))
-    first = first.select("first.doc_id", "first.text_key")
-    copies = rows.groupBy("doc_id", "text_key").agg((F.count(F.lit(1)) > 1).alias("_repeated"))
-    keep = first.alias("f").join(
-        copies.alias("c"),
-        F.col("f.doc_id").eqNullSafe(F.col("c.doc_id")) & F.col("f.text_key").eqNullSafe(F.col("c.text_key")),
-    )
-    keep = cut_lineage(keep.select(F.col("f.doc_id").alias("_id"), F.col("f.text_key").alias("_key"), "_repeated"))
-    text_key = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
-    same = docs["doc_id"].eqNullSafe(keep["_id"]) & text_key.eqNullSafe(keep["_key"])
-    single = docs.join(keep.where(~F.col("_repeated")), same, "left_semi")
-    repeated = docs.join(keep.where("_repeated"), same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(repeated)
+    first = rows.groupBy("group_bits").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("members"))
+    first = first.where("members > 1").select("group_bits", "first")
+    others = rows.join(first, "group_bits").where(order != F.col("first")).select(*keys)
+    again = rows.where("rows > 1").join(first, "group_bits", "left").where(F.coalesce(order == F.col("first"), F.lit(True)))
+
+    def picked(side: DataFrame) -> Column:
+        text_key = F.when(docs["text"].isNotNull(), F.xxhash64(docs["text"]))
+        return docs["doc_id"].eqNullSafe(side["_id"]) & text_key.eqNullSafe(side["_key"])
+
+    names = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    repeated, n = counted_side(again.select(*names))
+    left_out, _ = counted_side(others.unionByName(again.select(*keys)).select(*names))
+    kept = docs.join(left_out, picked(left_out), "left_anti")
+    if n:
+        kept = kept.unionByName(docs.join(repeated, picked(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept
