@@ -83,7 +83,7 @@ def summed_table(
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(-(-cells // CELLS_PER_ROW) * CELLS_PER_ROW)
         for batch in batches:
-            add(table, batch)
+            add(table[:cells], batch)
         yield from emit({k: part for k, part in enumerate(table.reshape(-1, CELLS_PER_ROW)) if part.any()})
 
     def emit(parts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:

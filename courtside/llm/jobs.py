@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, language, packing, quality, search, simhash, token_files, toxicity
+from courtside.llm import decontamination, language, packing, quality, scoring, search, simhash, token_files, toxicity
 from courtside.llm.tokens import read_tokenizer
 from courtside.sources.storage import job_dir
 
@@ -96,3 +96,33 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the corpus predicts each of its documents."""
+    return scoring.backoff_scores(_table(spark, tables_dir, "documents"))
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents in a language that the documents' language column names."""
+    return language.with_known_language(docs, language.learn_languages(docs))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents with a toxicity below 0.3, learned from all labels."""
+    return toxicity.without_toxic(docs, toxicity.learn_toxicity(docs, _table(spark, tables_dir, "labels")), 0.3)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each near-duplicate group."""
+    return simhash.one_per_group(docs, shingle=4, most=4)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents of which less than a twentieth lies in benchmark passages."""
+    return decontamination.without_contaminated(docs, _table(spark, tables_dir, "benchmark"))
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The documents' pieces in training sequences of 4096 ids."""
+    return packing.pack(docs, _tokenizer(), PACKED_END_ID, 4096)

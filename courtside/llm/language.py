@@ -77,7 +77,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 def _mix(likely: np.ndarray, words_from: np.ndarray, sizes: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Proportions per document under EM, and the log-likelihood they reach."""
     share = allowed / allowed.sum(1, keepdims=True)
-    for _ in range(ROUNDS):
+    for _ in range(ROUNDS if allowed.sum() > len(allowed) else 0):  # one language each needs no search
         joint = likely * np.repeat(share, sizes, axis=0)
         total = joint.sum(1, keepdims=True)
         share = np.add.reduceat(joint / np.maximum(total, 1e-300), words_from) / sizes[:, None]
@@ -96,13 +96,13 @@ def mixtures(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     likely = np.exp(logs - logs.max(1, keepdims=True))
     words_from = np.flatnonzero(np.diff(text, prepend=-1))
     sizes = np.diff(np.append(words_from, len(text)))
-    full, _ = _mix(likely, words_from, sizes, np.ones((len(sizes), n)))
+    full, all_reached = _mix(likely, words_from, sizes, np.ones((len(sizes), n)))
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     best = np.full(len(sizes), -np.inf)
     chosen = np.zeros_like(full)
     for k in range(1, n + 1):
-        share, reached = _mix(likely, words_from, sizes, (rank < k).astype(float))
-        reached -= 0.5 * k * np.log(sizes + 1)
+        share, reached = _mix(likely, words_from, sizes, (rank < k).astype(float)) if k < n else (full, all_reached)
+        reached = reached - 0.5 * k * np.log(sizes + 1)
         better = reached > best
         if not better.any():
             break

@@ -13,11 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.features import GAP, gram_buckets, text_bytes
+from courtside.llm.features import GAP, gram_buckets, summed_table, text_bytes
 from courtside.llm.tokens import steps
+from courtside.sources.storage import cut_lineage
 
 BITS = 18
 ORDERS = (4, 5, 6)
@@ -47,17 +49,26 @@ def _sparse(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield buckets.astype(np.int32), (counts / np.sqrt(len(ORDERS) * (b - a))).astype(np.float32)
 
 
-def fit(buckets: np.ndarray, values: np.ndarray, starts: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-    """Fit on documents given as runs of (bucket, value), from ``starts`` on."""
-    sizes = np.diff(np.append(starts, len(buckets)))
-    of_toxic = np.repeat(toxic, sizes)
-    sums = [np.bincount(buckets[own], minlength=1 << BITS) + 1.0 for own in (of_toxic, ~of_toxic)]
-    ratio = np.log(sums[0] / (toxic.sum() + 2)) - np.log(sums[1] / ((~toxic).sum() + 2))
-    # Grams about as frequent in both kinds tell nothing; leaving them out speeds up the rest.
-    ratio[np.abs(ratio) < TELLING] = 0
-    told = ratio[buckets] != 0
-    sizes = np.add.reduceat(told, starts, dtype=np.int64)
-    buckets, scaled = buckets[told], values[told] * ratio[buckets[told]].astype(np.float32)
+def log_count_ratios(texts: DataFrame) -> np.ndarray:
+    """Per gram, the logarithm of the share of toxic documents with it over that
+    of the others; zero where they are about alike. ``texts`` has text and toxic."""
+
+    def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
+        kinds = batch.column("toxic").to_numpy(zero_copy_only=False)
+        for a, b in steps(batch.column("text")):
+            for toxic, (buckets, _) in zip(kinds[a:b], _sparse(batch.column("text").slice(a, b - a))):
+                table[buckets + (int(toxic) << BITS)] += 1
+                table[(2 << BITS) + int(toxic)] += 1
+
+    table = summed_table(texts, (2 << BITS) + 2, add)
+    clean, toxic = table[: 1 << BITS], table[1 << BITS : 2 << BITS]
+    ratio = np.log((toxic + 1) / (table[-1] + 2)) - np.log((clean + 1) / (table[-2] + 2))
+    return np.where(np.abs(ratio) < TELLING, 0, ratio).astype(np.float32)
+
+
+def fit(buckets: np.ndarray, scaled: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and constant of a logistic regression on documents given as runs of
+    (bucket, value) of the given ``sizes``."""
     of_row = np.repeat(np.arange(len(sizes)), sizes)
     weights, constant = np.zeros(1 << BITS), float(np.log((toxic.sum() + 1) / ((~toxic).sum() + 1)))
     # Gradient steps with a rate of its own for each weight, shrinking with its past gradients.
@@ -70,7 +81,7 @@ def fit(buckets: np.ndarray, values: np.ndarray, starts: np.ndarray, toxic: np.n
         past_constant += error.sum() ** 2
         weights -= 0.1 * slope / np.sqrt(past)
         constant -= 0.1 * error.sum() / past_constant**0.5
-    return ToxicityModel((weights * ratio).astype(np.float32), constant)
+    return weights, constant
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ToxicityModel:
@@ -83,30 +94,35 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg((F.max("toxic") == 1).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
+    texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
+    ratio = log_count_ratios(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in steps(batch.column("text")):
-                for toxic, (buckets, values) in zip(
-                    batch.column("toxic")[a:b].to_pylist(), _sparse(batch.column("text").slice(a, b - a))
-                ):
-                    yield pa.RecordBatch.from_pydict(
-                        {"toxic": [toxic == 1], "buckets": [buckets.tobytes()], "scaled": [values.tobytes()]}
-                    )
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+                rows = list(_sparse(batch.column("text").slice(a, b - a)))
+                told = [(k[ratio[k] != 0], v[ratio[k] != 0] * ratio[k[ratio[k] != 0]]) for k, v in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("toxic").slice(a, b - a),
+                        pa.array([k.tobytes() for k, _ in told], pa.binary()),
+                        pa.array([v.tobytes() for _, v in told], pa.binary()),
+                    ],
+                    names=["toxic", "buckets", "scaled"],
+                )
+
     made = texts.mapInArrow(run, "toxic boolean, buckets binary, scaled binary").toArrow()
     toxic = made.column("toxic").to_numpy()
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 6.0 if len(toxic) and toxic.all() else -6.0)
-    buckets = np.frombuffer(b"".join(made.column("buckets").to_pylist()), np.int32)
-    values = np.frombuffer(b"".join(made.column("scaled").to_pylist()), np.float32)
-    sizes = np.array([len(x.as_py()) // 4 for x in made.column("buckets")])
-    return fit(buckets, values, np.cumsum(sizes) - sizes, toxic)
+    buckets, scaled = (b"".join(x.as_py() for x in made.column(c)) for c in ("buckets", "scaled"))
+    sizes = pc.binary_length(made.column("buckets")).to_numpy() // 4
+    weights, constant = fit(np.frombuffer(buckets, np.int32), np.frombuffer(scaled, np.float32), sizes, toxic)
+    return ToxicityModel((weights * ratio).astype(np.float32), constant)
 
 
 def probabilities(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
