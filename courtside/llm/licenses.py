@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.features import MARKS, summed_table, text_bytes, word_hashes
 from courtside.llm.tokens import steps
+from courtside.sources.storage import cut_lineage
 
 # Short statements by which public licences are named in files.
 TEMPLATES = {
@@ -30,7 +31,7 @@ TEMPLATES = {
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy.",
+    "MIT": "Released under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
     "proprietary": "All rights reserved. No part may be reproduced without permission.",
 }
@@ -138,7 +139,7 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, le
     """
     best = Window.partitionBy("path").orderBy(F.desc("score"), "license")
     own = own_licenses(files.where(F.col("path").isNotNull()), templates, least)
-    own = own.withColumn("nth", F.row_number().over(best)).where("nth = 1").drop("nth")
+    own = cut_lineage(own.withColumn("nth", F.row_number().over(best)).where("nth = 1").drop("nth"))
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     rank = F.max(F.struct("score", F.col("path").alias("source"), "license"))
     stated = own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)).groupBy(folder.alias("above")).agg(rank.alias("found"))
