@@ -12,6 +12,7 @@ are then summed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -44,6 +45,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words of ``counts``, ``most`` at most.
+
+    Counts are binned (sixteen bins for each doubling) and whole bins taken from
+    the top, so nothing is sorted and only bins reach the driver."""
+    octave = F.floor(16 * F.log2("n"))
+    bins = counts.groupBy(octave.alias("bin")).count().orderBy(F.desc("bin")).collect()
+    taken = [b for b, reached in zip(bins, accumulate(b["count"] for b in bins)) if reached <= most]
+    return counts.where(octave >= taken[-1]["bin"] if taken else F.lit(False))
+
+
 def _pairs(docs: DataFrame, known: np.ndarray) -> DataFrame:
     """``row`` (a hash of the row), ``pair`` (context id * 2**32 + word id) and its
     count ``n`` in the row. ``known`` holds the vocabulary's hashes, sorted."""
@@ -83,7 +95,7 @@ def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     counts = cut_lineage(word_counts(docs))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.orderBy(F.desc("n"), "word").limit(vocabulary).toPandas()
+    known = _most_frequent(counts, vocabulary).toPandas()
     known["word"] = known["word"].to_numpy(np.int64).view(np.uint64)
     known = known.sort_values("word")
     n_texts = rows.where(F.col("text").rlike(r"[^ \t-\r]")).count()

@@ -26,11 +26,11 @@ WORD_END = "</w>"
 # distinct words.
 AFTER_LETTER = r"(\pL)([!-&(-/:-@\[-`{}~])"
 
-# Distinct words a worker remembers before it starts afresh (about 200 MB).
-REMEMBERED_WORDS = 1_000_000
+# Distinct words a worker remembers before it starts afresh (about 60 MB).
+REMEMBERED_WORDS = 300_000
 
 # Text handled at once inside a task, in bytes (a longer text is one step).
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 
 def read_tokenizer(path: str) -> str:
