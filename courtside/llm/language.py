@@ -68,7 +68,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
                 found = np.bincount(of_gram << BITS | grams, minlength=len(languages) << BITS)
                 table[: len(found)] += found
 
-    counts = summed_table(rows, len(languages) << BITS, add).reshape(len(languages), -1).T
+    counts = summed_table(rows, len(languages) << BITS, add).reshape(len(languages), 1 << BITS).T
     # Grams unseen in a language get a small share there, a tenth of one sighting.
     smooth = counts + 0.1
     return LanguageModel(languages, np.log(smooth / smooth.sum(0)).astype(np.float32))
