@@ -21,8 +21,16 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "escape": '"',
 }
 
+# Text may hold line breaks. Only a field without quotes is null, so blank text,
+# which is written in quotes, stays text; no field holds this control character.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\x01"}
+
+# A file with line breaks in its text is read by one task, so files stay small.
+CSV_ROWS_PER_FILE = 1_000_000
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, partitioned when asked."""
@@ -34,7 +42,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) ->
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row, text unchanged."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
 
 
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -51,7 +59,7 @@ def rows_of(obs: Observation) -> int:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_star_csv(star: Mapping[str, DataFrame], folder: str) -> dict[str, str]:

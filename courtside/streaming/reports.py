@@ -35,14 +35,13 @@ REPORT_FILE = "game_reports.parquet"
 def report_stream(
     spark: SparkSession, folder: str, pattern: str | None = REPORT_FILE, files_per_trigger: int = 64
 ) -> DataFrame:
-    """Landed report files of ``folder`` matching ``pattern`` (every file when
-    None, as in a landing folder) as a stream, oldest file first, with the
+    """The landed report table named ``pattern`` in ``folder`` (every file of
+    ``folder`` when None, as in a landing folder) as a stream, oldest file first, with the
     fixed report schema. A micro-batch takes up to ``files_per_trigger``
     files, so a backlog is worked off in a few large batches."""
     reader = spark.readStream.schema(REPORT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    # As a glob the table's path stands for a single file and for a folder of part files alike.
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern[:-1]}[{pattern[-1]}]" if pattern else folder)
 
 
 def _drain(writer, checkpoint: str) -> None:

@@ -46,3 +46,14 @@ def test_batches_stack_by_name_with_missing_columns(spark):
     stacked = union_seasons([nested, partial])
     assert stacked.count() == nested.count() + 5
     assert stacked.where(F.col("competition").isNull()).count() >= 5
+
+
+def test_csv_text_reads_back_unchanged(spark, scratch):
+    from courtside.sources import sinks
+
+    # Made-up names with the marks that CSV readers trip over.
+    names = ["", " padded ", 'a "quoted" name', "two\nlines", "comma, here", "back\\slash\\", None]
+    rows = spark.createDataFrame(list(enumerate(names)), "id INT, name STRING")
+    sinks.write_csv(rows, f"{scratch}/names")
+    back = sinks.read_csv(spark, f"{scratch}/names", rows.schema)
+    assert dict(map(tuple, back.collect())) == dict(enumerate(names))

@@ -95,3 +95,25 @@ def test_stream_jobs_resume_to_batch_results(spark, landing, tmp_path):
     expected_alerts = streams.late_report_alerts(reports).distinct()
     assert bag(results["alerts"]) == bag(expected_alerts)
     assert results["alerts"].count() == expected_alerts.count()
+
+
+def test_streams_read_a_folder_of_part_files_like_a_single_file(spark, scratch):
+    import shutil
+
+    from courtside.jobs import streams as jobs
+
+    reports = os.path.join(tables("sf0.001"), "game_reports.parquet")
+    os.makedirs(f"{scratch}/one")
+    shutil.copy(reports, f"{scratch}/one/game_reports.parquet")
+    spark.read.parquet(reports).repartition(3).write.parquet(f"{scratch}/parts/game_reports.parquet")
+    for job in (
+        jobs.stream_reports_to_fact,
+        jobs.stream_latest_reports,
+        jobs.stream_running_standings,
+        jobs.stream_landing_counts,
+        jobs.stream_daily_results,
+        jobs.stream_late_report_alerts,
+    ):
+        one, parts = (job(spark, f"{scratch}/{kind}") for kind in ("one", "parts"))
+        assert one.count() > 0
+        assert one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty(), job.__name__
