@@ -93,7 +93,7 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, length: int = 4096)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer.of_worker(tokenizer_json)
+        encoder = WordTokenizer(tokenizer_json)
         vocabulary = encoder.tokenizer.get_vocab(with_added_tokens=True)
         closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         closes[[k for w, k in vocabulary.items() if w.endswith(WORD_END) and set(w.removesuffix(WORD_END)) <= SENTENCE_MARKS]] = True

@@ -147,7 +147,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         store.create_dir(root, recursive=True)
         name = f"tokens-{task.partitionId():06d}.zst"
         attempt = f"{root}/.{name}.{task.taskAttemptId()}"
-        encoder = WordTokenizer.of_worker(tokenizer_json)
+        encoder = WordTokenizer(tokenizer_json)
         index: list[pa.Table] = []
         with store.open_output_stream(attempt, compression=None) as sink:
             writer = TokenFileWriter(sink)

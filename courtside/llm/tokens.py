@@ -2,15 +2,13 @@
 
 The tokenizer lower-cases and never joins characters across white space, so a
 text's ids are the ids of its white-space separated words, one after another. Most words of a
-corpus repeat: each distinct word is encoded once per worker and looked up
+corpus repeat: each distinct word is encoded once per task and looked up
 afterwards, which is several times faster than encoding the running text.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-import types
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,11 +24,11 @@ WORD_END = "</w>"
 # distinct words.
 AFTER_LETTER = r"(\pL)([!-&(-/:-@\[-`{}~])"
 
-# Distinct words a worker remembers before it starts afresh (about 60 MB).
+# Distinct words a task remembers before it starts afresh (about 60 MB).
 REMEMBERED_WORDS = 300_000
 
 # Text handled at once inside a task, in bytes (a longer text is one step).
-STEP_BYTES = 2 << 20
+STEP_BYTES = 1 << 20
 
 
 def read_tokenizer(path: str) -> str:
@@ -49,7 +47,7 @@ def steps(texts: pa.Array, most: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
 
 
 class WordTokenizer:
-    """Encodes columns of texts; one per worker process and tokenizer."""
+    """Encodes columns of texts; a task makes one and drops it at its end."""
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -61,15 +59,6 @@ class WordTokenizer:
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes_word[[k for w, k in vocabulary.items() if w.endswith(WORD_END)]] = True
 
-    @staticmethod
-    def of_worker(tokenizer_json: str) -> WordTokenizer:
-        """The worker process's tokenizer, kept between its tasks with its words."""
-        kept = sys.modules.setdefault("_kept_tokenizers", types.ModuleType("_kept_tokenizers")).__dict__
-        key = str(hash(tokenizer_json))
-        if key not in kept:
-            kept[key] = WordTokenizer(tokenizer_json)
-        return kept[key]
-
     def _learn(self, words: list[str]) -> None:
         for word, made in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.known[word] = np.array(made.ids, dtype="<u4").tobytes()
