@@ -82,12 +82,7 @@ def write_star(spark: SparkSession, games: DataFrame, folder: str) -> DataFrame:
     ]
     run_together(lambda pair: write_parquet(*pair), derived)
     summary = spark.read.parquet(paths.summary).collect()[0]
-    log.info(
-        "Wrote %s team-game rows, %s teams, %s seasons.",
-        summary["fact_rows"],
-        summary["team_rows"],
-        summary["season_rows"],
-    )
+    log.info("load summary: %s", summary.asDict())
     return fact
 
 
