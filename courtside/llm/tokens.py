@@ -54,6 +54,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Its own cache of words isn't needed beside ``known``, and isn't freed with it:
+        # a worker process would grow by 3 MB with every task.
+        self.tokenizer.model._resize_cache(0)
         self.known: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
