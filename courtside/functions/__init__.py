@@ -2,9 +2,10 @@
 
 from courtside.functions.rounding import (
     floor_div,
+    floor_of_sum,
+    fraction,
     pct,
     pct1,
-    round_decimal_ratio,
     round_ratio,
     rounded_mean,
 )
@@ -21,12 +22,13 @@ from courtside.functions.values import (
 __all__ = [
     "clean_score",
     "floor_div",
+    "floor_of_sum",
+    "fraction",
     "hours_between",
     "kickoff_local",
     "kickoff_utc",
     "pct",
     "pct1",
-    "round_decimal_ratio",
     "round_ratio",
     "rounded_mean",
     "score_int",

@@ -47,17 +47,50 @@ def rounded_mean(total, n) -> Column:
     return round_ratio(total, n)
 
 
-def round_decimal_ratio(num, den) -> Column:
-    """Like :func:`round_ratio` for DECIMAL(38, 0) operands that may exceed BIGINT.
+def fraction(num: Column, den: Column) -> Column:
+    """A fraction of two BIGINTs for :func:`floor_of_sum`."""
+    return F.struct(num.cast("long").alias("a"), den.cast("long").alias("b"))
 
-    Used where a common denominator of several fractions is built up, such as
-    the mean of season rates. Overflow raises under ANSI mode rather than
-    returning a wrong value.
+
+# Bits of each digit in the long division of floor_of_sum; denominators stay below 2**42.
+DIGIT_BITS = 20
+
+
+def floor_of_sum(fractions: Column) -> Column:
+    """Exact whole part of the sum of an array of fractions (a >= 0, 0 < b < 2**42).
+
+    No common denominator is built, so nothing overflows. Whole parts are added
+    up; the sum of the rests in floating point leaves one whole number in doubt
+    at most. If the sum is that close to it, all rests are divided out digit
+    by digit until they fall short of it or reach it. Two different numbers
+    differ within as many digits as the product of the denominators has.
     """
-    dec = "decimal(38,0)"
-    num = _col(num).cast(dec)
-    den = F.when(_col(den) != 0, _col(den).cast(dec))
-    top = (F.lit(2).cast(dec) * F.abs(num) + den).cast(dec)
-    bottom = (F.lit(2).cast(dec) * den).cast(dec)
-    q = ((top - F.pmod(top, bottom)) / bottom).cast("long")
-    return F.when(num < 0, -q).otherwise(q)
+    zero = F.lit(0).cast("long")
+    base = F.lit(1 << DIGIT_BITS).cast("long")
+
+    def whole(a: Column, b: Column) -> Column:
+        return F.call_function("div", a, b)
+
+    total = F.aggregate(fractions, zero, lambda s, f: s + whole(f["a"], f["b"]))
+    rests = F.filter(F.transform(fractions, lambda f: fraction(f["a"] % f["b"], f["b"])), lambda f: f["a"] > 0)
+
+    def below_or_at(rests: Column) -> Column:
+        count = F.size(rests).cast("long")
+        near = F.aggregate(rests, F.lit(0.0), lambda s, f: s + f["a"] / f["b"])
+        nearest = F.round(near).cast("long")
+        bits = F.aggregate(rests, F.log2(count + 1), lambda s, f: s + F.log2(f["b"]))
+        digits = F.sequence(F.lit(0), (bits / DIGIT_BITS).cast("int") + 1)
+
+        def divide(left: Column, _: Column) -> Column:
+            """The rests must add up to ``gap`` still; carry both on by one digit."""
+            digit = F.aggregate(left["rests"], zero, lambda s, f: s + whole(f["a"] * base, f["b"]))
+            after = F.transform(left["rests"], lambda f: fraction(f["a"] * base % f["b"], f["b"]))
+            undecided = (left["gap"] > 0) & (left["gap"] < count)
+            return F.when(undecided, F.struct((left["gap"] * base - digit).alias("gap"), after.alias("rests"))).otherwise(left)
+
+        start = F.struct(nearest.alias("gap"), rests.alias("rests"))
+        reached = F.aggregate(digits, start, divide, lambda left: (left["gap"] <= 0) | (left["gap"] < count))
+        return F.when(F.abs(near - nearest) > 1e-6, F.floor(near)).when(reached, nearest).otherwise(nearest - 1)
+
+    # A one-element array names the rests, so that they are computed once.
+    return total + F.transform(F.array(rests), below_or_at)[0]

@@ -12,10 +12,10 @@ over the tables ``team_games`` and ``dim_team``; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions import pct, pct1, round_decimal_ratio, rounded_mean
+from courtside.functions import floor_div, floor_of_sum, fraction, pct, pct1, rounded_mean
 from courtside.operators.ranking import with_rank
 from courtside.operators.tally import CLOSE_MARGIN, TEAM_SEASON, tally
 
@@ -262,38 +262,35 @@ FROM ts
 def with_own_baseline(ts: DataFrame) -> DataFrame:
     """Add the exact mean of a club's season rates to a team-season tally.
 
-    The mean of fractions w_i / n_i has no single division, so it is built as
-    one fraction p / q over the club's seasons with DECIMAL(38, 0) integer
-    arithmetic (a fold over the club's few season rows), and every rounding
-    is done on whole numbers. Adds ``career_avg_win_pct`` and
-    ``diff_from_own_avg`` (100 * (rate - mean), rounded after subtracting).
+    The mean of k fractions w_i / n_i has no single division. Rounding it needs
+    only the whole part of a sum of fractions, which ``floor_of_sum`` finds
+    exactly for any number of seasons and games. Adds ``career_avg_win_pct``
+    and ``diff_from_own_avg`` (100 * (rate - mean), rounded after subtracting).
     """
-    dec = "decimal(38,0)"
-    club = Window.partitionBy("team_code")
-    seasons_of_club = F.collect_list(
-        F.struct(F.col("wins").cast(dec).alias("w"), F.col("games").cast(dec).alias("n"))
-    ).over(club)
-    start = F.struct(F.lit(0).cast(dec).alias("p"), F.lit(1).cast(dec).alias("q"))
-    fold = F.aggregate(
-        F.col("_seasons"),
-        start,
-        lambda acc, s: F.struct(
-            (acc["p"] * s["n"] + s["w"] * acc["q"]).cast(dec).alias("p"),
-            (acc["q"] * s["n"]).cast(dec).alias("q"),
-        ),
-    )
-    # Each step is its own projection so the window and the fold run once per row.
-    with_list = ts.withColumn("_seasons", seasons_of_club)
-    with_sum = with_list.withColumns({"_sum": fold, "_k": F.size("_seasons").cast(dec)})
-    p, q, k = F.col("_sum.p"), F.col("_sum.q"), F.col("_k")
-    w, n = F.col("wins").cast(dec), F.col("games").cast(dec)
-    hundred = F.lit(100).cast(dec)
-    return with_sum.withColumns(
+    w, n, k = F.col("wins").cast("long"), F.col("games").cast("long"), F.col("_k")
+    seasons_of_club = F.collect_list(F.struct(w.alias("w"), n.alias("n"))).over(Window.partitionBy("team_code"))
+
+    def terms(count, own) -> Column:
+        """200 * count / n of every season, and the row's own ``200 * k * own / n``."""
+        each = F.transform("_seasons", lambda s: fraction(200 * count(s), s["n"]))
+        return each if own is None else F.concat(each, F.array(fraction(200 * k * own, n)))
+
+    # Each step is its own projection so the window and the sums run once per row.
+    listed = ts.withColumn("_seasons", seasons_of_club).withColumn("_k", F.size("_seasons").cast("long"))
+    sums = listed.withColumns(
         {
-            "career_avg_win_pct": round_decimal_ratio(hundred * p, k * q),
-            "diff_from_own_avg": round_decimal_ratio(hundred * (w * k * q - p * n), n * k * q),
+            "_mean": floor_of_sum(terms(lambda s: s["w"], None)),
+            # The difference and its negative, both kept positive by adding 200 * k.
+            "_above": floor_of_sum(terms(lambda s: s["n"] - s["w"], w)) - 200 * k,
+            "_below": floor_of_sum(terms(lambda s: s["w"], n - w)) - 200 * k,
         }
-    ).drop("_seasons", "_sum", "_k")
+    )
+    rounded = sums.withColumns({c: floor_div(F.col(c) + k, 2 * k) for c in ("_mean", "_above", "_below")})
+    # They are each other's negative except at a half, where the larger one is away from zero.
+    away = F.when(F.abs("_above") >= F.abs("_below"), F.col("_above")).otherwise(-F.col("_below"))
+    return rounded.withColumns({"career_avg_win_pct": F.col("_mean"), "diff_from_own_avg": away}).drop(
+        "_seasons", "_k", "_mean", "_above", "_below"
+    )
 
 
 def season_vs_baseline(fact: DataFrame) -> DataFrame:
