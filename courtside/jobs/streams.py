@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.sources.storage import job_dir as _job_dir
-from courtside.sources.storage import source_key
 from courtside.streaming import reports as streams
 
 # The streamed source is this file of the table folder; its path keys the
@@ -32,16 +31,11 @@ def stream_reports_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "stream_latest_reports", tables_dir)
-    return streams.stream_latest_reports(spark, tables_dir, out, f"latest_reports_{source_key(_source(tables_dir))}")
+    return streams.stream_latest_reports(spark, tables_dir, job_dir(spark, "stream_latest_reports", tables_dir))
 
 
 def stream_running_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "stream_running_standings", tables_dir)
-    key = source_key(_source(tables_dir))
-    return streams.stream_running_standings(
-        spark, tables_dir, out, f"standings_latest_{key}", f"running_standings_{key}"
-    )
+    return streams.stream_running_standings(spark, tables_dir, job_dir(spark, "stream_running_standings", tables_dir))
 
 
 def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +43,7 @@ def stream_landing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_daily_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = job_dir(spark, "stream_daily_results", tables_dir)
-    return streams.stream_daily_results(spark, tables_dir, out, f"on_time_latest_{source_key(_source(tables_dir))}")
+    return streams.stream_daily_results(spark, tables_dir, job_dir(spark, "stream_daily_results", tables_dir))
 
 
 def stream_late_report_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

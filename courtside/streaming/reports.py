@@ -2,17 +2,14 @@
 
 The feed is a folder of report files; each query reads it as a stream with a
 fixed schema and keeps its progress in a checkpoint folder, so a stopped job
-resumes where it left off. Three sink patterns are used:
+resumes where it left off. Two sink patterns are used:
 
 - append to a Parquet file sink (exactly once through Spark's sink log):
   fact rows, quarantined rows and late-report alerts;
-- ``foreachBatch`` merges into a table partitioned by season: each micro-batch
-  rewrites only the season partitions it touches, from the table's current
-  rows and the batch, with an idempotent rule (newest pull wins), so a
-  replayed batch changes nothing;
-- ``foreachBatch`` ledgers: each micro-batch writes its own small aggregate
-  under its batch id, overwriting on replay; readers total the ledger. This
-  keeps counts exact with no unbounded state store.
+- ``foreachBatch`` ledgers: each micro-batch writes only its own rows (the
+  newest pull of each of its games, or counts) under its batch id, and a
+  replayed batch overwrites them; readers merge the ledger's entries. No
+  batch rewrites what earlier ones wrote, and no state grows in memory.
 """
 
 from __future__ import annotations
@@ -21,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import hours_between, kickoff_local, kickoff_utc, score_int, score_present
-from courtside.operators.latest import LATEST_COLUMNS, flat_report_fields, latest_of
+from courtside.operators.latest import flat_report_fields, latest_of
 from courtside.operators.reshape import fact_from_reports, normalize_reports, quarantine_from_games
 from courtside.plans.reports import standings_from_latest
-from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA, LATEST_REPORT_SCHEMA, REPORT_SCHEMA, STANDINGS_SCHEMA
+from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA, LATEST_REPORT_SCHEMA, REPORT_SCHEMA
 from courtside.sources import sinks
 
 
@@ -76,89 +73,34 @@ def stream_reports_to_fact(spark: SparkSession, source: str, out: str, pattern:
 # --- latest report per game ------------------------------------------------------------------
 
 
+def _newest_pulls(reports: DataFrame, out: str) -> DataFrame:
+    """The newest row of each game among all streamed ``reports`` so far.
 
-
-def merge_latest(spark: SparkSession, batch: DataFrame, table: str, path: str, stage: str) -> list:
-    """Merge latest-report rows of ``batch`` into ``table``; returns touched seasons.
-
-    Only the season partitions the batch touches are rewritten, from the
-    table's rows of those seasons and the batch, newest pull per game
-    winning. The merged rows are staged to files before the partitions are
-    overwritten, so the table is never read while it is replaced.
+    Each micro-batch adds the newest pulls it holds to a ledger below ``out``;
+    an older pull arriving late is added too, but never chosen.
     """
-    # The batch's newest pulls are used twice (touched seasons, merge); keep
-    # them for the length of the batch.
-    candidates = latest_of(batch.select(*LATEST_COLUMNS)).persist()
-    try:
-        touched = sinks.distinct_values(candidates, "season")
-        if not touched:
-            return []
-        current = spark.table(table).where(F.col("season").isin(touched)).select(*LATEST_COLUMNS)
-        merged = latest_of(current.unionByName(candidates))
-        sinks.write_parquet(merged, stage, partition_by="season")
-    finally:
-        candidates.unpersist()
-    staged = spark.read.schema(LATEST_REPORT_SCHEMA).parquet(stage)
-    sinks.replace_partitions(spark, staged, table, path, "season", touched)
-    return touched
-
-
-def _latest_table(spark: SparkSession, out: str, name: str) -> str:
-    sinks.ensure_partitioned_table(spark, name, f"{out}/latest", LATEST_REPORT_SCHEMA, "season")
-    return name
-
-
-def stream_latest_reports(
-    spark: SparkSession, source: str, out: str, table: str, pattern: str | None = REPORT_FILE
-) -> DataFrame:
-    """Keep ``table`` (stored at ``<out>/latest``) merged with the newest report
-    of each game as reports stream in; an older pull arriving late never
-    replaces a newer one. Returns the table."""
-    _latest_table(spark, out, table)
+    spark, ledger = reports.sparkSession, f"{out}/newest"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, flat_report_fields(batch), table, f"{out}/latest", f"{out}/_stage")
+    def record(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_parquet(latest_of(flat_report_fields(batch)), f"{ledger}/batch={batch_id}")
 
-    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/latest")
-    spark.catalog.refreshTable(table)
-    return spark.table(table).select(*LATEST_COLUMNS)
+    # An entry without rows, so that the ledger can be read before any report lands.
+    sinks.write_parquet(spark.createDataFrame([], LATEST_REPORT_SCHEMA), f"{ledger}/batch=-1")
+    _drain(reports.writeStream.foreachBatch(record), f"{out}/_checkpoints/newest")
+    return latest_of(spark.read.schema(LATEST_REPORT_SCHEMA).parquet(ledger))
 
 
-STANDINGS_COLUMNS = [f.name for f in STANDINGS_SCHEMA.fields]
+def stream_latest_reports(spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE) -> DataFrame:
+    """The newest report of each game, kept up to date as reports stream in."""
+    return _newest_pulls(report_stream(spark, source, pattern), out)
 
 
 def stream_running_standings(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    latest_table: str,
-    standings_table: str,
-    pattern: str | None = REPORT_FILE,
+    spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE
 ) -> DataFrame:
-    """Live standings per competition and season as reports and corrections stream in.
-
-    Each micro-batch is merged into the latest-report table; the standings of
-    the seasons it touched are then recomputed from the latest rows and
-    replace those seasons in the standings table, so a corrected pull
-    replaces the earlier version's effect. Returns the standings table.
-    """
-    _latest_table(spark, out, latest_table)
-    sinks.ensure_partitioned_table(spark, standings_table, f"{out}/standings", STANDINGS_SCHEMA, "season")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = merge_latest(session, flat_report_fields(batch), latest_table, f"{out}/latest", f"{out}/_stage")
-        if not touched:
-            return
-        latest = session.table(latest_table).where(F.col("season").isin(touched))
-        table = standings_from_latest(latest).select(*STANDINGS_COLUMNS)
-        sinks.write_parquet(table, f"{out}/_stage_standings", partition_by="season")
-        staged = session.read.schema(STANDINGS_SCHEMA).parquet(f"{out}/_stage_standings")
-        sinks.replace_partitions(session, staged, standings_table, f"{out}/standings", "season", touched)
-
-    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/standings")
-    spark.catalog.refreshTable(standings_table)
-    return spark.table(standings_table).select(*STANDINGS_COLUMNS)
+    """Live standings per competition and season as reports and corrections stream
+    in: a corrected pull replaces the earlier version's effect."""
+    return standings_from_latest(_newest_pulls(report_stream(spark, source, pattern), out))
 
 
 # --- feed monitoring -------------------------------------------------------------------------
@@ -197,24 +139,15 @@ def _on_time(reports: DataFrame, days: int) -> DataFrame:
 
 
 def stream_daily_results(
-    spark: SparkSession, source: str, out: str, table: str, days: int = 7, pattern: str | None = REPORT_FILE
+    spark: SparkSession, source: str, out: str, days: int = 7, pattern: str | None = REPORT_FILE
 ) -> DataFrame:
     """Daily results per competition by game day, from reports landing within
     ``days`` days of kick-off (both read as UTC); later rows are dropped.
 
-    On-time reports are merged into a latest-report table; the result counts
-    each game's newest on-time report when both scores are present.
+    The result counts each game's newest on-time report when both scores are present.
     """
-    _latest_table(spark, out, table)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(
-            batch.sparkSession, flat_report_fields(_on_time(batch, days)), table, f"{out}/latest", f"{out}/_stage"
-        )
-
-    _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(merge), f"{out}/_checkpoints/daily")
-    spark.catalog.refreshTable(table)
-    latest = spark.table(table).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    newest = _newest_pulls(_on_time(report_stream(spark, source, pattern), days), out)
+    latest = newest.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     # The kick-off text is UTC wall-clock time, so its own date is the game day,
     # whatever the session time zone.
     day = F.to_date(kickoff_local("date_text"))

@@ -52,12 +52,10 @@ def test_stream_jobs_resume_to_batch_results(spark, landing, tmp_path):
     out = str(tmp_path)
     jobs = {
         "fact": lambda: streams.stream_reports_to_fact(spark, folder, f"{out}/fact", pattern=None),
-        "latest": lambda: streams.stream_latest_reports(spark, folder, f"{out}/latest", "t_latest", pattern=None),
-        "standings": lambda: streams.stream_running_standings(
-            spark, folder, f"{out}/standings", "t_standings_latest", "t_standings", pattern=None
-        ),
+        "latest": lambda: streams.stream_latest_reports(spark, folder, f"{out}/latest", pattern=None),
+        "standings": lambda: streams.stream_running_standings(spark, folder, f"{out}/standings", pattern=None),
         "landing": lambda: streams.stream_landing_counts(spark, folder, f"{out}/landing", pattern=None),
-        "daily": lambda: streams.stream_daily_results(spark, folder, f"{out}/daily", "t_daily", pattern=None),
+        "daily": lambda: streams.stream_daily_results(spark, folder, f"{out}/daily", pattern=None),
         "alerts": lambda: streams.stream_late_report_alerts(spark, folder, f"{out}/alerts", pattern=None),
     }
     _, land = landing
@@ -117,3 +115,27 @@ def test_streams_read_a_folder_of_part_files_like_a_single_file(spark, scratch):
         one, parts = (job(spark, f"{scratch}/{kind}") for kind in ("one", "parts"))
         assert one.count() > 0
         assert one.exceptAll(parts).isEmpty() and parts.exceptAll(one).isEmpty(), job.__name__
+
+
+def test_a_batch_stopped_before_its_commit_is_replayed_and_older_pulls_lose(spark, scratch, monkeypatch):
+    reports = read_landed_reports(spark, tables("sf0.001"))
+    at = F.unix_micros("pulled_at")
+    middle = reports.select(F.percentile_approx(at, 0.5)).first()[0]
+    feed = f"{scratch}/feed"
+    write = streams.sinks.write_parquet
+
+    def write_and_stop(df, path, *more):
+        write(df, path, *more)
+        if path.endswith("batch=1"):
+            raise RuntimeError("stopped after the write")
+
+    # The newer half lands first.
+    reports.where(at > middle).coalesce(1).write.mode("append").parquet(feed)
+    streams.stream_latest_reports(spark, feed, scratch, pattern=None)
+    reports.where(at <= middle).coalesce(1).write.mode("append").parquet(feed)
+    monkeypatch.setattr(streams.sinks, "write_parquet", write_and_stop)
+    with pytest.raises(Exception, match="stopped after the write"):
+        streams.stream_latest_reports(spark, feed, scratch, pattern=None)
+    monkeypatch.undo()
+    resumed = streams.stream_latest_reports(spark, feed, scratch, pattern=None)
+    assert bag(resumed) == bag(latest_report_per_game(reports))
