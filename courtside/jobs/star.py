@@ -17,7 +17,7 @@ from courtside.plans import dashboard, seasons, sequences
 from courtside.plans.star import integrity_checks, read_written_fact, write_star
 from courtside.schemas import CHECK_RESULT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from courtside.sources import sinks
-from courtside.sources.storage import job_dir, source_key
+from courtside.sources.storage import cut_lineage, is_complete, job_dir, source_key
 from courtside.sources.workers import run_together
 from courtside.sources.tables import (
     read_dim_season,
@@ -228,7 +228,7 @@ def reload_seasons(
     chosen = [int(s) for s in seasons_to_load]
     table_path = f"{folder}/table"
     table = f"reload_fact_{source_key(folder)}"
-    if not spark.catalog.tableExists(table) and not _has_files(spark, table_path):
+    if not spark.catalog.tableExists(table) and not is_complete(spark, table_path):
         sinks.write_parquet(read_fact(spark, tables_dir), table_path, partition_by="season")
     sinks.ensure_partitioned_table(spark, table, table_path, FACT_SCHEMA, "season")
     reports = read_landed_reports(spark, tables_dir, seasons=chosen)
@@ -244,14 +244,6 @@ def reload_seasons(
     return spark.createDataFrame(rows, "season INT, rows_written BIGINT")
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest report of each game into the job's fact table.
 
@@ -261,17 +253,20 @@ def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     unplayed; other rows stay. Only the seasons the reports cover are
     merged: their rows are staged to files, then those partitions are
     overwritten, so other seasons are not rewritten and a rerun gives the
-    same table. Returns the fact columns of the merged table.
+    same table. Rows without a valid date go to the job's ``quarantine`` folder.
+    Returns the fact columns of the merged table.
     """
     folder = job_dir(spark, "upsert_fact_from_reports", tables_dir)
     keyed_schema = StructType(FACT_SCHEMA.fields + [StructField("competition", StringType())])
     table = f"upsert_fact_{source_key(tables_dir)}"
     table_path = f"{folder}/table"
     sinks.ensure_partitioned_table(spark, table, table_path, keyed_schema, "season")
-    reports = read_landed_reports(spark, tables_dir)
-    touched = sinks.distinct_values(reports.select(F.col("Season").alias("season")), "season")
-    newest = latest.latest_report_per_game(reports)
-    fresh = reshape.fact_from_reports(latest.latest_as_reports(newest), keep=["competition"])
+    # Written once: seasons, keys, fact rows and quarantine all come from it.
+    newest = cut_lineage(latest.latest_report_per_game(read_landed_reports(spark, tables_dir)))
+    touched = sinks.distinct_values(newest, "season")
+    reports = latest.latest_as_reports(newest)
+    fresh = reshape.fact_from_reports(reports, keep=["competition"])
+    sinks.write_parquet(reshape.quarantine_from_games(reshape.normalize_reports(reports)), f"{folder}/quarantine")
     keys = newest.select("competition", "season", "gamecode").distinct()
     current = spark.table(table).where(F.col("season").isin(touched))
     kept = current.join(keys, ["competition", "season", "gamecode"], "left_anti")

@@ -34,6 +34,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark)}/courtside/{job}/{source_key(source)}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished (Spark leaves a marker at its end)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, keeping a folder the session names.
 

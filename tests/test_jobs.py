@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from courtside.jobs import analyses, reports, star
 from courtside.operators.latest import latest_as_reports, latest_report_per_game
-from courtside.operators.reshape import fact_from_reports
+from courtside.operators.reshape import fact_from_reports, normalize_reports, quarantine_from_games
 from courtside.plans import models
 from courtside.schemas import DIM_SEASON_SCHEMA, DIM_TEAM_SCHEMA, FACT_SCHEMA
 from courtside.sources import sinks
-from courtside.sources.storage import source_key
+from courtside.sources.storage import job_dir, source_key
 from courtside.sources.tables import read_dim_season, read_dim_team, read_fact, read_landed_reports
 from tests.conftest import tables
 
@@ -217,6 +217,8 @@ def test_saved_tables_prune_by_season_and_team(spark, loaded, scratch):
 
 def test_reload_seasons_replaces_only_chosen_seasons(spark, scratch):
     folder = tables("sf0.001")
+    # A first copy that was cut short: one season's rows, and no marker of a finished write.
+    read_fact(spark, folder).where("season = 2022").write.parquet(f"{scratch}/table/season=2022")
     first = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023,), scratch).collect()}
     again = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023,), scratch).collect()}
     assert first == again
@@ -235,8 +237,10 @@ def test_upsert_is_the_fact_of_latest_reports_and_reruns(spark):
     second = bag(star.upsert_fact_from_reports(spark, folder))
     assert first == second
     reps = read_landed_reports(spark, folder)
-    expected = fact_from_reports(latest_as_reports(latest_report_per_game(reps)))
-    assert first == bag(expected)
+    newest = latest_as_reports(latest_report_per_game(reps))
+    assert first == bag(fact_from_reports(newest))
+    kept_back = spark.read.parquet(job_dir(spark, "upsert_fact_from_reports", folder) + "/quarantine")
+    assert bag(kept_back) == bag(quarantine_from_games(normalize_reports(newest)))
 
 
 def test_saved_fact_has_one_file_per_season_and_bucket(spark, loaded, scratch):
@@ -307,7 +311,6 @@ def test_integrity_gate_publishes_only_clean_stars(spark, scratch):
     import os
 
     from courtside.operators.dims import season_dimension, team_dimension
-    from courtside.sources.storage import job_dir
 
     fact = read_fact(spark, tables("sf0.001")).where("team_code IS NOT NULL").dropDuplicates()
     pairs = fact.groupBy("season", "gamecode").count().where("count = 2").drop("count")
