@@ -8,11 +8,12 @@ The latest report of a game is chosen by a grouped maximum (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import hours_between, kickoff_local, kickoff_utc, score_int, score_present
 from courtside.operators.latest import latest_as_reports, latest_report_per_game
+from courtside.operators.ranking import with_rank
 from courtside.operators.reshape import fact_from_reports
 
 # DuckDB spelling of "date text is a real yyyy-MM-ddTHH:mm:ss".
@@ -189,13 +190,14 @@ def standings_from_latest(latest: DataFrame) -> DataFrame:
 def league_tables(reports: DataFrame) -> DataFrame:
     """Final standings per competition and season from the latest report of
     each game. Position: more wins first, then greater point difference; equal
-    on both share a position. A competition-season holds its clubs only, so a
-    plain window rank over it is small."""
+    on both share a position. Both ranks come from counts per value, so no
+    task sorts a competition's clubs."""
     table = standings_from_latest(latest_report_per_game(reports))
-    w = Window.partitionBy("competition", "season").orderBy(
-        F.col("wins").desc(), (F.col("points_for") - F.col("points_against")).desc()
-    )
-    return table.withColumn("position", F.rank().over(w).cast("long"))
+    league = ["competition", "season"]
+    by_wins = with_rank(table, league, "wins", rank_col="_by_wins")
+    rows = by_wins.withColumn("_difference", F.col("points_for") - F.col("points_against"))
+    ranked = with_rank(rows, [*league, "wins"], "_difference", rank_col="_by_points")
+    return ranked.select(*table.columns, (F.col("_by_wins") + F.col("_by_points") - 1).alias("position"))
 
 
 # Club totals per competition and season from the latest counted reports.

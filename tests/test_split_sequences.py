@@ -59,15 +59,10 @@ def test_one_hot_club_season_is_spread_over_tasks(spark):
     assert chunks > 1
 
 
-def test_session_setting_switches_the_jobs(spark):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_jobs_split_the_rows_without_a_club_code(spark, scale):
     from courtside.jobs import analyses
 
-    folder = tables("sf0.001")
-    plain = bag(analyses.running_record(spark, folder))
-    spark.conf.set(analyses.SPLIT_GROUPS, "true")
-    try:
-        plan = analyses.running_record(spark, folder)._jdf.queryExecution().executedPlan().toString()
-        assert "rangepartitioning" in plan or "Scan ExistingRDD" in plan or "LogicalRDD" in plan
-        assert bag(analyses.running_record(spark, folder)) == plain
-    finally:
-        spark.conf.unset(analyses.SPLIT_GROUPS)
+    fact = read_fact(spark, tables(scale))
+    for name in ("running_record", "form_over_time", "current_streak", "postponed_games"):
+        assert bag(getattr(analyses, name)(spark, tables(scale))) == bag(getattr(sequences, name)(fact)), name
