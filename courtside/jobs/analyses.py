@@ -205,3 +205,7 @@ def regression_risk_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_vs_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.rating_vs_record(read_fact(spark, tables_dir))
+
+
+def rest_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return league.rest_advantage(read_fact(spark, tables_dir))

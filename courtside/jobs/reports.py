@@ -99,3 +99,7 @@ def reconcile_reports_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def competition_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.competition_balance(read_landed_reports(spark, tables_dir))
+
+
+def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.score_corrections(read_landed_reports(spark, tables_dir))

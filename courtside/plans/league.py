@@ -7,10 +7,10 @@ between already-aggregated tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.functions import pct1
+from courtside.functions import pct, pct1
 from courtside.operators.ranking import value_ranks
 from courtside.operators.tally import CLOSE_MARGIN, TEAM, TEAM_SEASON, tally
 
@@ -421,3 +421,66 @@ def approx_median_points_by_team(fact: DataFrame) -> DataFrame:
         .orderBy("team_code")
     )
 
+
+
+def rest_advantage(fact: DataFrame) -> DataFrame:
+    """Home results by how many more days the home club has rested than its guest.
+
+    Rest runs from the club's latest earlier game of the season; home rows
+    where either club has none are left out. Earlier games are looked up per
+    club on its distinct game dates, so repeated loads change no club's rest.
+    """
+    home = (
+        fact.where(F.col("venue") == "home")
+        .where(F.col("team_code").isNotNull() & F.col("opp_code").isNotNull() & F.col("game_date").isNotNull())
+        .groupBy("season", "team_code", "opp_code", "game_date")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum("win").alias("wins"),
+            F.sum("margin").alias("margin"),
+            F.count("margin").alias("margins"),
+        )
+    )
+    # A guest's own row of the game may be missing, so its dates come from both.
+    played = fact.where(F.col("team_code").isNotNull() & F.col("game_date").isNotNull()).select(
+        "season", F.col("team_code").alias("club"), "game_date", F.col("game_date").alias("own")
+    )
+    met = home.select("season", F.col("opp_code").alias("club"), "game_date", F.lit(None).cast("timestamp_ntz").alias("own"))
+    dates = played.unionByName(met).groupBy("season", "club", "game_date").agg(F.max("own").alias("own"))
+    before = Window.partitionBy("season", "club").orderBy("game_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = dates.select("season", "club", "game_date", F.max("own").over(before).alias("earlier"))
+
+    def of(club: str, name: str) -> DataFrame:
+        return earlier.where(F.col("earlier").isNotNull()).select(
+            "season", F.col("club").alias(club), "game_date", F.col("earlier").alias(name)
+        )
+
+    both = home.join(of("team_code", "home_last"), ["season", "team_code", "game_date"]).join(
+        of("opp_code", "away_last"), ["season", "opp_code", "game_date"]
+    )
+    totals = both.groupBy(F.date_diff("away_last", "home_last").alias("rest_edge")).agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("games", "wins", "margin", "margins")]
+    )
+    return totals.select(
+        "rest_edge",
+        "games",
+        "wins",
+        pct("wins", "games").alias("win_pct"),
+        (F.col("margin") / F.when(F.col("margins") > 0, F.col("margins"))).alias("avg_margin"),
+    )
+
+
+REST_ADVANTAGE_SQL = """
+WITH h AS (SELECT season, team_code, opp_code, game_date, win, margin FROM team_games
+           WHERE venue = 'home' AND team_code IS NOT NULL AND opp_code IS NOT NULL AND game_date IS NOT NULL),
+r AS (SELECT h.*,
+             (SELECT MAX(t.game_date) FROM team_games t
+              WHERE t.season = h.season AND t.team_code = h.team_code AND t.game_date < h.game_date) AS home_last,
+             (SELECT MAX(t.game_date) FROM team_games t
+              WHERE t.season = h.season AND t.team_code = h.opp_code AND t.game_date < h.game_date) AS away_last
+      FROM h)
+SELECT CAST(date_diff('day', CAST(home_last AS DATE), CAST(away_last AS DATE)) AS INTEGER) AS rest_edge,
+       COUNT(*) AS games, CAST(SUM(win) AS BIGINT) AS wins,
+       CAST((200 * SUM(win) + COUNT(*)) // (2 * COUNT(*)) AS BIGINT) AS win_pct, AVG(margin) AS avg_margin
+FROM r WHERE home_last IS NOT NULL AND away_last IS NOT NULL GROUP BY 1
+"""

@@ -362,3 +362,39 @@ HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM game_reports)
 STREAM_RUNNING_STANDINGS_SQL = LEAGUE_TOTALS_SQL + """
 SELECT competition, season, team_code, games, wins, losses, points_for, points_against FROM t
 """
+
+
+def score_corrections(reports: DataFrame) -> DataFrame:
+    """Games whose first published score differs from the last one, and whether
+    the outcome (home win, away win or tie) changed with it.
+
+    Pulls without both scores are passed over. The first and last pull of a game
+    are a grouped minimum and maximum, so repeats cost nothing after the map side.
+    """
+    pull = F.struct("pulled_at", score_int("local.score").alias("home"), score_int("road.score").alias("away"))
+    scored = reports.where(score_present("local.score") & score_present("road.score"))
+    ends = scored.groupBy("competition", F.col("Season").alias("season"), F.col("Gamecode").alias("gamecode")).agg(
+        F.min(pull).alias("first"), F.max(pull).alias("last")
+    )
+    changed = (F.col("first.home") != F.col("last.home")) | (F.col("first.away") != F.col("last.away"))
+    return ends.where(changed).select(
+        "competition",
+        "season",
+        "gamecode",
+        *[F.col(f"{end}.{side}").alias(f"{end}_{side}") for end in ("first", "last") for side in ("home", "away")],
+        (
+            F.signum(F.col("first.home") - F.col("first.away")) != F.signum(F.col("last.home") - F.col("last.away"))
+        ).alias("result_changed"),
+    )
+
+
+SCORE_CORRECTIONS_SQL = f"""
+WITH s AS (SELECT competition, Season AS season, Gamecode AS gamecode, pulled_at,
+                  CAST(local.score AS INTEGER) AS h, CAST(road.score AS INTEGER) AS a
+           FROM game_reports WHERE {_present_sql('local.score')} AND {_present_sql('road.score')}),
+e AS (SELECT competition, season, gamecode, arg_min(h, pulled_at) AS first_home, arg_min(a, pulled_at) AS first_away,
+             arg_max(h, pulled_at) AS last_home, arg_max(a, pulled_at) AS last_away
+      FROM s GROUP BY competition, season, gamecode)
+SELECT *, sign(first_home - first_away) <> sign(last_home - last_away) AS result_changed
+FROM e WHERE first_home <> last_home OR first_away <> last_away
+"""

@@ -122,17 +122,3 @@ LATEST_REPORT_SCHEMA = StructType(
         StructField("pulled_at", TimestampType()),
     ]
 )
-
-# League standings per competition, season and club.
-STANDINGS_SCHEMA = StructType(
-    [
-        StructField("competition", StringType()),
-        StructField("season", IntegerType()),
-        StructField("team_code", StringType()),
-        StructField("games", LongType()),
-        StructField("wins", LongType()),
-        StructField("losses", LongType()),
-        StructField("points_for", LongType()),
-        StructField("points_against", LongType()),
-    ]
-)

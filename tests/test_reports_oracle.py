@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from courtside.jobs import checks, reports, star
+from courtside.jobs import analyses, checks, reports, star
 from courtside.operators import checks as check_ops
 from courtside.operators import dims
+from courtside.plans import league
 from courtside.plans import reports as report_plans
 from tests.conftest import tables
 from tests.oracle import assert_same_rows
@@ -22,6 +23,8 @@ CASES = [
     (reports.report_landing_lag, report_plans.REPORT_LANDING_LAG_SQL),
     (reports.reconcile_reports_to_fact, report_plans.RECONCILE_REPORTS_TO_FACT_SQL),
     (reports.competition_balance, report_plans.COMPETITION_BALANCE_SQL),
+    (reports.score_corrections, report_plans.SCORE_CORRECTIONS_SQL),
+    (analyses.rest_advantage, league.REST_ADVANTAGE_SQL),
     (star.team_aliases, dims.TEAM_ALIASES_SQL),
     (star.team_dimension, dims.TEAM_DIMENSION_SQL),
     (star.season_dimension, dims.SEASON_DIMENSION_SQL),
