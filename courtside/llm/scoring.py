@@ -3,10 +3,10 @@
 The model is the corpus itself: a table of word counts and a table of counts of
 word pairs. A word scores the share of its context's occurrences that it
 follows, or, where no other document has the pair, 0.4 times its own share of
-all words. The most frequent words form the vocabulary, small enough to go
-to every task; all other words count as one unknown word. Pair counts are
-partitioned by pair and joined to the pairs of each document, whose logarithms
-are then summed.
+all words. Every word has its own count. Pair counts are partitioned by pair and
+joined to the pairs of each document, whose logarithms are then summed. The counts
+of the most frequent words go to every task, so that no word has many rows in the
+join that looks up the counts of all others.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from courtside.llm.features import text_bytes, word_hashes
 from courtside.llm.tokens import steps
 from courtside.sources.storage import cut_lineage
 
-# Most frequent words that are told apart, and what a pair unseen elsewhere costs.
-VOCABULARY = 50_000
+# Most frequent words whose counts every task holds, and what a pair unseen elsewhere costs.
+FREQUENT = 50_000
 BACKOFF = 0.4
 
-# Ids beside those of the vocabulary, which count from 2.
-UNKNOWN, START = 0, 1
+# Frequent words are coded by a number from 1 on, all others by their hash.
+START = 0
+CODES = 1 << 20
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -57,65 +58,93 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
 
 
 def _pairs(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """``row`` (a hash of the row), ``pair`` (context id * 2**32 + word id) and its
-    count ``n`` in the row. ``known`` holds the vocabulary's hashes, sorted."""
+    """``row`` (a hash of the row), ``pair`` (the context's code, its halves swapped,
+    XOR the word's code), its count ``n`` in the row, and ``context``, null where both
+    are frequent and the pair's upper half is the context. ``known`` holds the hashes
+    of the frequent words, sorted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.column("row").to_numpy()
             for a, b in steps(batch.column("text")):
                 data, offsets = text_bytes(batch.column("text").slice(a, b - a))
-                hashes, starts = word_hashes(data)
-                if not len(hashes) or not len(known):
+                word, starts = word_hashes(data)
+                if not len(word):
                     continue
                 text = np.searchsorted(offsets, starts, side="right") - 1
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                word = np.where(known[at] == hashes, at + 2, UNKNOWN)
-                context = np.where(np.diff(text, prepend=-1) > 0, START, np.roll(word, 1))
-                # One number for text and pair: ids stay below 2**20, texts in a step below 2**23.
-                both, n = np.unique(text << 40 | context << 20 | word, return_counts=True)
-                pair = (both >> 20 & 0xFFFFF) << 32 | both & 0xFFFFF
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+                    word = np.where(known[at] == word, (at + 1).astype(np.uint64), word)
+                context = np.where(np.diff(text, prepend=-1) > 0, np.uint64(START), np.roll(word, 1))
+                pair = (context << np.uint64(32) | context >> np.uint64(32)) ^ word
+                order = np.lexsort((pair, text))
+                text, pair = text[order], pair[order]
+                first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])))
+                n = np.diff(np.append(first, len(pair)))
+                context, word = context[order[first]], word[order[first]]
+                frequent = (context < CODES) & (word < CODES)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[a:b][both >> 40]), pa.array(pair), pa.array(n, pa.int32())], names=["row", "pair", "n"]
+                    [
+                        pa.array(rows[a:b][text[first]]),
+                        pa.array(pair[first].view(np.int64)),
+                        pa.array(context.view(np.int64), mask=frequent),
+                        pa.array(n, pa.int32()),
+                    ],
+                    names=["row", "pair", "context", "n"],
                 )
 
-    return docs.select("row", "text").mapInArrow(run, "row long, pair long, n int")
+    return docs.select("row", "text").mapInArrow(run, "row long, pair long, context long, n int")
 
 
-def backoff_scores(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
+def backoff_scores(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_words, mean_log_score (natural logarithm per word) and perplexity.
 
-    Counts cover all of ``docs``; a document's own pairs are taken off the pair
-    count before it is scored. Null and empty texts have 0 words and null
+    Counts cover all words of all ``docs``; a document's own pairs are taken off the
+    pair count before it is scored. Null and empty texts have 0 words and null
     scores; exact copies support one another and so score high; repeated rows
-    score alike.
+    score alike. ``frequent`` bounds the counts sent to every task and has no
+    effect on the scores.
     """
-    if not 0 < vocabulary < 1 << 20:
-        raise ValueError("the vocabulary must have between 1 and 2**20 - 1 words")
+    if not 0 <= frequent < CODES - 1:
+        raise ValueError("there must be between 0 and 2**20 - 2 frequent words")
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
     counts = cut_lineage(word_counts(docs))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    known = _most_frequent(counts, vocabulary).toPandas()
+    known = _most_frequent(counts, frequent).toPandas()
     known["word"] = known["word"].to_numpy(np.int64).view(np.uint64)
     known = known.sort_values("word")
     n_texts = rows.where(F.col("text").rlike(r"[^ \t-\r]")).count()
-    # How often each id occurs; the start of a text is a context only.
-    n = np.concatenate([[total - known["n"].sum(), n_texts], known["n"]]).astype(float)
-    alone = np.log(BACKOFF * np.maximum(n, 1) / max(total, 1))
-    unigrams = rows.sparkSession.createDataFrame(pd.DataFrame({"id": np.arange(len(n)), "n": n, "alone": alone}))
-    contexts = F.broadcast(unigrams.select(F.col("id").alias("context"), F.col("n").alias("of_context")))
-    words = F.broadcast(unigrams.select(F.col("id").alias("word"), "alone"))
+    held = pd.DataFrame({"key": np.arange(len(known) + 1), "held": np.append(n_texts, known["n"]).astype(np.int64)})
+    held = F.broadcast(rows.sparkSession.createDataFrame(held))
     pairs = _pairs(rows, known["word"].to_numpy())
-    totals = pairs.groupBy("pair").agg(F.sum("n").alias("total"))
+    totals = pairs.groupBy("pair").agg(F.sum("n").alias("total"), F.min("context").alias("context"))
+    context = F.coalesce("context", F.shiftright("pair", 32))
+    swapped = F.shiftleft(context, 32).bitwiseOR(F.shiftrightunsigned(context, 32))
+    # A pair seen elsewhere is divided by its context's count, any other is
+    # multiplied by its word's: each needs one count only.
     elsewhere = F.col("total") - F.col("n")
+    seen = elsewhere > 0
+    sign = F.when(seen, -F.col("n")).otherwise(F.col("n"))
+    own = F.col("n") * F.when(seen, F.log(elsewhere)).otherwise(F.lit(float(np.log(BACKOFF / max(total, 1)))))
+    found = F.col("held").isNotNull()
     scored = (
-        pairs.join(totals, "pair")
-        .withColumns({"context": F.shiftright("pair", 32), "word": F.col("pair").bitwiseAND(0xFFFFFFFF)})
-        .join(contexts, "context")
-        .join(words, "word")
-        .withColumn("log_score", F.when(elsewhere > 0, F.log(elsewhere / F.col("of_context"))).otherwise(F.col("alone")))
+        pairs.drop("context")
+        .join(totals, "pair")
+        .withColumn("key", F.when(seen, context).otherwise(F.col("pair").bitwiseXOR(swapped)))
+        .join(held, "key", "left")
+        # What needs no further count is summed by row, under a key that is no word's.
+        .groupBy("row", F.when(found, F.col("row")).otherwise(F.col("key")).alias("word"), found.alias("found"))
+        .agg(
+            F.sum("n").alias("n_words"),
+            F.sum(own + F.when(found, sign * F.log("held")).otherwise(0.0)).alias("own"),
+            F.sum(F.when(found, 0).otherwise(sign)).alias("times"),
+        )
+        .join(counts, "word", "left")
         .groupBy("row")
-        .agg(F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("log_score")).alias("log_score"))
+        .agg(
+            F.sum("n_words").alias("n_words"),
+            F.sum(F.col("own") + F.when(F.col("found"), 0.0).otherwise(F.col("times") * F.log("n"))).alias("log_score"),
+        )
     )
     mean = F.col("log_score") / F.col("n_words")
     repeats = rows.groupBy("row").agg(F.count(F.lit(1)).alias("copies"))

@@ -266,6 +266,22 @@ def test_backoff_scores_by_hand(spark, docs, empty):
     assert scoring.backoff_scores(docs).count() == docs.count() and scoring.backoff_scores(empty).isEmpty()
 
 
+def test_every_word_keeps_its_own_count(spark):
+    texts = ["a b a c", "a b d e", "f g a b", "h h i", "d e i b", "h i a"]
+    words = [t.split() for t in texts]
+    pairs = [list(zip(["", *w], w)) for w in words]
+    every, total = sum(pairs, []), sum(map(len, words))
+    alone = {w: sum(w == v for _, v in every) for _, w in every} | {"": len(texts)}
+    want = {}
+    for k, own in enumerate(pairs):
+        others = [every.count(p) - own.count(p) for p in own]
+        logs = [np.log(n / alone[c] if n else 0.4 * alone[w] / total) for n, (c, w) in zip(others, own)]
+        want[k] = pytest.approx(np.mean(logs))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    for frequent in (0, 1, 3, 100):
+        assert {r.doc_id: r.mean_log_score for r in scoring.backoff_scores(table, frequent).collect()} == want
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     mit, gpl = licenses.TEMPLATES["MIT"], licenses.TEMPLATES["GPL-3.0"]
     files = [
