@@ -198,8 +198,8 @@ def close_links(prints: DataFrame, most: int) -> DataFrame:
 
     places = prints.select("bits").distinct().mapInArrow(spread, "place long, bits long")
     anchor = F.shiftright("place", 1)
-    # An anchor with very many fingerprints at home is served by several tasks:
-    # each takes a part of those at home and all that visit.
+    # An anchor with very many fingerprints at home is served by several tasks: each
+    # takes a part of those at home, and all others, at home or not, visit it.
     busy = (
         places.where(F.col("place").bitwiseAND(1) == 0)
         .groupBy(anchor.alias("anchor"))
@@ -207,19 +207,13 @@ def close_links(prints: DataFrame, most: int) -> DataFrame:
         .where(F.col("count") > HOMES_PER_TASK)
         .select("anchor", F.ceil(F.col("count") / HOMES_PER_TASK).cast("int").alias("parts"))
     )
-    own_part = F.array(F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int"))
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    at_home = F.col("place").bitwiseAND(1) == 0
+    own_part = F.pmod(F.xxhash64("bits"), F.col("parts"))
     dealt = (
         places.withColumn("anchor", anchor)
         .join(busy, "anchor", "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
-        .select(
-            "anchor",
-            "place",
-            "bits",
-            F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).when(at_home, own_part).otherwise(every_part)).alias("part"),
-        )
+        .select("anchor", "place", "bits", own_part.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+        .withColumn("place", F.when(F.col("part") == F.col("own"), F.col("place")).otherwise(F.col("place").bitwiseOR(F.lit(1))))
     )
     return (
         dealt.select(((F.col("anchor") * 4099) + F.col("part")).alias("anchor"), "place", "bits")

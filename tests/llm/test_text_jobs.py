@@ -170,6 +170,19 @@ def test_no_link_within_four_bits_is_missed(spark, crowd, monkeypatch):
     assert len(set(zip(label, want))) == len(set(label)) == len(set(want))
 
 
+def test_pairs_at_home_with_a_busy_anchor_are_linked(spark, monkeypatch):
+    """All share 30 bits and so one anchor; each has one close partner and no other neighbour."""
+    monkeypatch.setattr(simhash, "HOMES_PER_TASK", 20)
+    rng = random.Random(8)
+    pairs = set()
+    for _ in range(100):
+        a = rng.getrandbits(34) << 30 | 0x2AF31C05
+        b = a ^ sum(1 << k for k in (*rng.sample(range(30, 40), 2), rng.randrange(40, 50), rng.randrange(50, 60)))
+        pairs.add(tuple(sorted(int(np.uint64(x).view(np.int64)) for x in (a, b))))
+    prints = spark.createDataFrame([(x,) for pair in pairs for x in pair], "bits LONG")
+    assert {tuple(sorted(link)) for link in simhash.close_links(prints, 4).collect()} == pairs
+
+
 def test_contamination_equals_brute_force(spark, docs, empty):
     source = [r.text for r in docs.where("doc_id < 3").collect()]
     items = [(1, source[0][20:200]), (2, " ".join(source[1].split()[5:8])), (2, "x y"), (3, None), (4, ""), (None, source[2][:150])]
