@@ -1,9 +1,10 @@
 """Licences of files, from their own statements or from the directories above.
 
-Every line of a file is compared with the wording of known licences by the cosine
-of their term weights (term count times inverse document frequency), and so is
-the whole text of a licence file. A file without a statement of its own takes
-the licence of the licence file in the nearest directory above it.
+Lines of a file, lines that follow each other and whole paragraphs are compared with
+the wordings of known licences by the cosine of their term weights (term count times
+inverse document frequency), and so is the whole text of a licence file. A file
+without a statement of its own takes the licence of the licence file in the nearest
+directory above it.
 """
 
 from __future__ import annotations
@@ -20,22 +21,88 @@ from courtside.llm.features import MARKS, summed_table, text_bytes, word_hashes
 from courtside.llm.tokens import steps
 from courtside.sources.storage import cut_lineage
 
-# Short statements by which public licences are named in files.
+# Wordings by which licences are named in files, a paragraph each: short statements,
+# titles, standard headers, and passages found only in the licence's full text.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
-    "proprietary": "All rights reserved. No part may be reproduced without permission.",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0.
+
+Apache License 2.0
+
+Apache License Version 2.0, January 2004 http://www.apache.org/licenses/
+
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at""",
+    "BSD-3-Clause": """Use of this source code is governed by a BSD-style license.
+
+BSD 3-Clause License
+
+Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.
+
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "CC-BY-4.0": """Licensed under CC BY 4.0. Creative Commons Attribution 4.0 International License.
+
+Licensed under CC BY 4.0.
+
+Creative Commons Attribution 4.0 International
+
+This work is licensed under a Creative Commons Attribution 4.0 International License.""",
+    "CC-BY-NC-4.0": """Licensed under CC BY-NC 4.0.
+
+Creative Commons Attribution-NonCommercial 4.0 International
+
+This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
+    "CC-BY-SA-4.0": """Licensed under CC BY-SA 4.0.
+
+Creative Commons Attribution-ShareAlike 4.0 International
+
+This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.""",
+    "CC0-1.0": """Dedicated to the public domain under CC0 1.0 Universal.
+
+CC0 1.0 Universal""",
+    "GPL-2.0": """This work is licensed under the GNU General Public License, version 2.
+
+GNU General Public License Version 2, June 1991
+
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.""",
+    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
+
+GNU General Public License Version 3, 29 June 2007
+
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """Licensed under the GNU Lesser General Public License, version 2.1.
+
+GNU Lesser General Public License Version 2.1, February 1999
+
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0": """Licensed under the GNU Lesser General Public License, version 3.
+
+GNU Lesser General Public License Version 3, 29 June 2007
+
+This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "MIT": """Released under the MIT License.
+
+MIT License
+
+Licensed under the MIT License.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:""",
+    "MPL-1.1": """Mozilla Public License Version 1.1
+
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.
+
+Mozilla Public License Version 2.0
+
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "proprietary": """All rights reserved. No part may be reproduced without permission.
+
+All rights reserved.""",
 }
 
+# Stands beside many licences in copyright notices, and counts only where none is stated.
+RESERVED = "proprietary"
+
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 NEWLINE = 10
 
@@ -45,17 +112,27 @@ def _terms(text: str) -> np.ndarray:
 
 
 class _Weights:
-    """Weighted templates over the terms they use; other terms weigh like the rarest."""
+    """Weighted wordings over the terms they use; other terms weigh like the rarest.
 
-    def __init__(self, templates: Mapping[str, str], vocabulary: np.ndarray, found: np.ndarray, texts: float):
-        self.names, self.vocabulary = list(templates), vocabulary
+    ``telling`` marks terms of which any text with a cosine of ``least`` has one."""
+
+    def __init__(self, templates: Mapping[str, str], vocabulary: np.ndarray, found: np.ndarray, texts: float, least: float):
+        wordings = [(name, part) for name, text in templates.items() for part in text.split("\n\n")]
+        self.names, self.vocabulary = [name for name, _ in wordings], vocabulary
         self.rarity = np.log((texts + 1) / (found + 1)) + 1
         self.other = float(np.log(texts + 1) + 1)
-        self.matrix = np.zeros((len(vocabulary) + 1, len(templates)))
-        for k, text in enumerate(templates.values()):
+        self.matrix = np.zeros((len(vocabulary) + 1, len(wordings)))
+        for k, (_, text) in enumerate(wordings):
             np.add.at(self.matrix[:, k], np.searchsorted(vocabulary, _terms(text)), 1)
         self.matrix[:-1] *= self.rarity[:, None]
         self.matrix /= np.linalg.norm(self.matrix, axis=0)
+        # A text's cosine is at most the length of the wording's part that it shares:
+        # the rarest terms are taken until the others alone are too short.
+        self.telling = np.zeros(len(vocabulary) + 1, dtype=bool)
+        rarest = np.argsort(-self.rarity, kind="stable")
+        for shares in self.matrix[rarest].T ** 2:
+            before = np.cumsum(shares) - shares
+            self.telling[rarest[(shares > 0) & (before <= 1 - least**2 + 1e-9)]] = True
 
     def places(self, terms: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
@@ -70,6 +147,22 @@ class _Weights:
         return min(1.0, float(cosines.max())), int(cosines.argmax())
 
 
+def _runs(telling: np.ndarray, block: np.ndarray) -> set[tuple[int, int]]:
+    """Runs of lines (from, to) to compare: up to three lines around each telling
+    one, its whole block, and the block from its first telling line to its last."""
+    runs: set[tuple[int, int]] = set()
+    lines = np.flatnonzero(telling)
+    starts, ends = (np.searchsorted(block, block[lines], side=side) for side in ("left", "right"))
+    for k, start, end in zip(lines.tolist(), starts.tolist(), ends.tolist()):
+        runs |= {(max(start, k - a), min(end, k + b)) for a, b in ((0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (2, 1))}
+    if len(lines):
+        first = np.flatnonzero(np.diff(starts, prepend=-1))
+        last = np.append(first[1:], len(lines)) - 1
+        runs |= set(zip(starts[first].tolist(), ends[first].tolist()))
+        runs |= set(zip(lines[first].tolist(), (lines[last] + 1).tolist()))
+    return runs
+
+
 def _statements(texts: pa.Array, whole: np.ndarray, weights: _Weights, least: float) -> Iterator[tuple[int, str, float]]:
     """(row, licence, cosine) of each text's best statement of at least ``least``.
     Where ``whole`` holds, the text as a whole counts as a statement too."""
@@ -79,25 +172,32 @@ def _statements(texts: pa.Array, whole: np.ndarray, weights: _Weights, least: fl
         return
     line = np.cumsum(data == NEWLINE)[starts]
     first = np.flatnonzero(np.diff(line, prepend=-1))
-    ends = np.append(first[1:], len(terms))
-    # A line's cosine can't exceed the share of its terms that a template has by
-    # much; lines with few of them are passed over at once.
-    known = np.add.reduceat(weights.places(terms) < len(weights.vocabulary), first, dtype=np.int64)
+    edges = np.append(first, len(terms))
+    places = weights.places(terms)
+    known = np.append(0, np.cumsum(places < len(weights.vocabulary)))
+    block = np.cumsum(np.diff(line[first], prepend=-1) > 1)  # texts are some line ends apart
     text = np.searchsorted(offsets, starts, side="right") - 1
-    best: dict[int, tuple[float, int]] = {}
-    for k in np.flatnonzero(known >= least**2 * (ends - first) / 4):
-        if known[k] > 1:
-            row = int(text[first[k]])
-            best[row] = max(best.get(row, (0.0, 0)), weights.best(terms[first[k] : ends[k]]))
+    best: dict[int, tuple[bool, float, int]] = {}
+
+    def compare(row: int, a: int, b: int) -> None:
+        cosine, k = weights.best(terms[a:b])
+        if cosine >= least:
+            best[row] = max(best.get(row, (False, 0.0, 0)), (weights.names[k] != RESERVED, cosine, k))
+
+    for a, b in _runs(np.logical_or.reduceat(weights.telling[places], first), block):
+        if known[edges[b]] - known[edges[a]] > 1:
+            compare(int(text[edges[a]]), edges[a], edges[b])
     for row in np.flatnonzero(whole):
-        own = terms[np.searchsorted(text, row) : np.searchsorted(text, row, side="right")]
-        if len(own):
-            best[int(row)] = max(best.get(int(row), (0.0, 0)), weights.best(own))
-    yield from ((row, weights.names[k], cosine) for row, (cosine, k) in best.items() if cosine >= least)
+        a, b = np.searchsorted(text, row), np.searchsorted(text, row, side="right")
+        if b > a:
+            compare(int(row), a, b)
+    yield from ((row, weights.names[k], cosine) for row, (_, cosine, k) in best.items())
 
 
 def own_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
-    """path, license and score of every file (path, text) with a statement of its own."""
+    """path, license and score of every file (path, text) with a statement of its own.
+
+    ``templates`` has the wordings of each licence, separated by empty lines."""
     vocabulary = np.unique(np.concatenate([_terms(t) for t in templates.values()]))
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -111,7 +211,7 @@ def own_licenses(files: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
             table[-1] += b - a
 
     found = summed_table(files.select("text"), len(vocabulary) + 1, add)
-    weights = _Weights(templates, vocabulary, found[:-1], found[-1])
+    weights = _Weights(templates, vocabulary, found[:-1], found[-1], least)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -307,6 +307,19 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     assert got[None] == (None, None)
 
 
+def test_licences_are_known_by_titles_headers_and_reservations(spark):
+    files = {
+        "a": ("some words\nAll rights reserved.", "proprietary"),
+        "b": ("MIT License\n\nCopyright (c) 2020 A. Nobody", "MIT"),
+        "c": ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+              "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n#\nx = 1", "GPL-3.0"),
+        "d": ("All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.", "BSD-3-Clause"),
+        "e": ("The rights of others\nare reserved for another day of work", None),
+    }
+    table = spark.createDataFrame([(path, text) for path, (text, _) in files.items()], "path STRING, text STRING")
+    assert {r.path: r.license for r in licenses.scan_licenses(table).collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_every_stage_keeps_rows_whole(spark, docs, empty, scratch):
     spark.createDataFrame([(1, sentences(5, 30))], "item_id LONG, text STRING").write.parquet(f"{scratch}/benchmark.parquet")
     spark.createDataFrame([(1, 0)], "doc_id LONG, toxic INT").write.parquet(f"{scratch}/labels.parquet")
