@@ -149,13 +149,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.3) -> DataFrame:
-    """The rows of ``docs``, whole, in which one language has a share of ``least`` or more."""
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, whole, for which ``identify`` names a language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, scores = _predict(batch.column(text_at), model)
-            yield batch.filter(pa.array(scores >= least))
+            names, _ = _predict(batch.column(text_at), model)
+            yield batch.filter(pa.array([name != UNKNOWN for name in names], pa.bool_()))
 
     text_at = docs.columns.index("text")
     return docs.mapInArrow(run, docs.schema)

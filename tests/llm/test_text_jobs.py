@@ -247,6 +247,21 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.identify(empty, model).isEmpty()
 
 
+def one_letter_model(words: str, fits: list[list[float]]) -> language.LanguageModel:
+    """A model in which each of ``words`` has the given log-probability in each language.
+    Words stand two spaces apart, as a gram of three letters reaches over one."""
+    shares = np.full((1 << language.BITS, len(fits[0])), -9.0, dtype=np.float32)
+    shares[language._word_grams(pa.array(["  ".join(words)]))[0]] = fits
+    return language.LanguageModel(tuple(f"l{k}" for k in range(len(fits[0]))), shares)
+
+
+def test_texts_in_many_languages_are_kept(spark):
+    model = one_letter_model("abcde", (9 * np.eye(5) - 9).tolist())
+    table = spark.createDataFrame([(1, "  ".join("abcde" * 40)), (2, "12 %"), (3, None)], "doc_id LONG, text STRING")
+    assert {r.doc_id for r in language.identify(table, model).where("lang_pred != 'und'").collect()} == {1}
+    assert [r.doc_id for r in language.with_known_language(table, model).collect()] == [1]
+
+
 def test_classifiers_learn_from_labels(spark, docs, empty):
     rng = random.Random(4)
     rows, labels = [], []
