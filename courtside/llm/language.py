@@ -104,8 +104,6 @@ def mixtures(texts: pa.Array, model: LanguageModel) -> np.ndarray:
         share, reached = _mix(likely, words_from, sizes, (rank < k).astype(float)) if k < n else (full, all_reached)
         reached = reached - 0.5 * k * np.log(sizes + 1)
         better = reached > best
-        if not better.any():
-            break
         best = np.where(better, reached, best)
         chosen[better] = share[better]
     shares[text[words_from]] = chosen

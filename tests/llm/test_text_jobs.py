@@ -255,6 +255,12 @@ def one_letter_model(words: str, fits: list[list[float]]) -> language.LanguageMo
     return language.LanguageModel(tuple(f"l{k}" for k in range(len(fits[0]))), shares)
 
 
+def test_a_third_language_is_found_behind_two_that_are_alike():
+    model = one_letter_model("ab", [[0, 0, -5], [-5, -5, 0]])
+    shares = language.mixtures(pa.array(["  ".join("aaaaaaabbb" * 40)]), model)
+    assert shares[0, 2] == pytest.approx(0.3, abs=0.05)
+
+
 def test_texts_in_many_languages_are_kept(spark):
     model = one_letter_model("abcde", (9 * np.eye(5) - 9).tolist())
     table = spark.createDataFrame([(1, "  ".join("abcde" * 40)), (2, "12 %"), (3, None)], "doc_id LONG, text STRING")
