@@ -1,8 +1,9 @@
 """Well-written documents by a small network over random-indexing word vectors.
 
-Every word has a fixed random index vector with two non-zero places. A word's
-vector is the sum of the index vectors of its neighbours over the whole corpus,
-brought to length one, so words used alike have similar vectors. A document is
+Words are hashed into 16,384 buckets, and those of a bucket share their vectors. Each
+has a fixed random index vector with two non-zero places. A word's vector is the sum
+of the index vectors of its neighbours over the whole corpus, brought to length one,
+so words used alike have similar vectors. A document is
 the mean and the spread of its words' vectors; a network with one hidden layer,
 trained on labelled documents, turns that into a probability, calibrated with a
 temperature on documents kept out of the training.
