@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm import decontamination, language, packing, quality, scoring, search, simhash, token_files, toxicity
+from courtside.llm import (
+    clustering,
+    decontamination,
+    language,
+    minhash,
+    negatives,
+    packing,
+    quality,
+    scoring,
+    search,
+    simhash,
+    token_files,
+    toxicity,
+)
 from courtside.llm.tokens import read_tokenizer
 from courtside.sources.storage import job_dir
 
@@ -42,6 +55,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.component_ids(_table(spark, tables_dir, "documents"), shingle=4, most=4)
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with at least 80 % of their word pairs in common."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=2, percent=80)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in training sequences of 4096 ids."""
     return packing.pack(_table(spark, tables_dir, "documents"), _tokenizer(), PACKED_END_ID, 4096)
@@ -85,6 +103,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.highest_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh vector first moves to the
+    next of ten labels, so that close vectors with another label exist."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the vectors after ten rounds, started from those whose id has
+    the smallest digest."""
+    start = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    found = clustering.clusters(_table(spark, tables_dir, "embeddings"), k=8, rounds=10, order=start)
+    centroid = F.concat_ws(",", F.col("centroid").cast("array<string>")).cast("binary")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document lies in 13-word passages of benchmark items."""
     found = decontamination.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
