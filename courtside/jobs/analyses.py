@@ -7,22 +7,12 @@ lazy result. Parameters keep their documented defaults.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtside.plans import dashboard, league, models, ratings, seasons, sequences
 from courtside.sources.tables import read_dim_team, read_fact
 
 
-def _by_club_season(question: Callable[..., DataFrame], fact: DataFrame) -> DataFrame:
-    """``question`` over every club-season. Rows without a club code form one
-    group per season that no schedule bounds, so these are split across tasks."""
-    coded = F.col("team_code").isNotNull()
-    return question(fact.where(coded)).unionByName(question(fact.where(~coded), split_groups=True))
-
-
 def win_pct_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasons.win_pct_by_season(read_fact(spark, tables_dir))
 
@@ -72,31 +62,31 @@ def season_over_season_change(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rolling_form(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.rolling_form, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.rolling_form, read_fact(spark, tables_dir))
 
 
 def form_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.form_over_time, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.form_over_time, read_fact(spark, tables_dir))
 
 
 def running_record(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.running_record, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.running_record, read_fact(spark, tables_dir))
 
 
 def margin_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.margin_swings, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.margin_swings, read_fact(spark, tables_dir))
 
 
 def longest_win_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.longest_win_streak, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.longest_win_streak, read_fact(spark, tables_dir))
 
 
 def current_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.current_streak, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.current_streak, read_fact(spark, tables_dir))
 
 
 def postponed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _by_club_season(sequences.postponed_games, read_fact(spark, tables_dir))
+    return sequences.by_club_season(sequences.postponed_games, read_fact(spark, tables_dir))
 
 
 def standings_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import latest, reshape
-from courtside.plans import reports
+from courtside.plans import forecast, history, reports
 from courtside.sources.sinks import write_parquet
 from courtside.sources.storage import job_dir
 from courtside.sources.tables import (
@@ -103,3 +103,13 @@ def competition_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.score_corrections(read_landed_reports(spark, tables_dir))
+
+
+def season_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the season of 2024 may end for every club."""
+    return forecast.season_forecast(read_landed_reports(spark, tables_dir))
+
+
+def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the fact's rows, with the time each was valid."""
+    return history.fact_history(read_landed_reports(spark, tables_dir))

@@ -13,11 +13,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from courtside.operators import checks as check_ops
 from courtside.operators import dims, latest, reshape
-from courtside.plans import dashboard, seasons, sequences
-from courtside.plans.star import integrity_checks, read_written_fact, write_star
+from courtside.plans import dashboard, repair, seasons, sequences
+from courtside.plans.star import integrity_checks, write_star
 from courtside.schemas import CHECK_RESULT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
-from courtside.sources import sinks
-from courtside.sources.storage import cut_lineage, is_complete, job_dir, source_key
+from courtside.sources import sinks, snapshots
+from courtside.sources.storage import cut_lineage, job_dir, source_key, stored_bytes
 from courtside.sources.workers import run_together
 from courtside.sources.tables import (
     read_dim_season,
@@ -25,8 +25,12 @@ from courtside.sources.tables import (
     read_fact,
     read_landed_flat_reports,
     read_landed_reports,
+    table_path,
 )
 
+# Tables of the snapshot folders.
+FACT, QUARANTINE = "fact_team_game", "quarantine"
+
 COUNT_SCHEMA = StructType([StructField("name", StringType()), StructField("rows", LongType())])
 
 
@@ -143,7 +147,9 @@ def save_star_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the fact as catalog table ``fact_team_game`` partitioned by season and
     bucketed by team code, and the dimensions beside it; rows per season."""
     star = _loaded_star(spark, tables_dir)
-    names = sinks.save_star_tables(star, job_dir(spark, "save_star_tables", tables_dir))
+    size = stored_bytes(spark, table_path(tables_dir, "team_games"))
+    buckets = sinks.buckets_for(size, len(sinks.distinct_values(star["fact_team_game"], "season")))
+    names = sinks.save_star_tables(star, job_dir(spark, "save_star_tables", tables_dir), buckets)
     fact = spark.table(names["fact_team_game"])
     return fact.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -158,9 +164,9 @@ def analysis_suite(fact: DataFrame, dim_team: DataFrame) -> dict[str, DataFrame]
         "points_for_against": seasons.points_for_against(fact, dim_team),
         "venue_splits": seasons.venue_splits(fact),
         "season_standings": seasons.season_standings(fact),
-        "rolling_form": sequences.rolling_form(fact),
-        "running_record": sequences.running_record(fact),
-        "margin_swings": sequences.margin_swings(fact),
+        "rolling_form": sequences.by_club_season(sequences.rolling_form, fact),
+        "running_record": sequences.by_club_season(sequences.running_record, fact),
+        "margin_swings": sequences.by_club_season(sequences.margin_swings, fact),
         "season_vs_baseline": seasons.season_vs_baseline(fact),
         "home_edge": seasons.home_edge(fact),
         "clutch_performance": seasons.clutch_performance(fact),
@@ -188,17 +194,23 @@ def run_analysis_suite(spark: SparkSession, tables_dir: str, parallel: int = 4)
     return _counts(spark, counts, "query_name", "rows")
 
 
+def dashboard_datasets(fact: DataFrame) -> dict[str, DataFrame]:
+    """The datasets behind the dashboard's four views."""
+    return {
+        "leaderboard": dashboard.leaderboard(fact),
+        "home_vs_away": dashboard.home_vs_away(fact),
+        "form_over_time": sequences.by_club_season(sequences.form_over_time, fact),
+        "strength_vs_luck": dashboard.strength_vs_luck(fact),
+    }
+
+
 def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the four dashboard datasets as catalog tables of their names,
     replacing earlier versions; rows of each."""
     fact = read_fact(spark, tables_dir)
     folder = job_dir(spark, "publish_dashboard_tables", tables_dir)
-    datasets = {
-        "leaderboard": dashboard.leaderboard(fact),
-        "home_vs_away": dashboard.home_vs_away(fact),
-        "form_over_time": sequences.form_over_time(fact),
-        "strength_vs_luck": dashboard.strength_vs_luck(fact),
-    }
+    datasets = dashboard_datasets(fact)
+
     def save(item):
         name, df = item
         observed, obs = sinks.counted(df)
@@ -212,33 +224,40 @@ def publish_dashboard_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- partial reloads and merges -----------------------------------------------------------
 
+
+def _store_sides(rows: DataFrame, folder: str) -> snapshots.Tables:
+    """Write team rows with a ``reason`` in one pass, as parts of the fact by season and
+    as the quarantine."""
+    part = F.when(F.col("reason").isNull(), F.col("season").cast("string")).otherwise(QUARANTINE)
+    parts = snapshots.store(rows, folder, FACT, part)
+    return {
+        FACT: snapshots.select_parts(parts, [QUARANTINE], inside=False),
+        QUARANTINE: snapshots.select_parts(parts, [QUARANTINE]),
+    }
+
+
 def reload_seasons(
     spark: SparkSession, tables_dir: str, seasons_to_load=(2023, 2024), folder: str | None = None
 ) -> DataFrame:
     """Rebuild the fact for the chosen seasons from landed reports and replace only
-    those season partitions of the fact table (which starts as ``team_games``).
+    those seasons of the fact table (which starts as ``team_games``).
 
-    The rebuilt rows are staged to files first, then each chosen season's
-    partition is overwritten from the stage; other seasons are untouched. A
-    rerun, or a restart after a stop, repeats the same steps and gives the
-    same table. ``folder`` holds the fact table (the job's own folder by
-    default).
+    The table lives in the snapshot folder ``folder`` (the job's own by default): the
+    new seasons are written beside the old files and then take their place in one
+    step, so a stop at any point leaves the last version whole. Other seasons keep
+    their files. Rows without a valid date go to the table ``quarantine``.
     """
     folder = folder or job_dir(spark, "reload_seasons", tables_dir)
     chosen = [int(s) for s in seasons_to_load]
-    table_path = f"{folder}/table"
-    table = f"reload_fact_{source_key(folder)}"
-    if not spark.catalog.tableExists(table) and not is_complete(spark, table_path):
-        sinks.write_parquet(read_fact(spark, tables_dir), table_path, partition_by="season")
-    sinks.ensure_partitioned_table(spark, table, table_path, FACT_SCHEMA, "season")
-    reports = read_landed_reports(spark, tables_dir, seasons=chosen)
-    games = reshape.normalize_reports(reports)
-    stage = f"{folder}/stage"
-    sinks.write_parquet(reshape.fact_from_games(games), stage, partition_by="season")
-    sinks.write_parquet(reshape.quarantine_from_games(games), f"{folder}/quarantine")
-    staged = read_written_fact(spark, stage)
-    sinks.replace_partitions(spark, staged, table, table_path, "season", chosen)
-    counts = spark.table(table).where(F.col("season").isin(chosen)).groupBy("season").count().collect()
+    version = snapshots.newest_version(spark, folder)
+    if not version:
+        first = snapshots.store(read_fact(spark, tables_dir), folder, FACT, F.col("season"))
+        version = snapshots.publish(spark, folder, {FACT: first}, 0)
+    games = reshape.normalize_reports(read_landed_reports(spark, tables_dir, seasons=chosen))
+    made = _store_sides(reshape.sides_with_reason(games), folder)
+    others = snapshots.select_parts(snapshots.tables_of(spark, folder, version)[FACT], chosen, inside=False)
+    snapshots.publish(spark, folder, made | {FACT: others | made[FACT]}, version)
+    counts = snapshots.open_parts(spark, made[FACT], FACT_SCHEMA).groupBy("season").count().collect()
     found = {int(r["season"]): int(r["count"]) for r in counts}
     rows = [(s, found.get(s, 0)) for s in chosen]
     return spark.createDataFrame(rows, "season INT, rows_written BIGINT")
@@ -250,32 +269,64 @@ def upsert_fact_from_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     A game is keyed by competition, season and gamecode, and each of its rows
     by that key and the venue. Rows of every game present in the reports are
     replaced by the game's latest version, and removed when the latest is
-    unplayed; other rows stay. Only the seasons the reports cover are
-    merged: their rows are staged to files, then those partitions are
-    overwritten, so other seasons are not rewritten and a rerun gives the
-    same table. Rows without a valid date go to the job's ``quarantine`` folder.
-    Returns the fact columns of the merged table.
+    unplayed; other rows stay. Only the seasons the reports cover are written,
+    once, and take the place of the old ones in one step, so a stop at any point
+    loses nothing and a rerun gives the same table. Rows without a valid date go to
+    the table ``quarantine``. Returns the fact columns of the merged table.
     """
     folder = job_dir(spark, "upsert_fact_from_reports", tables_dir)
     keyed_schema = StructType(FACT_SCHEMA.fields + [StructField("competition", StringType())])
-    table = f"upsert_fact_{source_key(tables_dir)}"
-    table_path = f"{folder}/table"
-    sinks.ensure_partitioned_table(spark, table, table_path, keyed_schema, "season")
-    # Written once: seasons, keys, fact rows and quarantine all come from it.
+    version = snapshots.newest_version(spark, folder)
+    held = snapshots.tables_of(spark, folder, version).get(FACT, {})
+    # Written once: seasons, keys and team rows all come from it.
     newest = cut_lineage(latest.latest_report_per_game(read_landed_reports(spark, tables_dir)))
     touched = sinks.distinct_values(newest, "season")
-    reports = latest.latest_as_reports(newest)
-    fresh = reshape.fact_from_reports(reports, keep=["competition"])
-    sinks.write_parquet(reshape.quarantine_from_games(reshape.normalize_reports(reports)), f"{folder}/quarantine")
-    keys = newest.select("competition", "season", "gamecode").distinct()
-    current = spark.table(table).where(F.col("season").isin(touched))
-    kept = current.join(keys, ["competition", "season", "gamecode"], "left_anti")
-    merged = kept.select(*FACT_COLUMNS, "competition").unionByName(fresh)
-    stage = f"{folder}/stage"
-    sinks.write_parquet(merged, stage, partition_by="season")
-    staged = spark.read.schema(keyed_schema).parquet(stage)
-    sinks.replace_partitions(spark, staged, table, table_path, "season", touched)
-    return spark.table(table).select(*FACT_COLUMNS)
+    fresh = reshape.sides_with_reason(latest.latest_as_games(newest), keep=["competition"])
+    current = snapshots.open_parts(spark, snapshots.select_parts(held, touched), keyed_schema)
+    kept = current.join(newest.select("competition", "season", "gamecode"), ["competition", "season", "gamecode"], "left_anti")
+    made = _store_sides(kept.unionByName(fresh, allowMissingColumns=True), folder)
+    tables = made | {FACT: snapshots.select_parts(held, touched, inside=False) | made[FACT]}
+    snapshots.publish(spark, folder, tables, version)
+    return snapshots.read(spark, folder, FACT, keyed_schema).select(*FACT_COLUMNS)
+
+
+# --- whole stars published in one step ----------------------------------------------------
+
+
+def repair_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the loaded star repaired, as the job's next snapshot, with the rows of
+    incomplete games in the table ``quarantine``; returns the repaired fact."""
+    folder = job_dir(spark, "repair_star", tables_dir)
+    version = snapshots.newest_version(spark, folder)
+    star = _loaded_star(spark, tables_dir)
+    made = _store_sides(repair.sides_by_completeness(star["fact_team_game"]), folder)
+    fact = snapshots.open_parts(spark, made[FACT], FACT_SCHEMA)
+    made["dim_team"] = snapshots.store(repair.complete_team_dimension(star["dim_team"], fact), folder, "dim_team")
+    made["dim_season"] = snapshots.store(repair.complete_season_dimension(star["dim_season"], fact), folder, "dim_season")
+    snapshots.publish(spark, folder, made, version)
+    return snapshots.read(spark, folder, FACT, FACT_SCHEMA)
+
+
+def refresh_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn all landed reports, nested and flat, into the star and the four dashboard
+    datasets, and publish them together; returns the published leaderboard.
+
+    Each game counts as last reported, and games of the two sources stay apart. Rows
+    without a valid date and games with one scored side go to the table ``quarantine``.
+    Everything is written to new files first. One version file then switches readers
+    to all of it, so a stop at any point leaves the previous tables whole.
+    """
+    folder = job_dir(spark, "refresh_dashboard", tables_dir)
+    version = snapshots.newest_version(spark, folder)
+    nested = latest.latest_report_per_game(read_landed_reports(spark, tables_dir))
+    flat = latest.latest_report_per_flat_game(read_landed_flat_reports(spark, tables_dir))
+    games = latest.latest_as_games(nested.unionByName(flat))
+    made = _store_sides(reshape.sides_with_reason(games, keep=["competition"], whole_games=True), folder)
+    fact = snapshots.open_parts(spark, made[FACT], FACT_SCHEMA)
+    tables = {"dim_team": dims.team_dimension(fact), "dim_season": dims.season_dimension(fact)} | dashboard_datasets(fact)
+    parts = run_together(lambda item: snapshots.store(item[1], folder, item[0]), tables.items())
+    snapshots.publish(spark, folder, made | dict(zip(tables, parts)), version)
+    return snapshots.read(spark, folder, "leaderboard", tables["leaderboard"].schema)
 
 
 # DuckDB statements of the row counts the writing jobs return.
@@ -343,3 +394,27 @@ FROM (VALUES (2023), (2024)) AS s(season)
 LEFT JOIN ({reshape.FACT_FROM_REPORTS_SQL.strip()}) AS f ON f.season = s.season
 GROUP BY s.season
 """
+
+# The leaderboard over all landed reports, for DuckDB.
+_NEWEST_SQL = """SELECT * FROM (
+  SELECT {score} AS hs, {other} AS aws, {names}, date,
+         ROW_NUMBER() OVER (PARTITION BY competition, Season, Gamecode ORDER BY pulled_at DESC) AS rn
+  FROM {table}) WHERE rn = 1"""
+
+REFRESH_DASHBOARD_SQL = f"""
+WITH games AS (
+  {_NEWEST_SQL.format(table="game_reports", score="local.score", other="road.score",
+    names="local.club.code AS hc, local.club.name AS hn, road.club.code AS ac, road.club.name AS an")}
+  UNION ALL
+  {_NEWEST_SQL.format(table="game_reports_flat", score="local_score", other="road_score",
+    names="local_club_code AS hc, local_club_name AS hn, road_club_code AS ac, road_club_name AS an")}),
+played AS (
+  SELECT * FROM games
+  WHERE hs IS NOT NULL AND NOT isnan(hs) AND aws IS NOT NULL AND NOT isnan(aws)
+    AND regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(date, '%Y-%m-%dT%H:%M:%S') IS NOT NULL),
+team_games AS (
+  SELECT hc AS team_code, hn AS team, CAST(hs > aws AS INTEGER) AS win FROM played
+  UNION ALL SELECT ac, an, CAST(aws > hs AS INTEGER) FROM played)
+{dashboard.LEADERBOARD_SQL.strip()}
+"""

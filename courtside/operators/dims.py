@@ -36,13 +36,14 @@ def season_dimension(fact: DataFrame) -> DataFrame:
     return seasons.select("season", season_label("season").alias("season_label"))
 
 
-def load_summary(fact: DataFrame) -> DataFrame:
+def load_summary(fact: DataFrame, rows: str | None = None) -> DataFrame:
     """One row: fact rows, distinct (team_code, team) pairs and distinct seasons.
+    If ``fact`` is counted already, column ``rows`` says how many rows each row stands for.
 
     A NULL counts as a value in the pair and season counts. One pass over the
     fact: rows are first reduced per (team_code, team, season), then counted.
     """
-    per_key = fact.groupBy("team_code", "team", "season").agg(F.count(F.lit(1)).alias("n"))
+    per_key = fact.groupBy("team_code", "team", "season").agg((F.sum(rows) if rows else F.count(F.lit(1))).alias("n"))
     # A struct is never NULL itself, so distinct structs count NULL fields as values.
     return per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("fact_rows"),

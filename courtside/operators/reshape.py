@@ -131,6 +131,17 @@ def quarantine_from_games(games: DataFrame) -> DataFrame:
     return date_rejects(played_sides(games))
 
 
+def sides_with_reason(games: DataFrame, keep: Sequence[str] = (), whole_games: bool = False) -> DataFrame:
+    """All played team rows of normalised games, told apart by ``reason``: null for rows of
+    the fact, ``bad_date`` for those whose date text (in ``date_text``) isn't a real one
+    and, if the fact is to hold ``whole_games`` only, ``single_row`` for a lone side."""
+    rows = played_sides(games, keep).withColumnRenamed("game_date", "date_text").withColumn("game_date", kickoff_local("date_text"))
+    reason = F.when(F.col("game_date").isNull(), "bad_date")
+    if whole_games:
+        reason = reason.when(F.col("opp_pts").isNull(), "single_row")
+    return rows.select(*FACT_COLUMNS, *keep, "date_text", reason.alias("reason"))
+
+
 def fact_from_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Nested landed reports to fact rows (every landed row counts)."""
     return fact_from_games(normalize_reports(reports, keep), keep)
@@ -141,8 +152,9 @@ def fact_from_flat_reports(reports: DataFrame) -> DataFrame:
     return fact_from_games(normalize_flat_reports(reports))
 
 
-def games_sql(source: str, flat: bool) -> str:
-    """DuckDB statement normalising one report table into games."""
+def games_sql(source: str, flat: bool, keep: str = "") -> str:
+    """DuckDB statement normalising one report table into games; ``keep`` names
+    further columns."""
     if flat:
         fields = {
             "phase": "phase_type_name",
@@ -170,16 +182,26 @@ def games_sql(source: str, flat: bool) -> str:
     return f"""SELECT Season AS season, Gamecode AS gamecode, Round AS round, {fields['phase']} AS phase,
        date AS game_date, {fields['home_code']} AS home_code, {fields['home_name']} AS home_name,
        {score(fields['home_score'])} AS home_score, {fields['away_code']} AS away_code,
-       {fields['away_name']} AS away_name, {score(fields['away_score'])} AS away_score
+       {fields['away_name']} AS away_name, {score(fields['away_score'])} AS away_score{keep and ", " + keep}
 FROM {source}"""
 
 
-def _sides_sql(games: str) -> str:
+def sides_sql(games: str, keep: str = "") -> str:
+    """DuckDB statement giving a home and an away row per game."""
+    more = keep and ", " + keep
     return f"""SELECT season, gamecode, round, phase, game_date, home_name AS team, home_code AS team_code,
-       home_score AS pts, away_name AS opp, away_code AS opp_code, away_score AS opp_pts, 'home' AS venue FROM {games}
+       home_score AS pts, away_name AS opp, away_code AS opp_code, away_score AS opp_pts, 'home' AS venue{more} FROM {games}
 UNION ALL
 SELECT season, gamecode, round, phase, game_date, away_name, away_code, away_score, home_name, home_code,
-       home_score, 'away' FROM {games}"""
+       home_score, 'away'{more} FROM {games}"""
+
+
+# The fact's columns as fields of a DuckDB struct, from a home or away row.
+FACT_SQL_COLUMNS = """'season': season, 'gamecode': gamecode, 'round': round, 'phase': phase,
+                    'game_date': CAST(strptime(game_date, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP),
+                    'team': team, 'team_code': team_code, 'pts': pts, 'opp': opp, 'opp_code': opp_code,
+                    'opp_pts': opp_pts, 'venue': venue,
+                    'win': CASE WHEN pts > opp_pts THEN 1 ELSE 0 END, 'margin': pts - opp_pts"""
 
 
 _OUTCOME_SQL = """SELECT *, CASE WHEN opp_pts IS NOT NULL AND pts > opp_pts THEN 1 ELSE 0 END AS win,
@@ -195,7 +217,7 @@ WHERE regexp_full_match(game_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}
 
 def _chain_sql(games: str, last: str, prefix: str = "WITH ") -> str:
     return f"""{prefix}games AS ({games}),
-sides AS ({_sides_sql('games')}),
+sides AS ({sides_sql('games')}),
 played AS (SELECT * FROM sides WHERE pts IS NOT NULL),
 outcome AS ({_OUTCOME_SQL})
 {last}"""
@@ -207,7 +229,7 @@ def fact_sql_over(games: str) -> str:
 
 
 NORMALIZE_REPORTS_SQL = games_sql("game_reports", flat=False)
-UNPIVOT_SIDES_SQL = f"WITH games AS ({NORMALIZE_REPORTS_SQL})\n{_sides_sql('games')}"
+UNPIVOT_SIDES_SQL = f"WITH games AS ({NORMALIZE_REPORTS_SQL})\n{sides_sql('games')}"
 DROP_UNPLAYED_SQL = _chain_sql(NORMALIZE_REPORTS_SQL, "SELECT * FROM played")
 WITH_OUTCOME_SQL = _chain_sql(NORMALIZE_REPORTS_SQL, "SELECT * FROM outcome")
 FACT_FROM_REPORTS_SQL = _chain_sql(NORMALIZE_REPORTS_SQL, _FACT_SQL)

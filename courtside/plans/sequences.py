@@ -13,6 +13,8 @@ global range shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ TEAM_SEASON = ["team_code", "season"]
 TIE_BREAK = ["venue", "pts", "opp_pts", "margin", "win", "team"]
 
 
+def by_club_season(question: Callable[..., DataFrame], fact: DataFrame) -> DataFrame:
+    """``question`` over every club-season. Rows without a club code form one
+    group per season that no schedule bounds, so these are split across tasks."""
+    coded = F.col("team_code").isNotNull()
+    return question(fact.where(coded)).unionByName(question(fact.where(~coded), split_groups=True))
+
+
 def _order(first: str, last: str) -> list:
     cols = [first, "gamecode", *TIE_BREAK, last]
     return [F.col(c).asc_nulls_last() for c in cols]

@@ -1,10 +1,10 @@
 """Build, check and publish the star schema.
 
 ``build_star`` turns normalised games into the fact, the quarantine of rows
-whose date text does not parse, and the dimensions. ``write_star`` writes the
-fact first, partitioned by season, and builds the dimensions from the written
-fact so the raw reports are scanned once for the fact (and once, pruned to
-a few columns, for the quarantine), never again for the dimensions.
+whose date text does not parse, and the dimensions. ``write_star`` reads the raw
+reports once: all team rows go to one folder, partitioned by status (fact or
+quarantine) and season. The dimensions and the load summary come from one
+count of the written fact by season, club and name.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from courtside.operators.checks import foreign_key_violations, grain_violations, primary_key_violations
 from courtside.operators.dims import load_summary, season_dimension, team_aliases, team_dimension
-from courtside.operators.reshape import fact_from_games, quarantine_from_games
+from courtside.operators.reshape import fact_from_games, quarantine_from_games, sides_with_reason
 from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA
 from courtside.sources.sinks import write_parquet
+from courtside.sources.storage import cut_lineage
 from courtside.sources.workers import run_together
 
 log = logging.getLogger(__name__)
@@ -26,6 +29,7 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class StarPaths:
+    sides: str
     fact: str
     quarantine: str
     aliases: str
@@ -37,8 +41,9 @@ class StarPaths:
 def star_paths(folder: str) -> StarPaths:
     f = folder.rstrip("/")
     return StarPaths(
-        fact=f"{f}/fact_team_game",
-        quarantine=f"{f}/quarantine",
+        sides=f"{f}/sides",
+        fact=f"{f}/sides/status=fact",
+        quarantine=f"{f}/sides/status=quarantine",
         aliases=f"{f}/team_aliases",
         dim_team=f"{f}/dim_team",
         dim_season=f"{f}/dim_season",
@@ -58,27 +63,30 @@ def build_star(games: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def read_written_fact(spark: SparkSession, path: str) -> DataFrame:
-    """A fact folder partitioned by season, columns back in fact order."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+def read_written_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact of a star that :func:`write_star` wrote to ``folder``."""
+    schema = StructType([*FACT_SCHEMA.fields, StructField("status", StringType())])
+    return spark.read.schema(schema).parquet(star_paths(folder).sides).where("status = 'fact'").select(*FACT_COLUMNS)
 
 
 def write_star(spark: SparkSession, games: DataFrame, folder: str) -> DataFrame:
     """Write the star built from ``games`` below ``folder``; return the written fact.
 
-    Writes the fact partitioned by season, the quarantine, the alias table,
+    Writes the fact and the quarantine in one pass, then the alias table,
     the keyed team dimension, the season dimension and a one-row load
     summary (fact, alias and season rows), which is also logged.
     """
     paths = star_paths(folder)
-    write_parquet(fact_from_games(games), paths.fact, partition_by="season")
-    write_parquet(quarantine_from_games(games), paths.quarantine)
-    fact = read_written_fact(spark, paths.fact)
+    status = F.when(F.col("reason").isNull(), "fact").otherwise("quarantine")
+    sides_with_reason(games).withColumn("status", status).write.mode("overwrite").partitionBy("status", "season").parquet(paths.sides)
+    fact = read_written_fact(spark, folder)
+    # A row for each club, name and season: all that the small tables need of the fact.
+    names = cut_lineage(fact.groupBy("season", "team_code", "team").agg(F.count(F.lit(1)).alias("rows")))
     derived = [
-        (team_aliases(fact), paths.aliases),
-        (team_dimension(fact), paths.dim_team),
-        (season_dimension(fact), paths.dim_season),
-        (load_summary(fact), paths.summary),
+        (team_aliases(names), paths.aliases),
+        (team_dimension(names), paths.dim_team),
+        (season_dimension(names), paths.dim_season),
+        (load_summary(names, "rows"), paths.summary),
     ]
     run_together(lambda pair: write_parquet(*pair), derived)
     summary = spark.read.parquet(paths.summary).collect()[0]

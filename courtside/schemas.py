@@ -88,6 +88,12 @@ FACT_SCHEMA = StructType(
 
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
+# Team rows kept out of the fact: the same columns with the landed date text, and why.
+QUARANTINE_SCHEMA = StructType(
+    [StructField("date_text", StringType()) if f.name == "game_date" else f for f in FACT_SCHEMA.fields]
+    + [StructField("reason", StringType())]
+)
+
 DIM_TEAM_SCHEMA = StructType(
     [StructField("team_code", StringType()), StructField("team_name", StringType())]
 )
@@ -122,3 +128,14 @@ LATEST_REPORT_SCHEMA = StructType(
         StructField("pulled_at", TimestampType()),
     ]
 )
+
+# Landed rows per game and landing hour.
+LANDING_COUNTS_SCHEMA = StructType(
+    [
+        StructField("competition", StringType()),
+        StructField("hour", TimestampType()),
+        StructField("Season", IntegerType()),
+        StructField("Gamecode", LongType()),
+        StructField("rows", LongType()),
+    ]
+)

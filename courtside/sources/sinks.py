@@ -116,6 +116,12 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: str | None = N
     writer.saveAsTable(name)
 
 
+def buckets_for(size: int, parts: int, file_bytes: int = 1 << 30) -> int:
+    """Buckets that give files of about ``file_bytes`` to a table of ``size`` bytes in
+    ``parts`` partitions: a file for each bucket and partition."""
+    return max(1, -(-size // (file_bytes * max(1, parts))))
+
+
 def save_star_tables(
     star: Mapping[str, DataFrame], folder: str, buckets: int = 64, prefix: str = ""
 ) -> dict[str, str]:
@@ -124,8 +130,8 @@ def save_star_tables(
     The fact is partitioned by season (season filters prune folders), bucketed
     by team_code (joins and aggregates on team_code read buckets in place,
     with no shuffle) and sorted by team_code then venue inside each file
-    (team and venue filters skip row groups). Choose ``buckets`` so that a
-    season's rows divided by it is about one file's worth (around 1 GB).
+    (team and venue filters skip row groups). :func:`buckets_for` derives ``buckets``
+    from the size of the fact.
 
     Rows are first shuffled on (season, bucket id) over the session's
     shuffle partitions, the bucket id being Spark's own for bucketing, so

@@ -8,8 +8,8 @@ resumes where it left off. Two sink patterns are used:
   fact rows, quarantined rows and late-report alerts;
 - ``foreachBatch`` ledgers: each micro-batch writes only its own rows (the
   newest pull of each of its games, or counts) under its batch id, and a
-  replayed batch overwrites them; readers merge the ledger's entries. No
-  batch rewrites what earlier ones wrote, and no state grows in memory.
+  replayed batch overwrites them; readers merge the ledger's entries, which are
+  compacted from time to time. No batch rewrites what earlier ones wrote.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from courtside.functions import hours_between, kickoff_local, kickoff_utc, score
 from courtside.operators.latest import flat_report_fields, latest_of
 from courtside.operators.reshape import fact_from_reports, normalize_reports, quarantine_from_games
 from courtside.plans.reports import standings_from_latest
-from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA, LATEST_REPORT_SCHEMA, REPORT_SCHEMA
-from courtside.sources import sinks
+from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA, LANDING_COUNTS_SCHEMA, LATEST_REPORT_SCHEMA, REPORT_SCHEMA
+from courtside.sources.ledger import add_entry, read_ledger
 
 
 # The landed report table of a table folder.
@@ -76,18 +76,14 @@ def stream_reports_to_fact(spark: SparkSession, source: str, out: str, pattern:
 def _newest_pulls(reports: DataFrame, out: str) -> DataFrame:
     """The newest row of each game among all streamed ``reports`` so far.
 
-    Each micro-batch adds the newest pulls it holds to a ledger below ``out``;
-    an older pull arriving late is added too, but never chosen.
+    Each micro-batch adds the newest pulls it holds to a ledger below ``out``, which
+    is merged into one table from time to time; an older pull arriving late is
+    added too, but never chosen.
     """
-    spark, ledger = reports.sparkSession, f"{out}/newest"
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet(latest_of(flat_report_fields(batch)), f"{ledger}/batch={batch_id}")
-
-    # An entry without rows, so that the ledger can be read before any report lands.
-    sinks.write_parquet(spark.createDataFrame([], LATEST_REPORT_SCHEMA), f"{ledger}/batch=-1")
+    folder = f"{out}/newest"
+    record = lambda batch, batch_id: add_entry(latest_of(flat_report_fields(batch)), folder, batch_id)
     _drain(reports.writeStream.foreachBatch(record), f"{out}/_checkpoints/newest")
-    return latest_of(spark.read.schema(LATEST_REPORT_SCHEMA).parquet(ledger))
+    return read_ledger(reports.sparkSession, folder, LATEST_REPORT_SCHEMA, latest_of)
 
 
 def stream_latest_reports(spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE) -> DataFrame:
@@ -109,24 +105,21 @@ def stream_running_standings(
 def stream_landing_counts(spark: SparkSession, source: str, out: str, pattern: str | None = REPORT_FILE) -> DataFrame:
     """Landed rows and distinct games per competition and landing hour (UTC).
 
-    Each micro-batch writes its rows counted per (competition, hour, game)
-    into a ledger partition named by its batch id; replaying a batch
-    overwrites the same partition. No row is dropped as late. Returns the
-    totals over the ledger.
+    Each micro-batch adds its rows counted per (competition, hour, game) to a
+    ledger. No row is dropped as late. Returns the totals over the ledger.
     """
-    ledger = f"{out}/ledger"
+    keys = ["competition", "hour", "Season", "Gamecode"]
 
     def record(batch: DataFrame, batch_id: int) -> None:
         hour = F.timestamp_micros(F.unix_micros("pulled_at") - F.pmod(F.unix_micros("pulled_at"), F.lit(3600 * 10**6)))
-        counts = batch.groupBy("competition", hour.alias("hour"), "Season", "Gamecode").agg(
-            F.count(F.lit(1)).alias("rows")
-        )
-        sinks.write_parquet(counts, f"{ledger}/batch={batch_id}")
+        counts = batch.withColumn("hour", hour).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        add_entry(counts, f"{out}/counts", batch_id)
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("rows").alias("rows"))
 
     _drain(report_stream(spark, source, pattern).writeStream.foreachBatch(record), f"{out}/_checkpoints/landing")
-    entries = spark.read.parquet(ledger)
-    per_game = entries.groupBy("competition", "hour", "Season", "Gamecode").agg(F.sum("rows").alias("rows"))
-    return per_game.groupBy("competition", "hour").agg(
+    return read_ledger(spark, f"{out}/counts", LANDING_COUNTS_SCHEMA, total).groupBy("competition", "hour").agg(
         F.sum("rows").cast("long").alias("landed_rows"), F.count(F.lit(1)).alias("games")
     )
 

@@ -14,9 +14,10 @@ from courtside.jobs import analyses, reports, star
 from courtside.operators.latest import latest_as_reports, latest_report_per_game
 from courtside.operators.reshape import fact_from_reports, normalize_reports, quarantine_from_games
 from courtside.plans import models
-from courtside.schemas import DIM_SEASON_SCHEMA, DIM_TEAM_SCHEMA, FACT_SCHEMA
-from courtside.sources import sinks
-from courtside.sources.storage import job_dir, source_key
+from courtside.plans.star import integrity_checks
+from courtside.schemas import DIM_SEASON_SCHEMA, DIM_TEAM_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA
+from courtside.sources import sinks, snapshots
+from courtside.sources.storage import job_dir
 from courtside.sources.tables import read_dim_season, read_dim_team, read_fact, read_landed_reports
 from tests.conftest import tables
 
@@ -217,18 +218,80 @@ def test_saved_tables_prune_by_season_and_team(spark, loaded, scratch):
 
 def test_reload_seasons_replaces_only_chosen_seasons(spark, scratch):
     folder = tables("sf0.001")
-    # A first copy that was cut short: one season's rows, and no marker of a finished write.
-    read_fact(spark, folder).where("season = 2022").write.parquet(f"{scratch}/table/season=2022")
     first = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023,), scratch).collect()}
-    again = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023,), scratch).collect()}
-    assert first == again
+    again = {r.season: r.rows_written for r in star.reload_seasons(spark, folder, (2023, 1900), scratch).collect()}
+    assert again == first | {1900: 0}
     rebuilt = fact_from_reports(read_landed_reports(spark, folder, seasons=[2023]))
     assert first[2023] == rebuilt.count()
-    table = spark.table(f"reload_fact_{source_key(scratch)}")
     original = read_fact(spark, folder)
-    cols = original.columns
-    assert bag(table.where("season = 2023").select(*cols)) == bag(rebuilt)
-    assert bag(table.where("season <> 2023").select(*cols)) == bag(original.where("season <> 2023"))
+    for version in (2, 3):
+        table = snapshots.read(spark, scratch, star.FACT, FACT_SCHEMA, version)
+        assert bag(table.where("season = 2023")) == bag(rebuilt)
+        assert bag(table.where("season <> 2023")) == bag(original.where("season <> 2023"))
+    assert bag(snapshots.read(spark, scratch, star.FACT, FACT_SCHEMA, 1)) == bag(original)
+    # Seasons that weren't chosen keep their files.
+    parts = [snapshots.tables_of(spark, scratch, v)[star.FACT] for v in (1, 3)]
+    assert {s for s in parts[0] if parts[0][s] == parts[1][s]} == set(parts[0]) - {"2023"}
+
+
+@pytest.mark.parametrize("job", [star.reload_seasons, star.upsert_fact_from_reports, star.refresh_dashboard, star.repair_star])
+def test_a_stop_before_publishing_leaves_the_old_tables(spark, scratch, monkeypatch, job):
+    monkeypatch.setattr(star, "job_dir", lambda *_: scratch)
+    folder = tables("sf0.001")
+    first = bag(job(spark, folder))
+    version, held = snapshots.newest_version(spark, scratch), snapshots.tables_of(spark, scratch)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "publish", stop)
+        with pytest.raises(InterruptedError):
+            job(spark, folder)
+    assert snapshots.newest_version(spark, scratch) == version and snapshots.tables_of(spark, scratch) == held
+    assert bag(job(spark, folder)) == first
+
+
+def test_two_writers_cannot_publish_the_same_version(spark, scratch):
+    assert snapshots.publish(spark, scratch, {"t": {}}, 0) == 1
+    with pytest.raises(RuntimeError):
+        snapshots.publish(spark, scratch, {"other": {}}, 0)
+    assert snapshots.tables_of(spark, scratch) == {"t": {}}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repaired_star_passes_its_checks_and_stays(spark, scratch, monkeypatch, scale):
+    monkeypatch.setattr(star, "job_dir", lambda _, job, source: f"{scratch}/{job}/{source == f'{scratch}/again'}")
+    fact = bag(star.repair_star(spark, tables(scale)))
+    folder, schemas = f"{scratch}/repair_star/False", {"dim_team": DIM_TEAM_SCHEMA, "dim_season": DIM_SEASON_SCHEMA}
+    repaired = {name: snapshots.read(spark, folder, name, schema) for name, schema in schemas.items()}
+    repaired["team_games"] = snapshots.read(spark, folder, star.FACT, FACT_SCHEMA)
+    violations = integrity_checks(repaired["team_games"], repaired["dim_team"], repaired["dim_season"])
+    assert all(found.isEmpty() for found in violations.values())
+    whole = read_fact(spark, tables(scale)).distinct()
+    aside = snapshots.read(spark, folder, star.QUARANTINE, FACT_SCHEMA)
+    assert bag(whole) == fact + bag(aside) and not aside.isEmpty()
+    for name, df in repaired.items():
+        df.write.parquet(f"{scratch}/again/{name}.parquet")
+    assert bag(star.repair_star(spark, f"{scratch}/again")) == fact
+    for name, schema in schemas.items():
+        assert bag(snapshots.read(spark, f"{scratch}/repair_star/True", name, schema)) == bag(repaired[name])
+
+
+def test_refreshed_tables_come_from_one_fact(spark, scratch, monkeypatch):
+    monkeypatch.setattr(star, "job_dir", lambda *_: scratch)
+    board = bag(star.refresh_dashboard(spark, tables("sf0.001")))
+    fact = snapshots.read(spark, scratch, star.FACT, FACT_SCHEMA)
+    for name, df in star.dashboard_datasets(fact).items():
+        published = snapshots.read(spark, scratch, name, df.schema)
+        assert published.count() == df.count() > 0
+    assert board == bag(star.dashboard_datasets(fact)["leaderboard"])
+    reasons = {r.reason for r in snapshots.read(spark, scratch, star.QUARANTINE, QUARANTINE_SCHEMA).select("reason").distinct().collect()}
+    assert reasons == {"bad_date", "single_row"}
+
+
+def test_buckets_follow_the_size():
+    assert [sinks.buckets_for(n << 30, 5) for n in (0, 1, 5, 6, 100_000)] == [1, 1, 1, 2, 20_000]
 
 
 def test_upsert_is_the_fact_of_latest_reports_and_reruns(spark):
@@ -239,7 +302,7 @@ def test_upsert_is_the_fact_of_latest_reports_and_reruns(spark):
     reps = read_landed_reports(spark, folder)
     newest = latest_as_reports(latest_report_per_game(reps))
     assert first == bag(fact_from_reports(newest))
-    kept_back = spark.read.parquet(job_dir(spark, "upsert_fact_from_reports", folder) + "/quarantine")
+    kept_back = snapshots.read(spark, job_dir(spark, "upsert_fact_from_reports", folder), star.QUARANTINE, QUARANTINE_SCHEMA)
     assert bag(kept_back) == bag(quarantine_from_games(normalize_reports(newest)))
 
 

@@ -21,6 +21,7 @@ from courtside.functions import kickoff_local, kickoff_utc
 from courtside.operators.latest import flat_report_fields, latest_of, latest_report_per_game
 from courtside.operators.reshape import fact_from_reports
 from courtside.plans.reports import standings_from_latest
+from courtside.sources import ledger, snapshots
 from courtside.sources.tables import read_landed_reports
 from courtside.streaming import reports as streams
 from tests.conftest import tables
@@ -122,7 +123,7 @@ def test_a_batch_stopped_before_its_commit_is_replayed_and_older_pulls_lose(spar
     at = F.unix_micros("pulled_at")
     middle = reports.select(F.percentile_approx(at, 0.5)).first()[0]
     feed = f"{scratch}/feed"
-    write = streams.sinks.write_parquet
+    write = ledger.write_parquet
 
     def write_and_stop(df, path, *more):
         write(df, path, *more)
@@ -133,9 +134,36 @@ def test_a_batch_stopped_before_its_commit_is_replayed_and_older_pulls_lose(spar
     reports.where(at > middle).coalesce(1).write.mode("append").parquet(feed)
     streams.stream_latest_reports(spark, feed, scratch, pattern=None)
     reports.where(at <= middle).coalesce(1).write.mode("append").parquet(feed)
-    monkeypatch.setattr(streams.sinks, "write_parquet", write_and_stop)
+    monkeypatch.setattr(ledger, "write_parquet", write_and_stop)
     with pytest.raises(Exception, match="stopped after the write"):
         streams.stream_latest_reports(spark, feed, scratch, pattern=None)
     monkeypatch.undo()
     resumed = streams.stream_latest_reports(spark, feed, scratch, pattern=None)
     assert bag(resumed) == bag(latest_report_per_game(reports))
+
+
+def test_a_ledger_is_compacted_without_losing_entries(spark, scratch, monkeypatch):
+    reports = read_landed_reports(spark, tables("sf0.001"))
+    monkeypatch.setattr(ledger, "MOST_ENTRIES", 2)
+    part = F.pmod(F.hash("pulled_at"), F.lit(4))
+
+    def land(*numbers):
+        for n in numbers:
+            reports.where(part == n).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+            latest = streams.stream_latest_reports(spark, f"{scratch}/feed", scratch, pattern=None)
+        return latest
+
+    def stop(*_):
+        raise InterruptedError
+
+    land(0, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "publish", stop)
+        with pytest.raises(InterruptedError):
+            land(2)
+    assert snapshots.newest_version(spark, f"{scratch}/newest") == 0
+    seen = land(3)
+    # One snapshot holds all batches; the next read touches nothing else.
+    assert list(snapshots.tables_of(spark, f"{scratch}/newest")[ledger.MERGED]) == ["3"]
+    assert all("/data/merged/" in name for name in seen.inputFiles())
+    assert bag(seen) == bag(latest_report_per_game(reports))
