@@ -19,17 +19,3 @@ def counted_side(rows: DataFrame, most: int = MOST_ROWS) -> tuple[DataFrame, int
     rows = cut_lineage(rows)
     n = rows.count()
     return (F.broadcast(rows) if n <= most else rows), n
-
-
-def join_heavy(rows: DataFrame, values: DataFrame, key: str, n: str = "n") -> DataFrame:
-    """``rows`` joined with the one row of ``values`` for each ``key``, which may be
-    very frequent.
-
-    ``values`` says in column ``n`` how many of ``rows`` have each key. Keys with
-    over a thousandth of the rows, of which there can't be more than a thousand,
-    are broadcast, so their rows stay where they are; only the rest is shuffled.
-    """
-    total = values.agg(F.sum(n)).first()[0] or 0
-    heavy = F.broadcast(values.where(F.col(n) > total / 1000).drop(n))
-    rest = rows.join(heavy.select(key), key, "left_anti").join(values.where(F.col(n) <= total / 1000).drop(n), key)
-    return rows.join(heavy, key).unionByName(rest)
