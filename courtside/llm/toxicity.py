@@ -24,8 +24,13 @@ from courtside.sources.storage import cut_lineage
 BITS = 18
 ORDERS = (4, 5, 6)
 
-# Least size of a log-count ratio that is used, and gradient steps of the fit.
+# A gram is used if its log-count ratio has this size at least and is so many times its
+# standard error: a rare gram of a few toxic documents says nothing about others.
 TELLING = 1.0
+SURE = 3.5
+
+# Values shrink with this power of a text's length, and gradient steps of the fit.
+LENGTH_POWER = 0.2
 ROUNDS = 150
 
 # Labelled documents the classifier is fitted on, at most.
@@ -41,17 +46,23 @@ class ToxicityModel:
 
 
 def _sparse(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct gram buckets of each text and their scaled counts."""
+    """Distinct gram buckets of each text and the value of each."""
     data, offsets = text_bytes(texts)
     grams = np.stack([gram_buckets(data, n, BITS) for n in ORDERS])
     for a, b in zip(offsets, offsets[1:]):
-        buckets, counts = np.unique(grams[:, a : b - GAP + 1], return_counts=True)
-        yield buckets.astype(np.int32), (counts / np.sqrt(len(ORDERS) * (b - a))).astype(np.float32)
+        buckets = np.unique(grams[:, a : b - GAP + 1])
+        yield buckets.astype(np.int32), np.full(len(buckets), _value(b - a), dtype=np.float32)
+
+
+def _value(length: np.ndarray | int) -> np.ndarray:
+    """What the presence of a gram counts in a text of ``length`` bytes."""
+    return (len(ORDERS) * np.asarray(length, dtype=float)) ** -LENGTH_POWER
 
 
 def log_count_ratios(texts: DataFrame) -> np.ndarray:
     """Per gram, the logarithm of the share of toxic documents with it over that
-    of the others; zero where they are about alike. ``texts`` has text and toxic."""
+    of the others; zero where they are about alike or the gram is too rare to tell.
+    ``texts`` has text and toxic."""
 
     def add(table: np.ndarray, batch: pa.RecordBatch) -> None:
         kinds = batch.column("toxic").to_numpy(zero_copy_only=False)
@@ -63,7 +74,8 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
     table = summed_table(texts, (2 << BITS) + 2, add)
     clean, toxic = table[: 1 << BITS], table[1 << BITS : 2 << BITS]
     ratio = np.log((toxic + 1) / (table[-1] + 2)) - np.log((clean + 1) / (table[-2] + 2))
-    return np.where(np.abs(ratio) < TELLING, 0, ratio).astype(np.float32)
+    error = np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
+    return np.where((np.abs(ratio) < TELLING) | (np.abs(ratio) < SURE * error), 0, ratio).astype(np.float32)
 
 
 def fit(buckets: np.ndarray, scaled: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
@@ -130,9 +142,16 @@ def probabilities(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     found = []
     for a, b in steps(texts):
         data, offsets = text_bytes(texts.slice(a, b - a))
-        total = sum(model.weights[gram_buckets(data, n, BITS)] for n in ORDERS)
-        total[(offsets[1:, None] - np.arange(1, GAP)).ravel()] = 0  # these reach into the next text
-        margin = np.add.reduceat(total, offsets[:-1]) / np.sqrt(len(ORDERS) * np.diff(offsets)) + model.constant
+        met = []
+        for n in ORDERS:
+            buckets = gram_buckets(data, n, BITS)
+            at = np.flatnonzero(model.weights[buckets])
+            text = np.searchsorted(offsets, at, side="right") - 1
+            own = at <= offsets[text + 1] - GAP  # later ones reach into the next text
+            met.append(text[own] << BITS | buckets[at[own]])
+        met = np.unique(np.concatenate(met))
+        total = np.bincount(met >> BITS, model.weights[met & (1 << BITS) - 1], b - a)
+        margin = total * _value(np.diff(offsets)) + model.constant
         found.append(1 / (1 + np.exp(-np.clip(margin, -30, 30).astype(np.float64))))
     return np.concatenate(found) if found else np.empty(0)
 
