@@ -52,14 +52,20 @@ def gram_buckets(data: np.ndarray, n: int, bits: int) -> np.ndarray:
     return (value >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def word_hashes(data: np.ndarray, apart: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, apart: np.ndarray = SPACES, split: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word (a run without bytes of ``apart``) and its offset.
+    With ``split``, runs of its bytes and of all others are words of their own.
 
     Tabulation hashing: the sum of random numbers chosen by each byte and its
     place in the word; places repeat after 64 bytes, with the run's number mixed in.
     """
     inside = ~apart[data]
-    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    begins = ~np.concatenate([[False], inside[:-1]])
+    if split is not None:
+        begins[1:] |= split[data[1:]] != split[data[:-1]]
+    starts = np.flatnonzero(inside & begins)
     if not len(starts):
         return np.empty(0, np.uint64), starts
     random = np.random.default_rng(1).integers(0, 1 << 63, (64, 256), dtype=np.uint64).ravel()

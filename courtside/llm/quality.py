@@ -1,7 +1,8 @@
 """Well-written documents by a small network over random-indexing word vectors.
 
-Words are hashed into 16,384 buckets, and those of a bucket share their vectors. Each
-has a fixed random index vector with two non-zero places. A word's vector is the sum
+Runs of letters and digits are words, and so are runs of other signs, which tell much
+about quality. Words are hashed into 16,384 buckets, and those of a bucket share their
+vectors. Each has a fixed random index vector with two non-zero places. A word's vector is the sum
 of the index vectors of its neighbours over the whole corpus, brought to length one,
 so words used alike have similar vectors. A document is
 the mean and the spread of its words' vectors; a network with one hidden layer,
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.features import summed_table, text_bytes, word_hashes
+from courtside.llm.features import MARKS, summed_table, text_bytes, word_hashes
 from courtside.llm.tokens import steps
 
 WORD_BITS = 14
@@ -44,7 +45,7 @@ class QualityModel:
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, and each word's text."""
     data, offsets = text_bytes(texts)
-    hashes, starts = word_hashes(data)
+    hashes, starts = word_hashes(data, split=MARKS)
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), np.searchsorted(offsets, starts, side="right") - 1
 
 
