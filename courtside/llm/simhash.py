@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from courtside.llm.sizes import counted_side
 from courtside.operators.graph import connected_components
+from courtside.operators.joins import join_heavy
 from courtside.sources.storage import cut_lineage
 
 SEED = 42
@@ -237,17 +238,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFra
     prints = cut_lineage(fingerprints(docs, shingle))
     groups = connected_components(close_links(prints, most), [], "a", "b")
     groups = groups.select(F.col("node").alias("bits"), F.col("component").alias("group_bits"))
-    return prints.join(groups, "bits", "left").select(
-        "doc_id", "text_key", "bits", F.coalesce("group_bits", "bits").alias("group_bits")
-    )
+    # One fingerprint may stand for very many copies.
+    distinct = prints.groupBy("bits").agg(F.count(F.lit(1)).alias("n")).join(groups, "bits", "left")
+    distinct = cut_lineage(distinct.withColumn("group_bits", F.coalesce("group_bits", "bits")))
+    return join_heavy(prints, distinct, "bits").select("doc_id", "text_key", "bits", "group_bits")
 
 
 def component_ids(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame:
     """Per row: doc_id, fingerprint as 16 hexadecimal digits, and component_id,
     the smallest doc_id of its group (null where the group has none)."""
-    rows = near_duplicates(docs, shingle, most)
-    least = rows.groupBy("group_bits").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(least, "group_bits").select(
+    rows = cut_lineage(near_duplicates(docs, shingle, most))
+    least = rows.groupBy("group_bits").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    return join_heavy(rows, cut_lineage(least), "group_bits").select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -263,9 +265,9 @@ def one_per_group(docs: DataFrame, shingle: int = 4, most: int = 4) -> DataFrame
     rows = cut_lineage(rows)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col("text_key").isNull(), "text_key")
     first = rows.groupBy("group_bits").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("members"))
-    first = first.where("members > 1").select("group_bits", "first")
-    others = rows.join(first, "group_bits").where(order != F.col("first")).select(*keys)
-    again = rows.where("rows > 1").join(first, "group_bits", "left").where(F.coalesce(order == F.col("first"), F.lit(True)))
+    placed = join_heavy(rows, cut_lineage(first), "group_bits", "members").withColumn("is_first", order.eqNullSafe(F.col("first")))
+    others = placed.where("NOT is_first").select(*keys)
+    again = placed.where("rows > 1 AND is_first")
 
     def picked(side: DataFrame) -> Column:
         text_key = F.when(docs["text"].isNotNull(), F.xxhash64(docs["text"]))
