@@ -43,7 +43,11 @@ def steps(texts: pa.Array, most: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
     group = np.cumsum(sizes, dtype=np.int64) // most
     cuts = np.flatnonzero(np.diff(group)) + 1
     edges = [0, *cuts.tolist(), len(texts)]
-    yield from ((a, b) for a, b in zip(edges, edges[1:]) if b > a)
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield a, b
+            # Arrow keeps freed memory otherwise, about 50 MB in each worker process.
+            pa.default_memory_pool().release_unused()
 
 
 class WordTokenizer:
