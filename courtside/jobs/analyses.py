@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import dashboard, league, models, ratings, seasons, sequences
+from courtside.plans import dashboard, league, luck, models, ratings, seasons, sequences
 from courtside.sources.tables import read_dim_team, read_fact
 
 
@@ -199,3 +199,7 @@ def rating_vs_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rest_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return league.rest_advantage(read_fact(spark, tables_dir))
+
+
+def skill_or_luck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return luck.skill_or_luck(read_fact(spark, tables_dir))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators import latest, reshape
-from courtside.plans import forecast, history, reports
+from courtside.plans import forecast, history, luck, reports
 from courtside.sources.sinks import write_parquet
 from courtside.sources.storage import job_dir
 from courtside.sources.tables import (
@@ -113,3 +113,8 @@ def season_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of the fact's rows, with the time each was valid."""
     return history.fact_history(read_landed_reports(spark, tables_dir))
+
+
+def season_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each club would finish first if its season were played again."""
+    return luck.season_replay(read_landed_reports(spark, tables_dir))

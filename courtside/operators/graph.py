@@ -123,11 +123,12 @@ def _solve_component(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"season": season, "team_code": clubs, "rating": ratings - ratings.mean()})
 
 
-def least_squares_ratings(fact: DataFrame) -> DataFrame:
+def least_squares_ratings(fact: DataFrame, season: str = "int") -> DataFrame:
     """Per season, ratings r minimising sum of (margin - (r[team] - r[opp]))^2
     over rows with both codes and a margin, summing to 0 in each component,
     with ``games``, the rows of each club as team. One row per club that
-    appears as team or opponent."""
+    appears as team or opponent. ``season`` is the type of the season column, which
+    may hold any whole number that tells groups apart."""
     rows = fact.where(
         F.col("team_code").isNotNull() & F.col("opp_code").isNotNull() & F.col("margin").isNotNull()
     ).select(F.col("season").cast("long").alias("season"), "team_code", "opp_code", "margin")
@@ -145,7 +146,7 @@ def least_squares_ratings(fact: DataFrame) -> DataFrame:
     games = rows.groupBy("season", "team_code").agg(F.count(F.lit(1)).alias("games"))
     out = solved.join(games, ["season", "team_code"], "left")
     return out.select(
-        F.col("season").cast("int").alias("season"),
+        F.col("season").cast(season).alias("season"),
         "team_code",
         "rating",
         F.coalesce(F.col("games"), F.lit(0)).cast("long").alias("games"),

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from courtside.jobs import analyses, reports, star
 from courtside.operators.latest import latest_as_reports, latest_report_per_game
 from courtside.operators.reshape import fact_from_reports, normalize_reports, quarantine_from_games
-from courtside.plans import models
+from courtside.plans import dashboard, models
 from courtside.plans.star import integrity_checks
 from courtside.schemas import DIM_SEASON_SCHEMA, DIM_TEAM_SCHEMA, FACT_SCHEMA, QUARANTINE_SCHEMA
 from courtside.sources import sinks, snapshots
 from courtside.sources.storage import job_dir
 from courtside.sources.tables import read_dim_season, read_dim_team, read_fact, read_landed_reports
 from tests.conftest import tables
+from tests.oracle import assert_same_rows
 
 
 def bag(df):
@@ -290,6 +291,17 @@ def test_refreshed_tables_come_from_one_fact(spark, scratch, monkeypatch):
     assert reasons == {"bad_date", "single_row"}
 
 
+@pytest.mark.parametrize("dataset,sql", [
+    (dashboard.leaderboard, dashboard.LEADERBOARD_SQL),
+    (dashboard.home_vs_away, dashboard.HOME_VS_AWAY_SQL),
+    (dashboard.strength_vs_luck, dashboard.STRENGTH_VS_LUCK_SQL),
+])
+def test_datasets_of_chosen_seasons(spark, dataset, sql):
+    folder = tables("sf0.01")
+    chosen = sql.replace("FROM team_games", "FROM team_games WHERE season IN (2021, 2023)")
+    assert_same_rows(dataset(read_fact(spark, folder), seasons=[2021, 2023]), folder, chosen)
+
+
 def test_buckets_follow_the_size():
     assert [sinks.buckets_for(n << 30, 5) for n in (0, 1, 5, 6, 100_000)] == [1, 1, 1, 2, 20_000]
 
