@@ -9,6 +9,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -300,17 +301,39 @@ def test_backoff_scores_by_hand(spark, docs, empty):
     assert scoring.backoff_scores(docs).count() == docs.count() and scoring.backoff_scores(empty).isEmpty()
 
 
-def test_every_word_keeps_its_own_count(spark):
-    texts = ["a b a c", "a b d e", "f g a b", "h h i", "d e i b", "h i a"]
-    words = [t.split() for t in texts]
-    pairs = [list(zip(["", *w], w)) for w in words]
-    every, total = sum(pairs, []), sum(map(len, words))
-    alone = {w: sum(w == v for _, v in every) for _, w in every} | {"": len(texts)}
+def backoff_by_hand(texts):
+    """Mean logarithm per word of each text, counted word by word."""
+    pairs = [list(zip(["", *t.split()], t.split())) for t in texts]
+    every = Counter(p for own in pairs for p in own)
+    alone = Counter(w for own in pairs for _, w in own)
+    total = alone.total()
+    alone[""] = sum(map(bool, pairs))
     want = {}
     for k, own in enumerate(pairs):
-        others = [every.count(p) - own.count(p) for p in own]
+        mine = Counter(own)
+        others = [every[p] - mine[p] for p in own]
         logs = [np.log(n / alone[c] if n else 0.4 * alone[w] / total) for n, (c, w) in zip(others, own)]
-        want[k] = pytest.approx(np.mean(logs))
+        want[k] = pytest.approx(np.mean(logs)) if own else None
+    return want
+
+
+def test_scores_of_many_parts_and_buckets(spark):
+    rng = random.Random(9)
+    vocabulary = [f"w{k}" for k in range(3000)]
+    texts = [" ".join(vocabulary[int(3000 * rng.random() ** 4)] for _ in range(rng.randint(0, 120))) for _ in range(500)]
+    texts += ["same words in every copy"] * 300
+    rows = [(f"d{k}", t, 1) for k, t in enumerate(texts)]
+    table = spark.createDataFrame(rows + rows[-1:], "doc_id STRING, text STRING, part INT").coalesce(2)
+    want = backoff_by_hand([*texts, texts[-1]])
+    for frequent, part, bucket in ((50, 3000, 2000), (0, 1, 10_000), (4000, 500, 1000)):
+        found = scoring.backoff_scores(table, frequent, part, bucket).collect()
+        assert len(found) == len(rows) + 1
+        assert {int(r.doc_id[1:]): r.mean_log_score for r in found} == {k: want[k] for k in range(len(rows))}
+
+
+def test_every_word_keeps_its_own_count(spark):
+    texts = ["a b a c", "a b d e", "f g a b", "h h i", "d e i b", "h i a"]
+    want = backoff_by_hand(texts)
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
     for frequent in (0, 1, 3, 100):
         assert {r.doc_id: r.mean_log_score for r in scoring.backoff_scores(table, frequent).collect()} == want
