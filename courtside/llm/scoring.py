@@ -5,8 +5,8 @@ word pairs. A word scores the share of its context's occurrences that it
 follows, or, where no other document has the pair, 0.4 times its own share of
 all words. Every word has its own count.
 
-Pairs travel packed. Each task cuts its documents into parts of about a million
-words and sends every part's pairs to buckets by hash, one block of numbers per
+Pairs travel packed. Each task cuts its documents into parts of a quarter of a
+million words and sends every part's pairs to buckets by hash, one block of numbers per
 bucket. A bucket holds all occurrences of its pairs, so it counts them, looks the
 counts up for each document and sends one sum per document back to the part.
 Tasks hold the counts of frequent words; a pair with a rare word goes to that word's
@@ -40,8 +40,8 @@ RARE = 1 << 16
 
 # Words whose pairs are sent together, and words of the corpus for each bucket (about
 # 200 MB in a task).
-PART_WORDS = 1 << 20
-BUCKET_WORDS = 1 << 22
+PART_WORDS = 1 << 18
+BUCKET_WORDS = 1 << 21
 
 # Commonest pairs are looked for in one of so many documents; they make up more than
 # one in so many pairs there.
@@ -187,7 +187,7 @@ def backoff_scores(
     pair count before it is scored. Null and empty texts have 0 words and null
     scores; exact copies support one another and so score high; repeated rows
     score alike. ``frequent`` bounds the counts sent to every task, the other two
-    bound a task's memory; none has an effect on the scores. ``docs`` should be read from stored files: a task that is
+    bound a task's memory; none has an effect on the scores beyond their seventh digit. ``docs`` should be read from stored files: a task that is
     repeated must find its rows in the same order.
     """
     if not 0 <= frequent < RARE - 1:
@@ -299,7 +299,7 @@ def backoff_scores(
             part=table.column("part").combine_chunks(),
             bucket=table.column("bucket").combine_chunks(),
             row=_cut(row[first].astype("<u4"), edges),
-            score=_cut(score, edges),
+            score=_cut(score.astype("<f4"), edges),
         )
         return pa.Table.from_batches([made])
 
@@ -310,7 +310,7 @@ def backoff_scores(
         n_words, score = _joined(own.column("n"), "<u4")[0], _joined(own.column("score"), "<f8")[0]
         if sent.num_rows:
             row = np.concatenate(_joined(sent.column("row"), "<u4"))
-            score = score + np.bincount(row, np.concatenate(_joined(sent.column("score"), "<f8")), len(score))
+            score = score + np.bincount(row, np.concatenate(_joined(sent.column("score"), "<f4")), len(score))
         ids = own.column("ids").combine_chunks().flatten()
         return pa.table({"doc_id": ids, "n_words": pa.array(n_words, pa.int64()), "log_score": pa.array(score)})
 
