@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.plans import dashboard, league, luck, models, ratings, seasons, sequences
+from courtside.plans import dashboard, league, luck, models, pregame, ratings, seasons, sequences
 from courtside.sources.tables import read_dim_team, read_fact
 
 
@@ -203,3 +203,11 @@ def rest_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def skill_or_luck(spark: SparkSession, tables_dir: str) -> DataFrame:
     return luck.skill_or_luck(read_fact(spark, tables_dir))
+
+
+def pregame_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pregame.pregame_features(read_fact(spark, tables_dir))
+
+
+def club_form_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pregame.club_form_by_rating(read_fact(spark, tables_dir))
