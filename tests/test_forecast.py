@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
+import timeit
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +59,20 @@ def test_chances_equal_full_enumeration(spark, monkeypatch):
     assert found.keys() == {(league, c) for league, c, _ in clubs}
     assert all(abs(p - want.get(club, 0)) < 0.02 for club, p in found.items())
     assert replay.first_chances(table.limit(0), still_open.limit(0)).isEmpty()
+
+
+def test_certain_games_and_shares_of_wins():
+    chances = np.array([0.0, 1.0, 0.25, 0.9])
+    won = replay.home_wins(np.array([5, 6, 7, 8]), chances, 99_999)
+    assert won.shape == (4, 99_999) and not won[0].any() and won[1].all()
+    assert np.abs(won.mean(1) - chances).max() < 0.01
+
+
+def test_replaying_a_game_costs_less_than_a_random_number_each_time():
+    def seconds(run):
+        return min(timeit.repeat(run, number=1, repeat=5, timer=time.process_time))
+
+    seeds, chances = np.arange(16) * 977, np.full(16, 0.5)
+    rng = np.random.default_rng(1)
+    plain = seconds(lambda: [rng.random((16, 1 << 13)) for _ in range(50)])
+    assert seconds(lambda: [replay.home_wins(seeds, chances, 1 << 13) for _ in range(50)]) < 0.7 * plain
