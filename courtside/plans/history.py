@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import kickoff_local
-from courtside.operators.latest import GAME, flat_report_fields, latest_as_games
+from courtside.operators.latest import GAME, flat_report_fields, greatest_per_key, latest_as_games
 from courtside.operators.reshape import FACT_SQL_COLUMNS, games_sql, sides_sql, unpivot_sides, with_outcome
 from courtside.schemas import FACT_COLUMNS
 
@@ -28,8 +28,8 @@ def fact_history(reports: DataFrame) -> DataFrame:
     flat = flat_report_fields(reports)
     keys = [c.lower() if c != "competition" else c for c in GAME] + ["pulled_at"]
     # Rows that landed at the same time are copies: one stays, whatever their number.
-    rest = F.max(F.struct(*[c for c in flat.columns if c not in keys])).alias("_rest")
-    states = flat.groupBy(*keys).agg(rest).select(*keys, "_rest.*")
+    rest = F.struct(*[c for c in flat.columns if c not in keys])
+    states = greatest_per_key(flat, keys, rest).select(*keys, "_best.*")
     games = latest_as_games(states.withColumn("valid_from", F.col("pulled_at")))
     sides = with_outcome(unpivot_sides(games, ["competition", "valid_from"])).withColumn("game_date", kickoff_local("game_date"))
     held = F.when(F.col("pts").isNotNull() & F.col("game_date").isNotNull(), F.struct(*FACT_COLUMNS))
