@@ -40,6 +40,12 @@ def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) ->
     writer.parquet(path)
 
 
+def spread_games(rows: DataFrame) -> DataFrame:
+    """``rows`` (with season and gamecode) dealt out in shares of the size the session
+    advises. A write in parts sorts the rows of a task, so it then sorts little at once."""
+    return rows.hint("rebalance", F.col("season"), F.col("gamecode"))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header row, text unchanged."""
     df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
