@@ -122,6 +122,10 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: str | None = N
     writer.saveAsTable(name)
 
 
+# Files of the saved fact: a task sorts all rows of one, which take some 40 times the room there.
+FACT_FILE_BYTES = 1 << 24
+
+
 def buckets_for(size: int, parts: int, file_bytes: int = 1 << 30) -> int:
     """Buckets that give files of about ``file_bytes`` to a table of ``size`` bytes in
     ``parts`` partitions: a file for each bucket and partition."""
