@@ -20,7 +20,7 @@ from courtside.operators.checks import foreign_key_violations, grain_violations,
 from courtside.operators.dims import load_summary, season_dimension, team_aliases, team_dimension
 from courtside.operators.reshape import fact_from_games, quarantine_from_games, sides_with_reason
 from courtside.schemas import FACT_COLUMNS, FACT_SCHEMA
-from courtside.sources.sinks import write_parquet
+from courtside.sources.sinks import spread_games, write_parquet
 from courtside.sources.storage import cut_lineage
 from courtside.sources.workers import run_together
 
@@ -78,7 +78,7 @@ def write_star(spark: SparkSession, games: DataFrame, folder: str) -> DataFrame:
     """
     paths = star_paths(folder)
     status = F.when(F.col("reason").isNull(), "fact").otherwise("quarantine")
-    sides_with_reason(games).withColumn("status", status).write.mode("overwrite").partitionBy("status", "season").parquet(paths.sides)
+    sides_with_reason(spread_games(games)).withColumn("status", status).write.mode("overwrite").partitionBy("status", "season").parquet(paths.sides)
     fact = read_written_fact(spark, folder)
     # A row for each club, name and season: all that the small tables need of the fact.
     names = cut_lineage(fact.groupBy("season", "team_code", "team").agg(F.count(F.lit(1)).alias("rows")))
