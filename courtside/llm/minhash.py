@@ -189,9 +189,26 @@ def connect(label: np.ndarray, near: np.ndarray) -> np.ndarray:
 
 
 def _links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    both = np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b]
-    both = np.unique(both, axis=1) if both.shape[1] else both
-    return pa.RecordBatch.from_arrays([pa.array(both[0], pa.int64()), pa.array(both[1], pa.int64())], names=["a", "b"])
+    """Links that connect the same keys as all pairs (a, b), one for each key at most: to
+    the least key it is connected to."""
+    keys, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    least = np.arange(len(keys))
+    while (apart := least[a] != least[b]).any():
+        a, b = least[a[apart]], least[b[apart]]
+        np.minimum.at(least, np.maximum(a, b), np.minimum(a, b))
+        while (further := least[least] != least).any():
+            least[further] = least[least[further]]
+    linked = np.flatnonzero(least != np.arange(len(keys)))
+    return pa.RecordBatch.from_arrays([pa.array(keys[least[linked]], pa.int64()), pa.array(keys[linked], pa.int64())], names=["a", "b"])
+
+
+def few_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same keys as ``links`` (a < b), which may hold a key once for
+    each task that saw it. What a key is linked to is linked to the least of it instead,
+    so a large group comes down to little more than a link for each key."""
+    near = links.groupBy("b").agg(F.min("a").alias("a"), F.collect_set("a").alias("seen"))
+    return near.select("a", F.explode(F.array_append("seen", F.col("b"))).alias("b")).where("a != b").distinct()
 
 
 def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -232,7 +249,7 @@ def families(sets: DataFrame, least: float) -> DataFrame:
             yield _links(np.concatenate(a), np.concatenate(b))
 
     bands = sets.select("key", "low", F.explode("bands").alias("band"))
-    return deal(bands, "band", F.lit(1), SETS_AT_HOME).mapInArrow(compare, "a long, b long").distinct()
+    return few_links(deal(bands, "band", F.lit(1), SETS_AT_HOME).mapInArrow(compare, "a long, b long"))
 
 
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
@@ -266,7 +283,7 @@ def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
                     a.append(np.full(len(b[-1]), key[k]))
             yield _links(np.concatenate(a), np.concatenate(b))
 
-    return deal(members, "family", F.col("size"), SHINGLES_AT_HOME).mapInArrow(compare, "a long, b long").distinct()
+    return few_links(deal(members, "family", F.col("size"), SHINGLES_AT_HOME).mapInArrow(compare, "a long, b long"))
 
 
 def _whole_sets(docs: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:

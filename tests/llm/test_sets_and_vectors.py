@@ -74,6 +74,16 @@ def test_similar_documents_equal_all_pairs(spark, texts, scratch, monkeypatch, s
     assert {tuple(r) for r in rows} == want and len(rows) == len(texts)
 
 
+def test_near_copies_need_few_links(spark):
+    rng = random.Random(5)
+    words = [f"w{k}" for k in range(300)]
+    docs = spark.createDataFrame([(i, changed(rng, words, 3)) for i in range(100)], "doc_id LONG, text STRING")
+    links = minhash.families(minhash.signatures(docs.repartition(4), 2), 0.6).collect()
+    # All are near to each other, in 32 bands; a link for each and a few more connect them.
+    assert len({key for link in links for key in link}) == 100
+    assert 99 <= len(links) < 130
+
+
 def test_similar_documents_with_odd_ids(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "x y"), (5, "p q"), (5, "a b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
