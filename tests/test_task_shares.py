@@ -26,6 +26,15 @@ def test_reports_are_dealt_out_by_game_before_they_are_sorted(spark, job):
         assert "Exchange" in above[0]
 
 
+def test_more_reports_give_more_tasks(spark, monkeypatch):
+    landed = read_landed_reports(spark, tables("sf0.001"))
+    want = sorted(map(str, latest.latest_report_per_game(landed).collect()))
+    monkeypatch.setattr(latest, "REPORTS_IN_A_SHARE", -(-landed.count() // 20), raising=False)
+    found = latest.latest_report_per_game(landed)
+    assert any("Exchange hashpartitioning" in line and ", 20)" in line for line in plan(found))
+    assert sorted(map(str, found.collect())) == want
+
+
 def test_history_shuffles_reports_once(spark):
     assert sum("Exchange" in line for line in plan(reports.fact_history(spark, tables("sf0.001")))) == 1
 
