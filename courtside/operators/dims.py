@@ -21,13 +21,12 @@ def team_dimension(fact: DataFrame) -> DataFrame:
     """One row per club code, named by its greatest display name in binary order.
 
     The greatest name, not the latest, so the result does not depend on row
-    order. Totals distinct pairs first so the string maximum runs on few rows.
+    order. Totals distinct pairs first so the string maximum runs on few rows. Their
+    count is used because Spark drops a mere ``distinct`` below a maximum, and then
+    sorts every row.
     """
-    return (
-        team_aliases(fact)
-        .groupBy("team_code")
-        .agg(F.max("team_name").alias("team_name"))
-    )
+    names = fact.groupBy("team_code", "team").agg(F.count(F.lit(1)).alias("n"))
+    return names.groupBy("team_code").agg(F.max(F.when(F.col("n") > 0, F.col("team"))).alias("team_name"))
 
 
 def season_dimension(fact: DataFrame) -> DataFrame:

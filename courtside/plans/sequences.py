@@ -13,7 +13,7 @@ global range shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,12 +105,19 @@ WINDOW w AS (PARTITION BY team_code, season ORDER BY game_date NULLS LAST, gamec
 
 
 def form_over_time(
-    fact: DataFrame, n: int = 5, hot: int = 80, cold: int = 20, ordered: bool = False, split_groups: bool = False
+    fact: DataFrame,
+    n: int = 5,
+    hot: int = 80,
+    cold: int = 20,
+    ordered: bool = False,
+    split_groups: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Rolling ``n``-game form for every season, tagged 'hot', 'cold' or 'neutral'.
 
     A window shorter than ``n`` games is always 'neutral'. ``split_groups``
-    spreads a club-season over several tasks.
+    spreads a club-season over several tasks. Columns named in ``keep`` are
+    carried along.
     """
     if split_groups:
         rows = _split_form(fact, n)
@@ -133,6 +140,7 @@ def form_over_time(
         "win",
         form.alias("rolling_form"),
         state.alias("form_state"),
+        *keep,
     )
     if ordered:
         out = out.orderBy("team_code", "season", *by_date())

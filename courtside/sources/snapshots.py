@@ -26,6 +26,9 @@ from courtside.sources.storage import child_names, read_text, write_text_once
 PART = "part"
 NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
+# Names make up most of the tables, and this codec stores them in two thirds of the room.
+CODEC = "zstd"
+
 Tables = dict[str, dict[str, str]]
 
 
@@ -46,9 +49,9 @@ def store(df: DataFrame, folder: str, table: str, part_by: Column | None = None)
     before they are published."""
     path = f"{folder}/data/{table}/{uuid.uuid4().hex}"
     if part_by is None:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=CODEC)
         return {"": path}
-    df.withColumn(PART, part_by).write.partitionBy(PART).parquet(path)
+    df.withColumn(PART, part_by).write.partitionBy(PART).parquet(path, compression=CODEC)
     names = (n for n in child_names(df.sparkSession, path) if n.startswith(f"{PART}="))
     return {n.removeprefix(f"{PART}="): f"{path}/{n}" for n in names}
 

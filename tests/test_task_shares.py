@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.jobs import reports, star
-from courtside.operators import latest
+from courtside.operators import dims, latest
 from courtside.plans import star as star_plans
-from courtside.sources import sinks
-from courtside.sources.tables import read_landed_reports
+from courtside.schemas import FACT_SCHEMA
+from courtside.sources import sinks, snapshots
+from courtside.sources.tables import read_fact, read_landed_reports
 from tests.conftest import tables
 
 
@@ -72,3 +74,30 @@ def test_saved_fact_has_more_files_the_larger_it_is(spark, monkeypatch):
     monkeypatch.setattr(sinks, "save_star_tables", lambda rows, folder, buckets: used.append(buckets) or save(rows, folder, buckets))
     star.save_star_tables(spark, tables("sf0.001"))
     assert used[0] >= 10
+
+
+def test_totals_of_clubs_read_rows_that_lie_together_by_club(spark, monkeypatch, scratch):
+    read = []
+    board = star.dashboard.leaderboard
+    monkeypatch.setattr(star, "job_dir", lambda *_: scratch)
+    monkeypatch.setattr(latest, "REPORTS_IN_A_SHARE", 20)
+    with monkeypatch.context() as patch:
+        patch.setattr(star.dashboard, "leaderboard", lambda fact: read.append(fact) or board(fact))
+        star.refresh_dashboard(spark, tables("sf0.001"))
+    coded = read[0].where("team_code IS NOT NULL").select("team_code", F.input_file_name().alias("file"))
+    assert coded.select("file").distinct().count() > 8
+    assert coded.groupBy("team_code").agg(F.count_distinct("file").alias("files")).where("files > 1").isEmpty()
+    # The published tables are those of the fact as it was written.
+    fact = snapshots.read(spark, scratch, star.FACT, FACT_SCHEMA)
+    wanted = star.dashboard_datasets(fact) | {"dim_team": dims.team_dimension(fact), "dim_season": dims.season_dimension(fact)}
+    wanted.pop("strength_vs_luck")  # its sums of fractions depend on the order of rows
+    for name, df in wanted.items():
+        published = snapshots.read(spark, scratch, name, df.schema)
+        assert sorted(map(str, published.collect())) == sorted(map(str, df.collect()))
+
+
+def test_names_of_clubs_are_combined_before_they_are_sorted(spark):
+    lines = plan(dims.team_dimension(read_fact(spark, tables("sf0.001"))))
+    scan = next(k for k, line in enumerate(lines) if "Scan parquet" in line)
+    steps = [line for line in reversed(lines[:scan]) if "HashAggregate" in line or "Sort" in line]
+    assert "HashAggregate" in steps[0]
